@@ -76,3 +76,13 @@ def lake_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder for one job run under the lake root."""
     return f"{lake_root(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send the functions of a module to Python workers by value, so executor
+    code runs without this package installed on the workers."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
