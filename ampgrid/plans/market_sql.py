@@ -293,3 +293,26 @@ GROUP BY {keys}"""
 
 RENEWABLE_PRICE_EFFECT_SQL = with_ctes(*MARTS, body=_price_effect("country"))
 RENEWABLE_PRICE_EFFECT_BY_HOUR_SQL = with_ctes(*MARTS, body=_price_effect("country, hour_of_day"))
+
+# Dashboard selections with the defaults of the registered queries: every
+# zone of the dimension, reference time = the latest priced instant, 14 days.
+_SELECTION = """
+as_of AS (SELECT max(datetime_utc) AS t FROM silver_prices),
+hourly_slice AS (
+  SELECT country, datetime_utc, price_eur_mwh, renewable_share_pct FROM fct_hourly_market
+  WHERE country IN (SELECT country FROM dim_country WHERE country IS NOT NULL)
+    AND datetime_utc >= (SELECT t FROM as_of) - INTERVAL 14 DAY
+),
+daily_slice AS (
+  SELECT * FROM fct_daily_summary
+  WHERE country IN (SELECT country FROM dim_country WHERE country IS NOT NULL)
+    AND date_day >= CAST((SELECT t FROM as_of) AT TIME ZONE 'UTC' AS DATE) - 14
+)"""
+SELECTION = MARTS + (_SELECTION,)
+HOURLY_SLICE_SQL = with_ctes(*SELECTION, body="SELECT * FROM hourly_slice")
+DAILY_SLICE_SQL = with_ctes(*SELECTION, body="SELECT * FROM daily_slice")
+MARKET_SERIES_SQL = with_ctes(*SELECTION, body="SELECT country, datetime_utc, price_eur_mwh AS value FROM hourly_slice")
+MARKET_KPIS_SQL = with_ctes(*SELECTION, body="""
+SELECT (SELECT round(avg(price_eur_mwh), 1) FROM hourly_slice) AS avg_price,
+  (SELECT round(avg(renewable_share_pct), 1) FROM hourly_slice) AS avg_renewable_share,
+  (SELECT round(avg(price_volatility), 1) FROM daily_slice) AS avg_daily_volatility""")
