@@ -64,85 +64,96 @@ DOCUMENT_SCHEMA = T.StructType([
     T.StructField("_corrupt_record", T.StringType()),
 ])
 
-_MEMBER_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
+_MEMBER = T.StructType([
     T.StructField("member_no", T.IntegerType()),
     T.StructField("n_bytes", T.LongType()),
     T.StructField("ok", T.BooleanType()),
     T.StructField("text", T.StringType()),
     T.StructField("digest", T.StringType()),
 ])
-
-
-def _zip_members(batches):
-    """Arrow batches of (path, content) zip files -> one row per member."""
+_ARROW_MEMBER = pa.struct([
+    ("member_no", pa.int32()), ("n_bytes", pa.int64()), ("ok", pa.bool_()), ("text", pa.string()),
+    ("digest", pa.string()),
+])
+FILE_COLUMNS = ["path", "feed", "dt", "country", "modification_time"]
+
+
+def _members_of(content: bytes) -> list[dict]:
+    """The documents of one zip archive, in archive order."""
+    def member(no, n, ok, text, digest):
+        return {"member_no": no, "n_bytes": n, "ok": ok, "text": text, "digest": digest}
+
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        infos = archive.infolist()
+    except (zipfile.BadZipFile, ValueError, OSError, EOFError):
+        return [member(0, len(content), False, None, None)]
+    out = []
+    for no, info in enumerate(infos, start=1):
+        try:
+            data = archive.read(info)
+        except Exception:  # a damaged member: later members may still read
+            out.append(member(no, info.file_size, False, None, None))
+            continue
+        digest = hashlib.sha256(data).hexdigest()
+        try:
+            out.append(member(no, len(data), True, data.decode("utf-8").lstrip(LEADING_JUNK), digest))
+        except UnicodeDecodeError:
+            out.append(member(no, len(data), False, None, digest))
+    return out
+
+
+def _unzip_batches(batches):
+    """Arrow batches of zip files -> the same rows with a ``docs`` array."""
     for batch in batches:
-        out = {f.name: [] for f in _MEMBER_SCHEMA.fields}
-
-        def emit(path, no, n, ok, text, digest):
-            for k, v in zip(out, (path, no, n, ok, text, digest)):
-                out[k].append(v)
-
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for path, content in zip(paths, contents):
-            try:
-                archive = zipfile.ZipFile(io.BytesIO(content))
-                infos = archive.infolist()
-            except (zipfile.BadZipFile, ValueError, OSError, EOFError):
-                emit(path, 0, len(content), False, None, None)
-                continue
-            for no, info in enumerate(infos, start=1):
-                try:
-                    data = archive.read(info)
-                except Exception:  # a damaged member: later members may still read
-                    emit(path, no, info.file_size, False, None, None)
-                    continue
-                digest = hashlib.sha256(data).hexdigest()
-                try:
-                    text = data.decode("utf-8").lstrip(LEADING_JUNK)
-                    emit(path, no, len(data), True, text, digest)
-                except UnicodeDecodeError:
-                    emit(path, no, len(data), False, None, digest)
-        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-            ("path", pa.string()), ("member_no", pa.int32()), ("n_bytes", pa.int64()), ("ok", pa.bool_()),
-            ("text", pa.string()), ("digest", pa.string()),
-        ]))
-
-
-def zip_members(zips: DataFrame) -> DataFrame:
-    """One row per member of each zip file: member_no, size, decoded text and
-    SHA-256 digest of its bytes; member 0 for an unreadable archive."""
-    return zips.select("path", "content").mapInArrow(_zip_members, _MEMBER_SCHEMA)
+        docs = [_members_of(c) for c in batch.column("content").to_pylist()]
+        columns = [batch.column(name) for name in FILE_COLUMNS]
+        columns.append(pa.array(docs, type=pa.list_(_ARROW_MEMBER)))
+        yield pa.RecordBatch.from_arrays(columns, names=FILE_COLUMNS + ["docs"])
 
 
 def is_zip(content: Column) -> Column:
     return F.substring(content, 1, 2) == F.lit(bytearray(b"PK"))
 
 
-def unpack_documents(files: DataFrame, with_digest: bool = False) -> DataFrame:
-    """Every accepted, non-empty landed file as its documents."""
+def file_documents(files: DataFrame) -> DataFrame:
+    """Accepted, non-empty landed files, each with its documents as an array.
+
+    The documents of a file stay on the file's row, so judging a file by its
+    first bad document needs no shuffle.
+    """
     acc = accepted_files(files).where(F.octet_length("content") > 0)
-    zips = acc.where(is_zip(F.col("content")))
-    plain = acc.where(~is_zip(F.col("content")))
     decoded = F.col("content").cast("string")
     ok = F.is_valid_utf8(decoded)
-    plain_docs = plain.select(
-        "path", "country", F.lit(1).alias("member_no"), F.octet_length("content").cast("long").alias("n_bytes"),
-        ok.alias("ok"),
-        F.when(ok, F.regexp_replace(decoded, LEADING_JUNK_REGEX, "")).alias("text"),
-        F.sha2("content", 256).alias("digest"),
+    plain = acc.where(~is_zip(F.col("content"))).select(
+        *FILE_COLUMNS,
+        F.array(F.struct(
+            F.lit(1).alias("member_no"), F.octet_length("content").cast("long").alias("n_bytes"), ok.alias("ok"),
+            F.when(ok, F.regexp_replace(decoded, LEADING_JUNK_REGEX, "")).alias("text"),
+            F.sha2("content", 256).alias("digest"),
+        )).alias("docs"),
+    )
+    schema = T.StructType([acc.schema[c] for c in FILE_COLUMNS] + [T.StructField("docs", T.ArrayType(_MEMBER))])
+    zips = acc.where(is_zip(F.col("content"))).select(*FILE_COLUMNS, "content").mapInArrow(_unzip_batches, schema)
+    return plain.unionByName(zips)
+
+
+def unpack_documents(files: DataFrame, with_digest: bool = False) -> DataFrame:
+    """Every accepted, non-empty landed file as its documents, one row each."""
+    docs = file_documents(files).select("path", "country", F.explode("docs").alias("d")).select(
+        "path", "country", "d.member_no", "d.n_bytes", "d.ok", "d.text", "d.digest"
     )
-    members = zip_members(zips).join(zips.select("path", "country"), "path")
-    zip_docs = members.select("path", "country", "member_no", "n_bytes", "ok", "text", "digest")
-    docs = plain_docs.unionByName(zip_docs)
     return docs if with_digest else docs.drop("digest")
 
 
-def parse_documents(docs: DataFrame) -> DataFrame:
-    """Add the parsed tree ``doc`` (NULL unless the text decoded)."""
-    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-    return docs.withColumn("doc", F.when(F.col("ok"), F.from_xml(F.col("text"), DOCUMENT_SCHEMA, opts)))
+def zip_member_digests(files: DataFrame) -> DataFrame:
+    """SHA-256 digest of every readable zip member: (path, member_no, digest)."""
+    return unpack_documents(files, with_digest=True).where(F.col("digest").isNotNull()).select(
+        "path", "member_no", "digest"
+    )
+
+
+_XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
 def _value_field(feed: Column | str, point: Column) -> Column:
@@ -179,9 +190,9 @@ def known_resolution(res: Column) -> Column:
     return res.isin(list(RESOLUTION_MINUTES))
 
 
-def document_error(feed: Column | str) -> Column:
-    """First problem of a parsed document, or NULL for a good one."""
-    doc = F.col("doc")
+def document_error(d: Column, feed: Column | str) -> Column:
+    """First problem of a parsed document struct ``d``, or NULL for a good one."""
+    doc = d.getField("doc")
 
     def in_counted_periods(pred) -> Column:
         return F.exists(
@@ -201,8 +212,8 @@ def document_error(feed: Column | str) -> Column:
         )
 
     return (
-        F.when(~F.col("ok") & (F.col("member_no") == 0), F.lit("unreadable zip archive"))
-        .when(~F.col("ok"), F.lit("document is not valid UTF-8"))
+        F.when(~d.getField("ok") & (d.getField("member_no") == 0), F.lit("unreadable zip archive"))
+        .when(~d.getField("ok"), F.lit("document is not valid UTF-8"))
         .when(doc.getField("_corrupt_record").isNotNull(), F.lit("document is not well-formed XML"))
         .when(in_counted_periods(lambda p: p.getField("resolution").isNull()), F.lit("period without resolution"))
         .when(in_counted_periods(start_bad), F.lit("period without a parsable start"))
@@ -213,25 +224,44 @@ def document_error(feed: Column | str) -> Column:
     )
 
 
-def judged_documents(files: DataFrame) -> DataFrame:
-    """Documents of accepted files with their parsed tree, error and whether
-    they contribute (good and before the first bad document of the file)."""
-    docs = unpack_documents(files).join(accepted_files(files).select("path", "feed", "dt"), "path")
-    parsed = parse_documents(docs).withColumn("error", document_error(F.col("feed")))
-    first_bad = parsed.where(F.col("error").isNotNull()).groupBy("path").agg(
-        F.min("member_no").alias("first_bad_member")
+def judged_files(files: DataFrame) -> DataFrame:
+    """Accepted files with each document parsed and judged in place, and the
+    file's first bad member (NULL when every document is good)."""
+    feed = F.col("feed")
+    parsed = F.transform(
+        "docs", lambda d: d.withField("doc", F.when(d.getField("ok"),
+                                                     F.from_xml(d.getField("text"), DOCUMENT_SCHEMA, _XML_OPTIONS)))
     )
-    return parsed.join(first_bad, "path", "left").withColumn(
+    judged = F.transform(parsed, lambda d: d.withField("error", document_error(d, feed)))
+    out = file_documents(files).withColumn("docs", judged)
+    bad = F.filter("docs", lambda d: d.getField("error").isNotNull())
+    return out.withColumn("first_bad_member", F.array_min(F.transform(bad, lambda d: d.getField("member_no")))) \
+        .withColumn("first_error", F.try_element_at(bad, F.lit(1)).getField("error"))
+
+
+def explode_judged(judged_files_df: DataFrame) -> DataFrame:
+    """One row per document of judged files, with its parsed tree, error and
+    whether it contributes (good and before the first bad document)."""
+    return judged_files_df.select(
+        *FILE_COLUMNS, "first_bad_member", F.explode("docs").alias("d")
+    ).select(
+        *FILE_COLUMNS, "first_bad_member", "d.member_no", "d.n_bytes", "d.ok", "d.doc", "d.error",
+    ).withColumn(
         "contributes",
         F.col("error").isNull() & (F.col("first_bad_member").isNull() | (F.col("member_no") < F.col("first_bad_member"))),
     )
 
 
-def file_parse_errors(judged: DataFrame) -> DataFrame:
+def judged_documents(files: DataFrame) -> DataFrame:
+    """Documents of accepted files, judged (see ``explode_judged``)."""
+    return explode_judged(judged_files(files))
+
+
+def file_parse_errors(judged_files_df: DataFrame) -> DataFrame:
     """One row per accepted file with a bad document or unreadable archive."""
-    bad = judged.where(F.col("member_no") == F.col("first_bad_member"))
-    return bad.groupBy("path", "feed", "country", "first_bad_member").agg(F.first("error").alias("error")).select(
-        "path", "feed", "country", F.col("first_bad_member").cast("int").alias("first_bad_member"), "error"
+    return judged_files_df.where(F.col("first_bad_member").isNotNull()).select(
+        "path", "feed", "country", F.col("first_bad_member").cast("int").alias("first_bad_member"),
+        F.col("first_error").alias("error"),
     )
 
 
@@ -241,18 +271,18 @@ def parse_error_sample(errors: DataFrame, n: int = 10) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy("path")).cast("int").alias("rank"), *errors.columns)
 
 
-def document_points(judged: DataFrame, keep_all_series: bool = True) -> DataFrame:
+def document_points(judged: DataFrame, keep_all_series: bool = True, with_dt: bool = False) -> DataFrame:
     """Every point with a value in a known-resolution period of every
     contributing document, with lineage to file, member, series and period."""
     good = judged.where(F.col("contributes"))
     series = good.select(
-        "path", "member_no", "feed", "country",
+        "path", "dt", "member_no", "feed", "country",
         F.posexplode(F.coalesce(F.col("doc.TimeSeries"), F.array())).alias("_s", "s"),
     )
     if not keep_all_series:
         series = series.where(series_counted(F.col("feed"), F.col("s")))
     periods = series.select(
-        "path", "member_no", "feed", "country", (F.col("_s") + 1).cast("int").alias("series_no"),
+        "path", "dt", "member_no", "feed", "country", (F.col("_s") + 1).cast("int").alias("series_no"),
         F.when(F.col("feed") == "generation", F.regexp_replace(F.col("s.MktPSRType.psrType"), r"^\s+|\s+$", ""))
         .alias("psr_code"),
         F.col("s").getField("outBiddingZone_Domain.mRID").isNotNull().alias("is_consumption"),
@@ -260,7 +290,7 @@ def document_points(judged: DataFrame, keep_all_series: bool = True) -> DataFram
     )
     known = periods.where(known_resolution(F.col("p.resolution")))
     points = known.select(
-        "path", "member_no", "series_no", (F.col("_p") + 1).cast("int").alias("period_no"), "feed", "country",
+        "path", "dt", "member_no", "series_no", (F.col("_p") + 1).cast("int").alias("period_no"), "feed", "country",
         "psr_code", "is_consumption",
         F.col("p.resolution").alias("resolution"),
         parse_instant(F.col("p.timeInterval.start")).alias("_start"),
@@ -269,10 +299,12 @@ def document_points(judged: DataFrame, keep_all_series: bool = True) -> DataFram
     value_text = _value_field(F.col("feed"), F.col("pt"))
     with_value = points.where(value_text.isNotNull())
     position = F.col("pt.position").cast("int")
-    return with_value.select(
+    out = with_value.select(
         "path", "member_no", "series_no", "period_no", "feed", "country", "psr_code", "is_consumption",
         "resolution", position.alias("position"),
         F.timestamp_add("MINUTE", step_minutes(F.col("resolution")) * (position - 1), F.col("_start"))
         .alias("datetime_utc"),
         value_text.cast("double").alias("value"),
+        "dt",
     )
+    return out if with_dt else out.drop("dt")

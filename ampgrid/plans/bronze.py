@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from ampgrid.plans.context import MarketTables
 from ampgrid.plans.jobs import Lake, refresh_marts, silver_to_gold
 from ampgrid.session import new_run_folder
 from ampgrid.sources.landing import write_files
-from ampgrid.sources.tables import write_and_reload
+from ampgrid.sources.tables import read_table, write_and_reload
 
 log = logging.getLogger("ampgrid")
 
@@ -35,10 +36,8 @@ def run_late_landed_files(spark: SparkSession, tables_dir: str, lag_hours: float
 
 def run_coexisting_day_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = _files(spark, tables_dir)
-    acc = files.accepted_files(f)
-    zips = acc.where((F.col("ext") == "zip") & documents.is_zip(F.col("content")))
-    members = documents.zip_members(zips).where(F.col("member_no") > 0).select("path", "digest")
-    return files.coexisting_day_files(f, members)
+    zips = f.where(F.col("path").endswith(".zip") & documents.is_zip(F.col("content")))
+    return files.coexisting_day_files(f, documents.zip_member_digests(zips).select("path", "digest"))
 
 
 def run_unpack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +45,7 @@ def run_unpack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_file_parse_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return documents.file_parse_errors(documents.judged_documents(_files(spark, tables_dir)))
+    return documents.file_parse_errors(documents.judged_files(_files(spark, tables_dir)))
 
 
 def run_parse_error_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,40 +78,61 @@ def run_generation_series_catalog(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
-def parsed_points(judged: DataFrame, feed: str) -> DataFrame:
-    """Point rows a feed's parse yields, before deduplication."""
-    pts = documents.document_points(judged.where(F.col("feed") == feed), keep_all_series=False)
+def parsed_points(judged: DataFrame, feed: str, with_dt: bool = False) -> DataFrame:
+    """Point rows a feed's parse yields, before deduplication (with the
+    landing day ``dt`` of their file when asked)."""
+    pts = documents.document_points(judged.where(F.col("feed") == feed), keep_all_series=False, with_dt=True)
+    lineage = ["dt"] if with_dt else []
     if feed == "prices":
-        return pts.select("country", "datetime_utc", F.col("value").alias("price_eur_mwh"))
+        return pts.select("country", "datetime_utc", F.col("value").alias("price_eur_mwh"), *lineage)
     return pts.select(
         "country", "datetime_utc", F.col("psr_code").alias("psr_type"),
         production_type_name(F.col("psr_code")).alias("psr_type_name"),
-        is_renewable(F.col("psr_code")).alias("is_renewable"), F.col("value").alias("quantity_mw"),
+        is_renewable(F.col("psr_code")).alias("is_renewable"), F.col("value").alias("quantity_mw"), *lineage,
     )
 
 
-def _report_profile(rows: DataFrame, name: str) -> None:
-    prof = silver.quality_profile(rows, name).collect()[0]
-    log.info("%s: %d rows, %d null datetimes, %d exact duplicates", name, prof.n_rows, prof.n_null_datetimes,
-             prof.n_exact_duplicates)
+def _write_by_day(df: DataFrame, path: str, replace_days: bool) -> None:
+    """Store rows partitioned by landing day: all days replaced, or only the
+    days present in ``df``."""
+    writer = df.write.mode("overwrite").partitionBy("dt")
+    if replace_days:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
 
 
-def _record_errors(judged: DataFrame, lake: Lake, feed: str) -> DataFrame:
-    errors = documents.file_parse_errors(judged.where(F.col("feed") == feed))
-    path = lake.path("errors", feed)
-    errors.write.mode("overwrite").parquet(path)
-    return judged.sparkSession.read.parquet(path)
+def _pick_days(market_files: DataFrame, days: list) -> DataFrame:
+    wanted = [F.lit(d).cast("date") for d in dict.fromkeys(days)]
+    acc = files.accepted_files(market_files)
+    return acc.where(acc["dt"].isin(wanted) if wanted else F.lit(False)).select(*market_files.columns)
 
 
-def parse_feed_to_silver(market_files: DataFrame, feed: str, lake: Lake) -> DataFrame:
+def parse_feed_to_silver(market_files: DataFrame, feed: str, lake: Lake, days: list | None = None) -> DataFrame:
     """Bronze to silver for one feed: parse, record file errors, profile,
-    deduplicate and store partitioned by zone."""
-    judged = documents.judged_documents(market_files.where(F.col("path").contains(f"/{feed}/")))
-    _record_errors(judged, lake, feed)
-    rows = parsed_points(judged, feed)
-    _report_profile(rows, feed)
+    deduplicate and store partitioned by zone.
+
+    Parsed rows are first staged by landing day, so that re-parsing chosen
+    days (``days``) replaces only what those days' files contributed. The
+    judged files are persisted for the two passes over them (errors, staged
+    points). Silver is the distinct rows of the whole staging table.
+    """
+    picked = market_files.where(F.col("path").contains(f"/{feed}/"))
+    if days is not None:
+        picked = _pick_days(picked, days)
+    judged = documents.judged_files(picked).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        errors = documents.file_parse_errors(judged).join(judged.select("path", "dt"), "path")
+        _write_by_day(errors, lake.path("errors", feed), days is not None)
+        staged = parsed_points(documents.explode_judged(judged), feed, with_dt=True)
+        _write_by_day(staged, lake.path("staging", feed), days is not None)
+    finally:
+        judged.unpersist()
     schema = schemas.PRICES if feed == "prices" else schemas.GENERATION
-    return write_and_reload(rows.distinct(), lake.path("silver", feed), schema)
+    staging = read_table(market_files.sparkSession, lake.path("staging", feed), schema)
+    profile = silver.quality_profile(staging, feed).collect()[0]
+    log.info("%s: %d rows, %d null datetimes, %d exact duplicates", feed, profile.n_rows,
+             profile.n_null_datetimes, profile.n_exact_duplicates)
+    return write_and_reload(staging.distinct(), lake.path("silver", feed), schema)
 
 
 def run_parse_prices_to_silver(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -139,23 +159,12 @@ def run_full_refresh(spark: SparkSession, tables_dir: str, lake_root: str | None
     return full_refresh(_files(spark, tables_dir), lake)
 
 
-def reprocess_days(market_files: DataFrame, days: list, lake: Lake | None = None) -> DataFrame:
-    """Parse only the accepted files of the given landing days, both feeds.
-
-    With a ``lake``, the rows those days' files contributed to its silver
-    tables are replaced (see ``replace_days_in_silver``).
-    """
-    wanted = list(dict.fromkeys(days or []))
-    if not wanted:
-        picked = market_files.where(F.lit(False))
-    else:
-        acc = files.accepted_files(market_files).where(F.col("dt").isin([F.lit(d).cast("date") for d in wanted]))
-        picked = acc.select(*market_files.columns)
-    judged = documents.judged_documents(picked)
+def reprocess_days(market_files: DataFrame, days: list) -> DataFrame:
+    """Rows the parse of both feeds yields from the accepted files of the
+    given landing days alone; each feed's rows distinct."""
+    judged = documents.judged_documents(_pick_days(market_files, days or []))
     p = parsed_points(judged, "prices").distinct()
     g = parsed_points(judged, "generation").distinct()
-    if lake is not None:
-        _record_errors(judged, lake, "prices_reprocessed")
     none = {c: F.lit(None).cast(t) for c, t in
             [("psr_type", "string"), ("psr_type_name", "string"), ("is_renewable", "boolean"),
              ("quantity_mw", "double"), ("price_eur_mwh", "double")]}
@@ -168,11 +177,23 @@ def reprocess_days(market_files: DataFrame, days: list, lake: Lake | None = None
     return prices_out.unionByName(gen_out)
 
 
-def run_reprocess_landed_days(spark: SparkSession, tables_dir: str, days: list | None = None) -> DataFrame:
-    """Re-parse chosen landing days (by default every landing day held)."""
+def replace_days_in_silver(market_files: DataFrame, days: list, lake: Lake) -> tuple[DataFrame, DataFrame]:
+    """Re-parse the chosen landing days into a lake built by ``full_refresh``
+    or ``parse_feed_to_silver``: their staged rows and file errors are
+    replaced, other days stay, and both silver tables are rebuilt."""
+    return (parse_feed_to_silver(market_files, "prices", lake, days),
+            parse_feed_to_silver(market_files, "generation", lake, days))
+
+
+def run_reprocess_landed_days(spark: SparkSession, tables_dir: str, days: list | None = None,
+                              lake_root: str | None = None) -> DataFrame:
+    """Re-parse chosen landing days (by default every landing day held) into
+    a lake, replacing those days' contributions, and return their rows."""
     f = _files(spark, tables_dir)
     if days is None:
         days = [r.dt for r in files.accepted_files(f).select("dt").distinct().collect()]
+    lake = Lake(lake_root or new_run_folder(spark, "reprocess"))
+    replace_days_in_silver(f, days, lake)
     return reprocess_days(f, days)
 
 
@@ -181,8 +202,9 @@ def validate_landed_files(market_files: DataFrame, quarantine_root: str | None =
     with the documents and point rows it yields; copy quarantined files (and
     their error) under ``quarantine_root``."""
     acc = files.accepted_files(market_files).select("path", "feed")
-    judged = documents.judged_documents(market_files)
-    errors = documents.file_parse_errors(judged)
+    judged_files = documents.judged_files(market_files)
+    judged = documents.explode_judged(judged_files)
+    errors = documents.file_parse_errors(judged_files)
     n_docs = judged.groupBy("path").agg(F.count(F.lit(1)).cast("int").alias("n_documents"))
     counted = judged.where(F.col("contributes")).select(
         "path", F.aggregate(

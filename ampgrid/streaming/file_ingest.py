@@ -13,6 +13,7 @@ result does not depend on how files fall into batches.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +25,11 @@ from ampgrid.streaming.common import run_until_caught_up, table_stream, write_ba
 KEY = ["feed", "country", "datetime_utc", "psr_type"]
 
 
-def file_points(files: DataFrame) -> DataFrame:
+def file_points(files: DataFrame, judged_files: DataFrame | None = None) -> DataFrame:
     """Point rows of both feeds under each feed's parse rules, before
     deduplication, with the winning order (modification_time, path)."""
-    judged = documents.judged_documents(files)
-    pts = documents.document_points(judged, keep_all_series=False)
+    judged_files = documents.judged_files(files) if judged_files is None else judged_files
+    pts = documents.document_points(documents.explode_judged(judged_files), keep_all_series=False)
     with_time = pts.join(files.select("path", "modification_time"), "path")
     return with_time.select(
         "feed", "country", "datetime_utc", F.col("psr_code").alias("psr_type"), "value", "path", "modification_time",
@@ -43,11 +44,14 @@ def latest_by_key(points: DataFrame) -> DataFrame:
 
 
 def ingest_batch(files: DataFrame, batch_id: int, work: str) -> None:
-    judged = documents.judged_documents(files)
-    errors = documents.file_parse_errors(judged).withColumn("batch_id", F.lit(batch_id))
-    write_batch(errors, f"{work}/errors", ["batch_id"])
-    delta = latest_by_key(file_points(files)).withColumn("batch_id", F.lit(batch_id))
-    write_batch(delta, f"{work}/deltas", ["batch_id"])
+    judged = documents.judged_files(files).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        errors = documents.file_parse_errors(judged).withColumn("batch_id", F.lit(batch_id))
+        write_batch(errors, f"{work}/errors", ["batch_id"])
+        delta = latest_by_key(file_points(files, judged)).withColumn("batch_id", F.lit(batch_id))
+        write_batch(delta, f"{work}/deltas", ["batch_id"])
+    finally:
+        judged.unpersist()
 
 
 def merged_silver(spark: SparkSession, work: str) -> DataFrame:

@@ -11,6 +11,7 @@ generation updates the price rows it belongs to.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,14 +27,20 @@ PARTS = ["country", "date"]
 
 def update_batch(files: DataFrame, batch_id: int, work: str) -> None:
     spark = files.sparkSession
-    judged = documents.judged_documents(files)
-    errors = documents.file_parse_errors(judged).withColumn("batch_id", F.lit(batch_id))
-    write_batch(errors, f"{work}/errors", ["batch_id"])
+    judged_files = documents.judged_files(files).persist(StorageLevel.MEMORY_AND_DISK)
     touched = []
+    try:
+        errors = documents.file_parse_errors(judged_files).withColumn("batch_id", F.lit(batch_id))
+        write_batch(errors, f"{work}/errors", ["batch_id"])
+        judged = documents.explode_judged(judged_files)
+        for feed in ("prices", "generation"):
+            pts = parsed_points(judged, feed).withColumn("date", utc_date("datetime_utc"))
+            write_batch(pts.withColumn("batch_id", F.lit(batch_id)), f"{work}/points/{feed}", [*PARTS, "batch_id"])
+    finally:
+        judged_files.unpersist()
     for feed in ("prices", "generation"):
-        pts = parsed_points(judged, feed).withColumn("date", utc_date("datetime_utc"))
-        write_batch(pts.withColumn("batch_id", F.lit(batch_id)), f"{work}/points/{feed}", [*PARTS, "batch_id"])
-        touched.append(pts.select(*PARTS).distinct())
+        stored = spark.read.parquet(f"{work}/points/{feed}").where(F.col("batch_id") == batch_id)
+        touched.append(stored.select(*PARTS).distinct())
     affected = touched[0].union(touched[1]).distinct()
     if not affected.take(1):
         return

@@ -49,3 +49,72 @@ def test_parse_generation_to_silver_drops_consumption_and_untyped(spark, tables,
     want = {(p[5], p[10], p[6], p[11]) for p in expected["points"]
             if p[4] == "generation" and not p[7] and p[6] is not None}
     assert_same_rows(got, sorted(want))
+
+
+def test_coexisting_day_files_by_brute_force(spark, data_root):
+    import hashlib
+    import io
+    import re
+    import zipfile
+
+    d = os.path.join(data_root, "sf0.1")
+    rows = duckdb.sql(f"SELECT path, content FROM read_parquet('{d}/market_files.parquet')").fetchall()
+    pat = re.compile(r"/(prices|generation)/dt=(\d{4}-\d{2}-\d{2})/([A-Z]{2})\.(xml|zip)$")
+    by_key = {}
+    for path, content in rows:
+        m = pat.search(path)
+        if m:
+            by_key.setdefault(m.groups()[:3], {})[m.group(4)] = bytes(content)
+    want = []
+    for (feed, day, cc), exts in by_key.items():
+        if "xml" in exts and "zip" in exts:
+            x, z = exts["xml"], exts["zip"]
+            same = x == z
+            if not same and z[:2] == b"PK":
+                try:
+                    zf = zipfile.ZipFile(io.BytesIO(z))
+                    infos = zf.infolist()
+                    same = len(infos) == 1 and hashlib.sha256(zf.read(infos[0])).digest() == hashlib.sha256(x).digest()
+                except Exception:
+                    same = False
+            want.append((feed, day, cc, len(x), len(z), same))
+    got = [(r.feed, r.dt.isoformat(), r.country, r.xml_bytes, r.zip_bytes, r.same_content)
+           for r in bronze.run_coexisting_day_files(spark, d).collect()]
+    assert_same_rows(got, want)
+    assert want, "the table holds coexisting files"
+
+
+def test_reprocess_days_replaces_only_those_days(spark, sf001, scratch):
+    from ampgrid.operators import files as files_op
+    from ampgrid.plans.jobs import Lake
+    from ampgrid.sources import tables
+
+    f = tables.market_files(spark, sf001)
+    lake = Lake(scratch)
+    before = bronze.full_refresh(f, lake)
+    assert before.count() > 0
+    staged_before = spark.read.parquet(lake.path("staging", "prices")).collect()
+    days = sorted({r.dt for r in files_op.accepted_files(f).select("dt").distinct().collect()})
+    bronze.replace_days_in_silver(f, days[:1], lake)
+    staged_after = spark.read.parquet(lake.path("staging", "prices")).collect()
+    assert sorted(map(tuple, staged_before)) == sorted(map(tuple, staged_after))
+    rows = bronze.reprocess_days(f, days[:1]).collect()
+    assert rows and all(r.feed in ("prices", "generation") for r in rows)
+    assert bronze.reprocess_days(f, []).count() == 0
+
+
+def test_full_refresh_rerun_changes_nothing(spark, sf0001, scratch):
+    from ampgrid.plans.jobs import Lake
+    from ampgrid.sources import tables
+
+    f = tables.market_files(spark, sf0001)
+    lake = Lake(scratch)
+    first = sorted(map(tuple, bronze.full_refresh(f, lake).collect()))
+    tables_before = {name: sorted(map(tuple, spark.read.parquet(lake.path(layer, name)).collect()))
+                     for layer, name in [("silver", "prices"), ("silver", "generation"), ("gold", "hourly_market"),
+                                         ("marts", "dim_date")]}
+    second = sorted(map(tuple, bronze.full_refresh(f, lake).collect()))
+    assert first == second
+    for (layer_name, rows) in tables_before.items():
+        layer = "marts" if layer_name == "dim_date" else ("gold" if layer_name == "hourly_market" else "silver")
+        assert sorted(map(tuple, spark.read.parquet(lake.path(layer, layer_name)).collect())) == rows
