@@ -20,9 +20,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed around production-type codes: space, tab, line feed,
+# carriage return, vertical tab and form feed.
+CODE_WHITESPACE = " \t\n\r\x0b\x0c"
+
+
 def trim_code(code) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks); keep case."""
-    return F.regexp_replace(_col(code), r"^\s+|\s+$", "")
+    return F.trim(_col(code), F.lit(CODE_WHITESPACE))
 
 
 def production_type_name(trimmed) -> Column:

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ampgrid.codes import RESOLUTION_MINUTES
-from ampgrid.functions import parse_instant, step_minutes
+from ampgrid.functions import parse_instant, step_minutes, trim_code
 from ampgrid.operators.files import accepted_files
 from ampgrid.session import ship_by_value
 
@@ -39,7 +39,6 @@ ship_by_value(__name__)
 
 # Characters removed before the first '<': byte-order mark and white space.
 LEADING_JUNK = "﻿ \t\n\r\x0b\x0c"
-LEADING_JUNK_REGEX = r"^[\x{FEFF} \t\n\r\x{0B}\f]+"
 
 DOCUMENT_COLUMNS = ["path", "country", "member_no", "n_bytes", "ok", "text"]
 
@@ -129,7 +128,7 @@ def file_documents(files: DataFrame) -> DataFrame:
         *FILE_COLUMNS,
         F.array(F.struct(
             F.lit(1).alias("member_no"), F.octet_length("content").cast("long").alias("n_bytes"), ok.alias("ok"),
-            F.when(ok, F.regexp_replace(decoded, LEADING_JUNK_REGEX, "")).alias("text"),
+            F.when(ok, F.ltrim(decoded, F.lit(LEADING_JUNK))).alias("text"),
             F.sha2("content", 256).alias("digest"),
         )).alias("docs"),
     )
@@ -283,7 +282,7 @@ def document_points(judged: DataFrame, keep_all_series: bool = True, with_dt: bo
         series = series.where(series_counted(F.col("feed"), F.col("s")))
     periods = series.select(
         "path", "dt", "member_no", "feed", "country", (F.col("_s") + 1).cast("int").alias("series_no"),
-        F.when(F.col("feed") == "generation", F.regexp_replace(F.col("s.MktPSRType.psrType"), r"^\s+|\s+$", ""))
+        F.when(F.col("feed") == "generation", trim_code(F.col("s.MktPSRType.psrType")))
         .alias("psr_code"),
         F.col("s").getField("outBiddingZone_Domain.mRID").isNotNull().alias("is_consumption"),
         F.posexplode(F.coalesce(F.col("s.Period"), F.array())).alias("_p", "p"),

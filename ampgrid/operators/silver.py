@@ -26,12 +26,10 @@ GENERATION_KEY = ["country", "datetime_utc", "psr_type"]
 
 def label_production_types(df: DataFrame, code_col: str = "psr_type") -> DataFrame:
     """Trim the production-type code and add its name and renewable flag."""
-    trimmed = trim_code(code_col)
-    return (
-        df.withColumn(code_col, trimmed)
-        .withColumn("psr_type_name", production_type_name(F.col(code_col)))
-        .withColumn("is_renewable", is_renewable(F.col(code_col)))
-    )
+    return df.withColumn(code_col, trim_code(code_col)).withColumns({
+        "psr_type_name": production_type_name(F.col(code_col)),
+        "is_renewable": is_renewable(F.col(code_col)),
+    })
 
 
 def price_rows(price_points: DataFrame) -> DataFrame:
@@ -61,11 +59,18 @@ def silver_prices(price_points: DataFrame, co_partition: bool = True) -> DataFra
 
 
 def silver_generation(generation_points: DataFrame, co_partition: bool = True) -> DataFrame:
-    """Distinct labelled generation rows; ' B16 ' and 'B16' collapse, 'b16' does not."""
-    rows = generation_rows(generation_points)
+    """Distinct labelled generation rows; ' B16 ' and 'B16' collapse, 'b16' does not.
+
+    Name and flag are functions of the trimmed code, so rows are deduplicated
+    on (zone, instant, code, quantity) and labelled after the shuffle, which
+    then moves four narrow columns instead of six.
+    """
+    rows = generation_points.select("country", "datetime_utc", trim_code("psr_type").alias("psr_type"), "quantity_mw")
     if co_partition:
         rows = rows.repartition("country", "datetime_utc")
-    return rows.distinct()
+    return label_production_types(rows.distinct()).select(
+        "country", "datetime_utc", "psr_type", "psr_type_name", "is_renewable", "quantity_mw"
+    )
 
 
 def latest_prices(price_points: DataFrame) -> DataFrame:

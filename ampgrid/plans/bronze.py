@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ampgrid import schemas
-from ampgrid.functions import is_renewable, production_type_name
+from ampgrid.functions import is_renewable, production_type_name, trim_code
 from ampgrid.operators import documents, files, silver
 from ampgrid.operators.documents import series_counted
 from ampgrid.plans.context import MarketTables
@@ -71,7 +71,7 @@ def run_generation_series_catalog(spark: SparkSession, tables_dir: str) -> DataF
     )
     return series.select(
         "path", "member_no", (F.col("_s") + 1).cast("int").alias("series_no"), "country",
-        F.regexp_replace(psr, r"^\s+|\s+$", "").alias("psr_code"),
+        trim_code(psr).alias("psr_code"),
         F.when(F.col("s").getField("outBiddingZone_Domain.mRID").isNotNull(), "consumption")
         .when(psr.isNull(), "no_type").otherwise("kept").alias("outcome"),
         n_points.alias("n_points"),
