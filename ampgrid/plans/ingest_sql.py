@@ -43,3 +43,10 @@ SELECT g.feed, g.country, g.day, CAST(g.day AS TIMESTAMP) AS window_start,
   EXISTS (SELECT 1 FROM landed l WHERE l.country = g.country AND l.day = strftime(g.day, '%Y-%m-%d')
           AND ends_with(l.seg, g.feed)) AS landed
 FROM grid g"""
+
+LANDED_PAYLOAD_INVENTORY_SQL = """
+WITH landed AS (""" + LAND_FETCHED_PAYLOADS_SQL + """
+)
+SELECT path, feed, target_day AS dt, country, ext, n_bytes, ext AS content_kind
+FROM landed
+WHERE regexp_matches(path, '/(prices|generation)/dt=(\\d{4}-\\d{2}-\\d{2})/([A-Z]{2})\\.(xml|zip)$')"""

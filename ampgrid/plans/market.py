@@ -209,6 +209,15 @@ def run_daily_slice(spark: SparkSession, tables_dir: str, countries=None, days_b
     return serving.daily_slice(t.marts["fct_daily_summary"], countries, days_back, as_of)
 
 
+def run_daily_report(spark: SparkSession, tables_dir: str, countries=None, days_back: int = DEFAULT_DAYS_BACK,
+                     as_of=None) -> DataFrame:
+    """The daily slice with display labels, in date then zone order."""
+    t = MarketTables(spark, tables_dir)
+    countries, as_of = _selection(t, countries, as_of)
+    sel = serving.daily_slice(t.marts["fct_daily_summary"], countries, days_back, as_of)
+    return serving.daily_report(sel.orderBy("date_day", "country"))
+
+
 def run_market_kpis(spark: SparkSession, tables_dir: str, countries=None, days_back: int = DEFAULT_DAYS_BACK,
                     as_of=None) -> DataFrame:
     t = MarketTables(spark, tables_dir)

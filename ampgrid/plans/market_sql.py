@@ -316,3 +316,7 @@ MARKET_KPIS_SQL = with_ctes(*SELECTION, body="""
 SELECT (SELECT round(avg(price_eur_mwh), 1) FROM hourly_slice) AS avg_price,
   (SELECT round(avg(renewable_share_pct), 1) FROM hourly_slice) AS avg_renewable_share,
   (SELECT round(avg(price_volatility), 1) FROM daily_slice) AS avg_daily_volatility""")
+DAILY_REPORT_SQL = with_ctes(*SELECTION, body="""
+SELECT country AS "Country", date_day AS "Date", avg_price_eur_mwh AS "Avg price", min_price_eur_mwh AS "Min price",
+  max_price_eur_mwh AS "Max price", price_volatility AS "Volatility", avg_renewable_share_pct AS "Avg renewable %"
+FROM daily_slice""")

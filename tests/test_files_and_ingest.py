@@ -48,3 +48,13 @@ def test_empty_selection_gives_one_row_of_nulls(spark, sf001):
 
 def test_landing_status_empty_countries_gives_no_rows(spark, sf001):
     assert ingest.run_landing_status(spark, sf001, countries=[], first_day="2026-01-01", last_day="2026-01-02").count() == 0
+
+
+def test_landed_payloads_read_back_as_accepted_files(spark, data_root, scratch):
+    from tests.compare import duck, rows_of_duck, rows_of_spark, assert_same_rows
+
+    d = os.path.join(data_root, "sf0.01")
+    got = ingest.run_landed_payload_inventory(spark, d, scratch).select(
+        "path", "feed", "dt", "country", "ext", "n_bytes", "content_kind")
+    want = rows_of_duck(duck(d), ingest_sql.LANDED_PAYLOAD_INVENTORY_SQL)
+    assert_same_rows(rows_of_spark(got), want)
