@@ -47,6 +47,6 @@ FROM grid g"""
 LANDED_PAYLOAD_INVENTORY_SQL = """
 WITH landed AS (""" + LAND_FETCHED_PAYLOADS_SQL + """
 )
-SELECT path, feed, target_day AS dt, country, ext, n_bytes, ext AS content_kind
+SELECT path, feed, target_day AS dt, country, ext, ext AS content_kind, n_bytes
 FROM landed
 WHERE regexp_matches(path, '/(prices|generation)/dt=(\\d{4}-\\d{2}-\\d{2})/([A-Z]{2})\\.(xml|zip)$')"""

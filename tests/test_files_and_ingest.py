@@ -54,7 +54,6 @@ def test_landed_payloads_read_back_as_accepted_files(spark, data_root, scratch):
     from tests.compare import duck, rows_of_duck, rows_of_spark, assert_same_rows
 
     d = os.path.join(data_root, "sf0.01")
-    got = ingest.run_landed_payload_inventory(spark, d, scratch).select(
-        "path", "feed", "dt", "country", "ext", "n_bytes", "content_kind")
+    got = ingest.run_landed_payload_inventory(spark, d, scratch)
     want = rows_of_duck(duck(d), ingest_sql.LANDED_PAYLOAD_INVENTORY_SQL)
     assert_same_rows(rows_of_spark(got), want)
