@@ -99,9 +99,8 @@ def duration_curve(latest: DataFrame) -> DataFrame:
     """Every price point ranked from highest to lowest per zone, with its
     percentile of time; the earlier instant first on ties."""
     r = ranked(latest.select("country", "datetime_utc", "price_eur_mwh"), ["country"],
-               [F.col("price_eur_mwh").desc(), F.col("datetime_utc").asc()])
-    n = latest.groupBy("country").agg(F.count(F.lit(1)).alias("_n"))
-    return r.join(n, "country").select(
+               [F.col("price_eur_mwh").desc(), F.col("datetime_utc").asc()], size_col="_n")
+    return r.select(
         "country", F.col("rank").cast("long").alias("rank"), "datetime_utc", "price_eur_mwh",
         (F.col("rank") * 100.0 / F.col("_n")).alias("pct_of_time"),
     )

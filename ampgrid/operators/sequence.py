@@ -17,6 +17,19 @@ def month_bucket(ts: str = "datetime_utc") -> Column:
     return F.date_trunc("month", F.col(ts))
 
 
+def _keyed(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows with all key and order columns present.
+
+    The stitching joins would infer these conditions for one branch only;
+    stating them on the shared input keeps both branches identical, so Spark
+    reuses one shuffle for both.
+    """
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
 def with_previous(
     df: DataFrame,
     by: list[str],
@@ -26,19 +39,22 @@ def with_previous(
     prefix: str = "prev_",
 ) -> DataFrame:
     """Add the previous row's ``order`` and ``carry`` columns, per ``by``, in
-    ``order`` order (which must be unique per ``by`` and non-NULL).
+    ``order`` order (which must be unique per ``by``; rows with a NULL key or
+    order value are not sequenced).
 
     Inside a bucket the predecessor comes from ``lag``; the first row of a
     bucket takes the last row of the nearest earlier non-empty bucket.
     """
     bucket = month_bucket(order) if bucket is None else bucket
     cols = [order] + [c for c in carry if c != order]
-    b = df.withColumn("_bucket", bucket)
+    b = _keyed(df, [*by, order]).withColumn("_bucket", bucket)
     w = Window.partitionBy(*by, "_bucket").orderBy(order)
     local = b.withColumn("_rn", F.row_number().over(w))
     for c in cols:
         local = local.withColumn(prefix + c, F.lag(c).over(w))
-    last = b.groupBy(*by, "_bucket").agg(F.max_by(F.struct(*cols), F.col(order)).alias("_last"))
+    # The per-bucket table comes from the windowed frame itself, so both
+    # branches share one shuffle of the rows.
+    last = local.groupBy(*by, "_bucket").agg(F.max_by(F.struct(*cols), F.col(order)).alias("_last"))
     wb = Window.partitionBy(*by).orderBy("_bucket")
     carry_over = last.select(*by, "_bucket", F.lag("_last").over(wb).alias("_prev_bucket_last"))
     out = local.join(carry_over, [*by, "_bucket"], "left")
@@ -64,14 +80,18 @@ def with_running_totals(
     buckets, taken from the small per-bucket table.
     """
     bucket = month_bucket(order) if bucket is None else bucket
-    b = df.withColumn("_bucket", bucket)
+    b = _keyed(df, [*by, order]).withColumn("_bucket", bucket)
     for name, expr in totals.items():
         b = b.withColumn("_v_" + name, expr.cast("long"))
     w = Window.partitionBy(*by, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     local = b
     for name in totals:
         local = local.withColumn("_local_" + name, F.sum("_v_" + name).over(w))
-    per_bucket = b.groupBy(*by, "_bucket").agg(*[F.sum("_v_" + n).alias("_b_" + n) for n in totals])
+    # Bucket totals are the running sums at each bucket's last row, taken from
+    # the windowed frame so that both branches share one shuffle.
+    per_bucket = local.groupBy(*by, "_bucket").agg(
+        F.max_by(F.struct(*[F.col("_local_" + n).alias("_b_" + n) for n in totals]), F.col(order)).alias("_b")
+    ).select(*by, "_bucket", "_b.*")
     wb = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
         *by, "_bucket", *[F.coalesce(F.sum("_b_" + n).over(wb), F.lit(0)).alias("_off_" + n) for n in totals]
@@ -83,22 +103,27 @@ def with_running_totals(
     return out.drop(*drop)
 
 
-def ranked(df: DataFrame, by: list[str], order: list[Column], rank_col: str = "rank") -> DataFrame:
-    """Dense 1-based position of every row within ``by`` under a total ``order``.
+def ranked(df: DataFrame, by: list[str], order: list[Column], rank_col: str = "rank",
+           size_col: str | None = None) -> DataFrame:
+    """Dense 1-based position of every row within ``by`` under a total ``order``
+    (and the group's size in ``size_col`` when given).
 
     The rows are range-partitioned on (by, order), so a large group is split
     over many tasks; each task numbers its rows locally and adds the number
-    of rows of the same group held by earlier range partitions.
+    of rows of the same group held by earlier range partitions. Counts come
+    from the numbered frame itself, so the rows are shuffled once.
     """
     keys = [F.col(c) for c in by] + order
-    parted = df.repartitionByRange(*keys).withColumn("_pid", F.spark_partition_id())
+    parted = _keyed(df, by).repartitionByRange(*keys).withColumn("_pid", F.spark_partition_id())
     w = Window.partitionBy("_pid", *by).orderBy(*order)
     local = parted.withColumn("_local", F.row_number().over(w))
-    counts = parted.groupBy(*by, "_pid").agg(F.count(F.lit(1)).alias("_n"))
+    counts = local.groupBy(*by, "_pid").agg(F.max("_local").alias("_n"))
     wp = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*by, "_pid", F.coalesce(F.sum("_n").over(wp), F.lit(0)).alias("_off"))
-    return (
-        local.join(offsets, [*by, "_pid"], "left")
-        .withColumn(rank_col, F.col("_local") + F.col("_off"))
-        .drop("_pid", "_local", "_off")
+    offsets = counts.select(
+        *by, "_pid", F.coalesce(F.sum("_n").over(wp), F.lit(0)).alias("_off"),
+        F.sum("_n").over(Window.partitionBy(*by)).alias("_size"),
     )
+    out = local.join(offsets, [*by, "_pid"], "left").withColumn(rank_col, F.col("_local") + F.col("_off"))
+    if size_col:
+        out = out.withColumnRenamed("_size", size_col)
+    return out.drop("_pid", "_local", "_off", "_size")
