@@ -297,13 +297,14 @@ def document_points(judged: DataFrame, keep_all_series: bool = True, with_dt: bo
     )
     value_text = _value_field(F.col("feed"), F.col("pt"))
     with_value = points.where(value_text.isNotNull())
-    position = F.col("pt.position").cast("int")
+    # Skipped series are never validated, so their texts may not parse.
+    position = F.when(~_bad_int(F.col("pt.position")), F.col("pt.position").try_cast("int"))
     out = with_value.select(
         "path", "member_no", "series_no", "period_no", "feed", "country", "psr_code", "is_consumption",
         "resolution", position.alias("position"),
         F.timestamp_add("MINUTE", step_minutes(F.col("resolution")) * (position - 1), F.col("_start"))
         .alias("datetime_utc"),
-        value_text.cast("double").alias("value"),
+        F.when(~_bad_number(value_text), value_text.try_cast("double")).alias("value"),
         "dt",
     )
     return out if with_dt else out.drop("dt")

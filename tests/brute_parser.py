@@ -136,14 +136,19 @@ def points(feed, country, root, keep_all_series):
             res = text_of(child(p, "resolution"))
             if res not in STEPS:
                 continue
-            start = instant(text_of(child(child(p, "timeInterval"), "start")))
+            ti = child(p, "timeInterval")
+            start = instant(text_of(child(ti, "start")) if ti is not None else None)
             for pt in children(p, "Point"):
                 v = child(pt, value_tag(feed))
                 if v is None:
                     continue
-                pos = int(text_of(child(pt, "position")))
-                t = start + dt.timedelta(minutes=STEPS[res] * (pos - 1))
-                out.append((si, pi, psr, consumption, res, pos, t, float(text_of(v))))
+                # Skipped series are not validated: unparsable texts give None.
+                pos_text = text_of(child(pt, "position"))
+                pos = int(pos_text) if pos_text is not None and INT.match(pos_text) else None
+                vt = text_of(v)
+                val = float(vt) if NUMBER.match(vt) and abs(float(vt)) != float("inf") else None
+                t = start + dt.timedelta(minutes=STEPS[res] * (pos - 1)) if start and pos is not None else None
+                out.append((si, pi, psr, consumption, res, pos, t, val))
     return out
 
 
