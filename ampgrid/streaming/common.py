@@ -31,3 +31,34 @@ def write_batch(df: DataFrame, path: str, partition_by: list[str]) -> None:
     rewrites the same partitions with the same rows)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
      .parquet(path))
+
+
+def landed_files_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of newly landed ``.xml``/``.zip`` files under ``<root>/bronze/entsoe``
+    read with the binary file source, shaped like the landed-file listing
+    (path relative to ``root``). A file already seen by the checkpoint is not
+    read again, even when it is rewritten in place."""
+    from pyspark.sql import functions as F
+
+    from ampgrid.schemas import MARKET_FILES
+
+    from pyspark.sql import types as T
+
+    base = f"{root.rstrip('/')}/bronze/entsoe"
+    binary_schema = T.StructType([
+        T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType()),
+    ])
+    reader = (
+        spark.readStream.format("binaryFile").schema(binary_schema).option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.{xml,zip}")
+    )
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.load(base)
+    prefix = f"{root.rstrip('/')}/"
+    rel = F.regexp_replace(F.col("path"), r"^file:", "")
+    rel = F.when(F.instr(rel, prefix) > 0, F.substring_index(rel, prefix, -1)).otherwise(F.col("path"))
+    return stream.select(
+        rel.alias("path"), F.col("modificationTime").alias("modification_time"), "length", "content"
+    ).select(*[F.col(f.name).cast(f.dataType) for f in MARKET_FILES.fields])

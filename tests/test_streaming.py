@@ -94,3 +94,19 @@ def test_price_windows_close_and_match_batch(spark, sf0001, scratch):
     # Every emitted window is a closed one with the batch statistics.
     assert emitted.count() > 0
     assert emitted.subtract(expected).count() == 0
+
+
+def test_ingest_from_a_landing_folder(spark, sf001, scratch):
+    from ampgrid.plans import ingest
+    from ampgrid.sources.files import scan_raw_files
+    from ampgrid.streaming.common import landed_files_stream
+
+    root = os.path.join(scratch, "landing")
+    ingest.land_fetched_payloads(tables.fetch_log(spark, sf001), root)
+    work = os.path.join(scratch, "work")
+    file_ingest.incremental_file_ingest(landed_files_stream(spark, root, 2), work)
+    got = file_ingest.merged_silver(spark, work)
+    landed = scan_raw_files(spark, root)
+    want = file_ingest.latest_by_key(file_ingest.file_points(landed)).select(*file_ingest.KEY, "value", "path")
+    assert got.count() > 0
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want))
