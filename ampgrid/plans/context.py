@@ -2,26 +2,56 @@
 
 ``MarketTables`` names the input tables of a folder and derives the silver,
 gold and mart frames from them on first use, so a job that needs the gold
-hourly market and the daily summary builds one plan for both.
+hourly market and the daily summary builds one plan for both. Given a lake
+folder written by ``store_silver_and_gold``, it reads the stored silver and
+gold tables instead of deriving them from the whole history again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from ampgrid import schemas
 from ampgrid.operators import gold, marts, silver
 from ampgrid.session import use_utc
 from ampgrid.sources import tables
 
+# Session setting naming a lake whose stored silver and gold every job reads.
+STORED_ROOT_CONF = "ampgrid.stored.root"
+
+# Stored tables under a lake folder: name -> (layer/name, schema).
+STORED = {
+    "silver_prices": ("silver/prices", schemas.PRICES),
+    "silver_generation": ("silver/generation", schemas.GENERATION),
+    "latest_prices": ("silver/prices_latest", schemas.LATEST_PRICES),
+    "latest_generation": ("silver/generation_latest", schemas.LATEST_GENERATION),
+    "hourly_market": ("gold/hourly_market", schemas.HOURLY_MARKET),
+    "daily_summary": ("gold/daily_summary", schemas.DAILY_SUMMARY),
+}
+
 
 class MarketTables:
     """Input tables of ``tables_dir`` and the frames derived from them."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, lake_root: str | None = None):
         self.spark = use_utc(spark)
         self.tables_dir = tables_dir.rstrip("/")
+        lake_root = lake_root or spark.conf.get(STORED_ROOT_CONF, None)
+        self.lake_root = lake_root.rstrip("/") if lake_root else None
+
+    def _stored_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        """The stored table ``name`` when the lake holds it, else ``derive()``."""
+        if self.lake_root:
+            rel, schema = STORED[name]
+            try:
+                return tables.read_table(self.spark, f"{self.lake_root}/{rel}", schema)
+            except AnalysisException:
+                pass
+        return derive()
 
     # Inputs.
     @cached_property
@@ -43,19 +73,19 @@ class MarketTables:
     # Silver.
     @cached_property
     def silver_prices(self) -> DataFrame:
-        return silver.silver_prices(self.price_points)
+        return self._stored_or("silver_prices", lambda: silver.silver_prices(self.price_points))
 
     @cached_property
     def silver_generation(self) -> DataFrame:
-        return silver.silver_generation(self.generation_points)
+        return self._stored_or("silver_generation", lambda: silver.silver_generation(self.generation_points))
 
     @cached_property
     def latest_prices(self) -> DataFrame:
-        return silver.latest_prices(self.price_points)
+        return self._stored_or("latest_prices", lambda: silver.latest_prices(self.price_points))
 
     @cached_property
     def latest_generation(self) -> DataFrame:
-        return silver.latest_generation(self.generation_points)
+        return self._stored_or("latest_generation", lambda: silver.latest_generation(self.generation_points))
 
     # Gold.
     @cached_property
@@ -69,11 +99,23 @@ class MarketTables:
 
     @cached_property
     def hourly_market(self) -> DataFrame:
-        return gold.hourly_market(self.silver_prices, self.generation_mix)
+        return self._stored_or("hourly_market", lambda: gold.hourly_market(self.silver_prices, self.generation_mix))
 
     @cached_property
     def daily_summary(self) -> DataFrame:
-        return gold.daily_summary(self.hourly_market)
+        return self._stored_or("daily_summary", lambda: gold.daily_summary(self.hourly_market))
+
+    def store(self, lake_root: str) -> "MarketTables":
+        """Write silver (whole-row and latest), then gold, under ``lake_root``,
+        each table replaced and partitioned by zone. Each table is derived from
+        the ones already stored, so no step recomputes an earlier one. Returns
+        a view reading the stored tables."""
+        root = lake_root.rstrip("/")
+        view = self
+        for name, (rel, _schema) in STORED.items():
+            tables.write_table(getattr(view, name), f"{root}/{rel}")
+            view = MarketTables(self.spark, self.tables_dir, root)
+        return view
 
     # Marts.
     @cached_property

@@ -92,6 +92,20 @@ def run_daily_summary(spark: SparkSession, tables_dir: str, lake_root: str | Non
     return gold.daily_listing(daily)
 
 
+def run_store_silver_and_gold(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Nightly refresh: store whole-row and latest silver, and gold, under a
+    lake folder; report each stored table's row count. Analyses given the
+    same ``lake_root`` then read these tables instead of the raw history."""
+    root = lake_root or new_run_folder(spark, "stored")
+    stored = MarketTables(spark, tables_dir).store(root)
+    from ampgrid.plans.context import STORED
+
+    parts = [getattr(stored, name).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"),
+                                                                                "n_rows")
+             for name in STORED]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def run_layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of parsed input, silver and gold, one row per table."""
     t = MarketTables(spark, tables_dir)

@@ -320,3 +320,11 @@ DAILY_REPORT_SQL = with_ctes(*SELECTION, body="""
 SELECT country AS "Country", date_day AS "Date", avg_price_eur_mwh AS "Avg price", min_price_eur_mwh AS "Min price",
   max_price_eur_mwh AS "Max price", price_volatility AS "Volatility", avg_renewable_share_pct AS "Avg renewable %"
 FROM daily_slice""")
+
+STORE_SILVER_AND_GOLD_SQL = with_ctes(*GOLD, LATEST_PRICES_CTE, LATEST_GENERATION_CTE, body="""
+SELECT 'silver_prices' AS table_name, count(*) AS n_rows FROM silver_prices
+UNION ALL SELECT 'silver_generation', count(*) FROM silver_generation
+UNION ALL SELECT 'latest_prices', count(*) FROM latest_prices
+UNION ALL SELECT 'latest_generation', count(*) FROM latest_generation
+UNION ALL SELECT 'hourly_market', count(*) FROM hourly_market
+UNION ALL SELECT 'daily_summary', count(*) FROM daily_summary""")
