@@ -321,7 +321,13 @@ SELECT country AS "Country", date_day AS "Date", avg_price_eur_mwh AS "Avg price
   max_price_eur_mwh AS "Max price", price_volatility AS "Volatility", avg_renewable_share_pct AS "Avg renewable %"
 FROM daily_slice""")
 
-STORE_SILVER_AND_GOLD_SQL = with_ctes(*GOLD, LATEST_PRICES_CTE, LATEST_GENERATION_CTE, body="""
+_LATEST_GENERATION_KEYS_CTE = """
+latest_generation AS (
+  SELECT DISTINCT country, datetime_utc, regexp_replace(psr_type, '^\\s+|\\s+$', '', 'g') AS psr_type
+  FROM generation_points WHERE datetime_utc IS NOT NULL
+)"""
+
+STORE_SILVER_AND_GOLD_SQL = with_ctes(*GOLD, LATEST_PRICES_CTE, _LATEST_GENERATION_KEYS_CTE, body="""
 SELECT 'silver_prices' AS table_name, count(*) AS n_rows FROM silver_prices
 UNION ALL SELECT 'silver_generation', count(*) FROM silver_generation
 UNION ALL SELECT 'latest_prices', count(*) FROM latest_prices
