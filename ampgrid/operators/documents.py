@@ -102,13 +102,26 @@ def _members_of(content: bytes) -> list[dict]:
     return out
 
 
+# Flush an output batch once this much decoded text has accumulated, so
+# decompression cannot inflate one Arrow batch far beyond its input.
+OUTPUT_BATCH_BYTES = 32 * 1024 * 1024
+
+
 def _unzip_batches(batches):
     """Arrow batches of zip files -> the same rows with a ``docs`` array."""
     for batch in batches:
-        docs = [_members_of(c) for c in batch.column("content").to_pylist()]
-        columns = [batch.column(name) for name in FILE_COLUMNS]
-        columns.append(pa.array(docs, type=pa.list_(_ARROW_MEMBER)))
-        yield pa.RecordBatch.from_arrays(columns, names=FILE_COLUMNS + ["docs"])
+        contents = batch.column("content").to_pylist()
+        start, size, docs = 0, 0, []
+        for i, content in enumerate(contents):
+            members = _members_of(content)
+            docs.append(members)
+            size += sum(m["n_bytes"] or 0 for m in members)
+            if size >= OUTPUT_BATCH_BYTES or i == len(contents) - 1:
+                part = batch.slice(start, i + 1 - start)
+                columns = [part.column(name) for name in FILE_COLUMNS]
+                columns.append(pa.array(docs, type=pa.list_(_ARROW_MEMBER)))
+                yield pa.RecordBatch.from_arrays(columns, names=FILE_COLUMNS + ["docs"])
+                start, size, docs = i + 1, 0, []
 
 
 def is_zip(content: Column) -> Column:

@@ -126,3 +126,19 @@ def test_inventory_and_unpack(spark, files):
     assert_same_rows(docs, expected["docs"])
     text = documents.unpack_documents(df).where(F.col("path").endswith("AN.xml")).collect()[0].text
     assert text.startswith("<?xml")
+
+
+def test_unzip_output_batches_are_bounded(monkeypatch):
+    import pyarrow as pa
+
+    monkeypatch.setattr(documents, "OUTPUT_BATCH_BYTES", 1)
+    contents = [zipped(GOOD), zipped(GOOD, GOOD), b"PK\x03\x04junk"]
+    batch = pa.RecordBatch.from_pydict({
+        "path": ["a", "b", "c"], "feed": ["prices"] * 3, "dt": [dt.date(2025, 12, 31)] * 3,
+        "country": ["AA"] * 3, "modification_time": [dt.datetime(2026, 1, 1)] * 3, "content": contents,
+    })
+    out = list(documents._unzip_batches([batch]))
+    assert [b.num_rows for b in out] == [1, 1, 1]
+    members = [b.column("docs").to_pylist()[0] for b in out]
+    assert [len(m) for m in members] == [1, 2, 1]
+    assert members[2][0]["member_no"] == 0 and members[2][0]["ok"] is False
