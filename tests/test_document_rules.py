@@ -142,3 +142,16 @@ def test_unzip_output_batches_are_bounded(monkeypatch):
     members = [b.column("docs").to_pylist()[0] for b in out]
     assert [len(m) for m in members] == [1, 2, 1]
     assert members[2][0]["member_no"] == 0 and members[2][0]["ok"] is False
+
+
+def test_no_files_give_empty_typed_tables(spark, tmp_path):
+    from ampgrid.plans.jobs import Lake
+
+    empty = spark.createDataFrame([], schemas.MARKET_FILES)
+    lake = Lake(str(tmp_path))
+    daily = bronze.full_refresh(empty, lake)
+    assert daily.count() == 0
+    assert daily.schema.names == schemas.DAILY_SUMMARY.names
+    prices = spark.read.schema(schemas.PRICES).parquet(lake.path("silver", "prices"))
+    assert prices.count() == 0
+    assert documents.file_parse_errors(documents.judged_files(empty)).count() == 0
