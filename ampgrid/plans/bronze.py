@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ampgrid import schemas
 from ampgrid.functions import is_renewable, production_type_name, trim_code
-from ampgrid.operators import documents, files, silver
+from ampgrid.operators import documents, files
 from ampgrid.operators.documents import series_counted
 from ampgrid.plans.context import MarketTables
 from ampgrid.plans.jobs import Lake, refresh_marts, silver_to_gold
@@ -129,10 +129,12 @@ def parse_feed_to_silver(market_files: DataFrame, feed: str, lake: Lake, days: l
         judged.unpersist()
     schema = schemas.PRICES if feed == "prices" else schemas.GENERATION
     staging = read_table(market_files.sparkSession, lake.path("staging", feed), schema)
-    profile = silver.quality_profile(staging, feed).collect()[0]
-    log.info("%s: %d rows, %d null datetimes, %d exact duplicates", feed, profile.n_rows,
-             profile.n_null_datetimes, profile.n_exact_duplicates)
-    return write_and_reload(staging.distinct(), lake.path("silver", feed), schema)
+    stored = write_and_reload(staging.distinct(), lake.path("silver", feed), schema)
+    # Profile before deduplication: a shuffle-free count of the staged rows;
+    # the duplicates are the difference to the stored distinct rows.
+    n_rows, n_null = staging.agg(F.count(F.lit(1)), F.count_if(F.col("datetime_utc").isNull())).collect()[0]
+    log.info("%s: %d rows, %d null datetimes, %d exact duplicates", feed, n_rows, n_null, n_rows - stored.count())
+    return stored
 
 
 def run_parse_prices_to_silver(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
