@@ -184,7 +184,8 @@ LEFT JOIN latest_prices p1 ON p1.country = g.country AND p1.datetime_utc = g.t1
 LEFT JOIN latest_prices p2 ON p2.country = g.country AND p2.datetime_utc = g.gap_end""")
 
 HOURLY_AVERAGE_PRICES_SQL = with_ctes(SILVER_PRICES_CTE, body="""
-SELECT country, date_trunc('hour', datetime_utc AT TIME ZONE 'UTC') AS hour_start, avg(price_eur_mwh) AS avg_price,
+SELECT country, date_trunc('hour', datetime_utc AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour_start,
+  avg(price_eur_mwh) AS avg_price,
   min(price_eur_mwh) AS min_price, max(price_eur_mwh) AS max_price, count(*) AS n_points
 FROM silver_prices WHERE datetime_utc IS NOT NULL GROUP BY 1, 2""")
 

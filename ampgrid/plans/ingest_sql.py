@@ -38,8 +38,8 @@ landed AS (
     regexp_extract(path, '([^/]*)/dt=([^/]*)/([^/]*)\\.(xml|zip)$', 3) AS country
   FROM market_files WHERE regexp_matches(path, '([^/]*)/dt=([^/]*)/([^/]*)\\.(xml|zip)$')
 )
-SELECT g.feed, g.country, g.day, CAST(g.day AS TIMESTAMP) AS window_start,
-  CAST(g.day AS TIMESTAMP) + INTERVAL 1 DAY AS window_end,
+SELECT g.feed, g.country, g.day, CAST(g.day AS TIMESTAMP) AT TIME ZONE 'UTC' AS window_start,
+  (CAST(g.day AS TIMESTAMP) + INTERVAL 1 DAY) AT TIME ZONE 'UTC' AS window_end,
   EXISTS (SELECT 1 FROM landed l WHERE l.country = g.country AND l.day = strftime(g.day, '%Y-%m-%d')
           AND ends_with(l.seg, g.feed)) AS landed
 FROM grid g"""

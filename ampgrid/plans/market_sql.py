@@ -301,7 +301,7 @@ as_of AS (SELECT max(datetime_utc) AS t FROM silver_prices),
 hourly_slice AS (
   SELECT country, datetime_utc, price_eur_mwh, renewable_share_pct FROM fct_hourly_market
   WHERE country IN (SELECT country FROM dim_country WHERE country IS NOT NULL)
-    AND datetime_utc >= (SELECT t FROM as_of) - INTERVAL 14 DAY
+    AND datetime_utc >= (SELECT t FROM as_of) - INTERVAL 336 HOUR
 ),
 daily_slice AS (
   SELECT * FROM fct_daily_summary
