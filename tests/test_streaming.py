@@ -38,6 +38,8 @@ def _stage(folder, names, upto):
         if not os.path.exists(target):
             part = [f for f in os.listdir(os.path.join(folder, "all", name)) if f.endswith(".parquet")][0]
             os.link(os.path.join(folder, "all", name, part), target)
+            stamp = 1_700_000_000 + 60 * names.index(name)
+            os.utime(target, (stamp, stamp))  # arrival order
     return src
 
 
@@ -110,3 +112,43 @@ def test_ingest_from_a_landing_folder(spark, sf001, scratch):
     want = file_ingest.latest_by_key(file_ingest.file_points(landed)).select(*file_ingest.KEY, "value", "path")
     assert got.count() > 0
     assert_same_rows(rows_of_spark(got), rows_of_spark(want))
+
+
+def test_price_windows_drop_rows_later_than_the_watermark(spark, scratch):
+    import datetime as dt
+
+    # Made-up price rows arriving in four files. The third advances past the
+    # watermark so the 08:00 window is emitted; the fourth then brings a row
+    # for that closed window, which must be dropped. (A late row arriving in
+    # the same micro-batch that closes its window may still be counted.)
+    def t(h, m=0):
+        return dt.datetime(2025, 6, 1, h, m)
+
+    arrivals = [
+        [("ZZ", t(8, 15), 10.0), ("ZZ", t(8, 45), 20.0), ("ZZ", t(9, 30), 30.0)],
+        [("ZZ", t(12, 15), 40.0), ("ZZ", t(13, 10), 50.0)],
+        [("ZZ", t(11, 30), 60.0)],
+        [("ZZ", t(8, 30), 999.0)],
+    ]
+    src = os.path.join(scratch, "prices")
+    for i, rows in enumerate(arrivals):
+        df = spark.createDataFrame(
+            [(c, ts, p, "PT15M", ts, "f") for c, ts, p in rows], schemas.PRICE_POINTS)
+        df.coalesce(1).write.parquet(os.path.join(scratch, f"part{i}"))
+        part = [f for f in os.listdir(os.path.join(scratch, f"part{i}")) if f.endswith(".parquet")][0]
+        os.makedirs(src, exist_ok=True)
+        target = os.path.join(src, f"{i:03d}.parquet")
+        os.link(os.path.join(scratch, f"part{i}", part), target)
+        os.utime(target, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))  # arrival order
+    out = os.path.join(scratch, "out")
+    stream = table_stream(spark, src, schemas.PRICE_POINTS, 1)
+    query = (price_windows.price_window_stats(stream, "2 hours").writeStream.outputMode("append").format("parquet")
+             .option("path", out).option("checkpointLocation", os.path.join(scratch, "ckpt"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = {r.window_start: (r.n_points, r.avg_price) for r in spark.read.parquet(out).collect()}
+    assert got[t(8)] == (2, 15.0)          # the late 999 row is dropped
+    assert got[t(9)] == (1, 30.0)
+    # Windows ending after the watermark (latest instant 13:10 minus 2 hours)
+    # are still open and not emitted.
+    assert set(got) == {t(8), t(9)}
