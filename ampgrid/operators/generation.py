@@ -200,3 +200,20 @@ def price_asof_generation(prices: DataFrame, mix: DataFrame, tolerance_minutes:
         F.col("_m.renewable_generation_mw").alias("renewable_generation_mw"),
         F.col("_m.renewable_share_pct").alias("renewable_share_pct"),
     )
+
+
+def renewable_share_at_negative_prices(latest_prices: DataFrame, latest_mix: DataFrame) -> DataFrame:
+    """Per zone and month: how green generation was when prices went negative,
+    against the other hours (mean instant share over priced instants with a
+    share; instants without a mix count only in the point totals)."""
+    share = latest_mix.select("country", "datetime_utc", "renewable_share_pct")
+    pairs = latest_prices.join(share, ["country", "datetime_utc"], "left")
+    neg = F.col("price_eur_mwh") < 0
+    s = F.col("renewable_share_pct")
+    out = pairs.groupBy("country", month_start("datetime_utc").alias("month")).agg(
+        F.count_if(neg).alias("n_negative"),
+        F.count_if(~neg).alias("n_other"),
+        F.avg(F.when(neg, s)).alias("share_negative_pct"),
+        F.avg(F.when(~neg, s)).alias("share_other_pct"),
+    )
+    return out.withColumn("share_gap_pct", F.col("share_negative_pct") - F.col("share_other_pct"))

@@ -335,3 +335,15 @@ def hourly_average_prices(prices: DataFrame) -> DataFrame:
         "country", F.date_trunc("hour", "datetime_utc").alias("hour_start")
     ).agg(F.avg(F.col(PRICE_COL)).alias("avg_price"), F.min(F.col(PRICE_COL)).alias("min_price"), F.max(F.col(PRICE_COL)).alias("max_price"),
           F.count(F.lit(1)).alias("n_points"))
+
+
+def price_convergence_monthly(spread_by_hour: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per UTC month: clock hours with at least two zones priced, and how many
+    of them had every zone within ``tolerance`` EUR/MWh (a coupled market)."""
+    hours = spread_by_hour.where(F.col("n_zones") >= 2)
+    out = hours.groupBy(month_start("hour_start").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_hours"),
+        F.count_if(F.col("spread") < tolerance).alias("n_converged"),
+        F.avg("spread").alias("avg_spread"),
+    )
+    return out.withColumn("converged_pct", F.col("n_converged") * 100.0 / F.col("n_hours"))

@@ -93,6 +93,11 @@ def run_fill_price_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.fill_price_gaps(prices.price_series_gaps(t.price_points), t.latest_prices)
 
 
+def run_price_convergence_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return prices.price_convergence_monthly(prices.price_spread_by_hour(prices.zone_hourly_averages(t.latest_prices)))
+
+
 def run_hourly_average_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.hourly_average_prices(_t(spark, tables_dir).silver_prices)
 
@@ -137,6 +142,11 @@ def run_price_generation_match_rate(spark: SparkSession, tables_dir: str) -> Dat
     return generation.price_generation_match_rate(t.hourly_market, t.silver_prices, t.generation_mix)
 
 
+def run_renewable_share_at_negative_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return generation.renewable_share_at_negative_prices(t.latest_prices, t.latest_mix)
+
+
 def run_price_asof_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return generation.price_asof_generation(t.silver_prices, t.generation_mix)

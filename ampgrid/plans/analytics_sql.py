@@ -316,3 +316,24 @@ FROM (
   SELECT 'prices' AS feed, country, datetime_utc, loaded_at FROM price_points
   UNION ALL SELECT 'generation', country, datetime_utc, loaded_at FROM generation_points
 ) GROUP BY 1, 2"""
+
+PRICE_CONVERGENCE_MONTHLY_SQL = with_ctes(ZONE_HOURLY_CTE, body="""
+SELECT month, count(*) AS n_hours, count(*) FILTER (WHERE spread < 0.01) AS n_converged, avg(spread) AS avg_spread,
+  100.0 * count(*) FILTER (WHERE spread < 0.01) / count(*) AS converged_pct
+FROM (
+  SELECT CAST(date_trunc('month', hour_start) AS DATE) AS month, max(avg_price) - min(avg_price) AS spread, count(*) AS n
+  FROM zone_hourly GROUP BY hour_start
+) WHERE n >= 2 GROUP BY month""")
+
+RENEWABLE_SHARE_AT_NEGATIVE_PRICES_SQL = with_ctes(LATEST_PRICES_CTE, LATEST_MIX_CTE, body=f"""
+SELECT country, month, n_negative, n_other, share_negative_pct, share_other_pct,
+  share_negative_pct - share_other_pct AS share_gap_pct
+FROM (
+  SELECT p.country, CAST(date_trunc('month', p.datetime_utc AT TIME ZONE 'UTC') AS DATE) AS month,
+    count(*) FILTER (WHERE p.price_eur_mwh < 0) AS n_negative,
+    count(*) FILTER (WHERE NOT p.price_eur_mwh < 0) AS n_other,
+    avg(m.renewable_share_pct) FILTER (WHERE p.price_eur_mwh < 0) AS share_negative_pct,
+    avg(m.renewable_share_pct) FILTER (WHERE NOT p.price_eur_mwh < 0) AS share_other_pct
+  FROM latest_prices p LEFT JOIN latest_mix m ON m.country = p.country AND m.datetime_utc = p.datetime_utc
+  GROUP BY 1, 2
+)""")

@@ -29,6 +29,9 @@ CASES = [
     ("price_series_gaps", a.run_price_series_gaps, sql.PRICE_SERIES_GAPS_SQL),
     ("fill_price_gaps", a.run_fill_price_gaps, sql.FILL_PRICE_GAPS_SQL),
     ("hourly_average_prices", a.run_hourly_average_prices, sql.HOURLY_AVERAGE_PRICES_SQL),
+    ("price_convergence_monthly", a.run_price_convergence_monthly, sql.PRICE_CONVERGENCE_MONTHLY_SQL),
+    ("renewable_share_at_negative_prices", a.run_renewable_share_at_negative_prices,
+     sql.RENEWABLE_SHARE_AT_NEGATIVE_PRICES_SQL),
     ("daily_energy_by_type", a.run_daily_energy_by_type, sql.DAILY_ENERGY_BY_TYPE_SQL),
     ("generation_type_share_monthly", a.run_generation_type_share_monthly, sql.GENERATION_TYPE_SHARE_MONTHLY_SQL),
     ("generation_mix_pivot", a.run_generation_mix_pivot, sql.GENERATION_MIX_PIVOT_SQL),
