@@ -77,8 +77,9 @@ _ARROW_MEMBER = pa.struct([
 FILE_COLUMNS = ["path", "feed", "dt", "country", "modification_time"]
 
 
-def _members_of(content: bytes) -> list[dict]:
-    """The documents of one zip archive, in archive order."""
+def _members_of(content: bytes, with_digest: bool = True) -> list[dict]:
+    """The documents of one zip archive, in archive order (with the SHA-256
+    digest of each member's bytes when asked)."""
     def member(no, n, ok, text, digest):
         return {"member_no": no, "n_bytes": n, "ok": ok, "text": text, "digest": digest}
 
@@ -94,7 +95,7 @@ def _members_of(content: bytes) -> list[dict]:
         except Exception:  # a damaged member: later members may still read
             out.append(member(no, info.file_size, False, None, None))
             continue
-        digest = hashlib.sha256(data).hexdigest()
+        digest = hashlib.sha256(data).hexdigest() if with_digest else None
         try:
             out.append(member(no, len(data), True, data.decode("utf-8").lstrip(LEADING_JUNK), digest))
         except UnicodeDecodeError:
@@ -107,32 +108,41 @@ def _members_of(content: bytes) -> list[dict]:
 OUTPUT_BATCH_BYTES = 32 * 1024 * 1024
 
 
+def _unzipper(with_digest: bool):
+    def unzip_batches(batches):
+        """Arrow batches of zip files -> the same rows with a ``docs`` array."""
+        for batch in batches:
+            contents = batch.column("content").to_pylist()
+            start, size, docs = 0, 0, []
+            for i, content in enumerate(contents):
+                members = _members_of(content, with_digest)
+                docs.append(members)
+                size += sum(m["n_bytes"] or 0 for m in members)
+                if size >= OUTPUT_BATCH_BYTES or i == len(contents) - 1:
+                    part = batch.slice(start, i + 1 - start)
+                    columns = [part.column(name) for name in FILE_COLUMNS]
+                    columns.append(pa.array(docs, type=pa.list_(_ARROW_MEMBER)))
+                    yield pa.RecordBatch.from_arrays(columns, names=FILE_COLUMNS + ["docs"])
+                    start, size, docs = i + 1, 0, []
+
+    return unzip_batches
+
+
 def _unzip_batches(batches):
     """Arrow batches of zip files -> the same rows with a ``docs`` array."""
-    for batch in batches:
-        contents = batch.column("content").to_pylist()
-        start, size, docs = 0, 0, []
-        for i, content in enumerate(contents):
-            members = _members_of(content)
-            docs.append(members)
-            size += sum(m["n_bytes"] or 0 for m in members)
-            if size >= OUTPUT_BATCH_BYTES or i == len(contents) - 1:
-                part = batch.slice(start, i + 1 - start)
-                columns = [part.column(name) for name in FILE_COLUMNS]
-                columns.append(pa.array(docs, type=pa.list_(_ARROW_MEMBER)))
-                yield pa.RecordBatch.from_arrays(columns, names=FILE_COLUMNS + ["docs"])
-                start, size, docs = i + 1, 0, []
+    return _unzipper(True)(batches)
 
 
 def is_zip(content: Column) -> Column:
     return F.substring(content, 1, 2) == F.lit(bytearray(b"PK"))
 
 
-def file_documents(files: DataFrame) -> DataFrame:
+def file_documents(files: DataFrame, with_digest: bool = False) -> DataFrame:
     """Accepted, non-empty landed files, each with its documents as an array.
 
     The documents of a file stay on the file's row, so judging a file by its
-    first bad document needs no shuffle.
+    first bad document needs no shuffle. Content digests are computed only
+    when asked (they cost a pass over every byte).
     """
     acc = accepted_files(files).where(F.octet_length("content") > 0)
     decoded = F.col("content").cast("string")
@@ -142,17 +152,17 @@ def file_documents(files: DataFrame) -> DataFrame:
         F.array(F.struct(
             F.lit(1).alias("member_no"), F.octet_length("content").cast("long").alias("n_bytes"), ok.alias("ok"),
             F.when(ok, F.ltrim(decoded, F.lit(LEADING_JUNK))).alias("text"),
-            F.sha2("content", 256).alias("digest"),
+            (F.sha2("content", 256) if with_digest else F.lit(None).cast("string")).alias("digest"),
         )).alias("docs"),
     )
     schema = T.StructType([acc.schema[c] for c in FILE_COLUMNS] + [T.StructField("docs", T.ArrayType(_MEMBER))])
-    zips = acc.where(is_zip(F.col("content"))).select(*FILE_COLUMNS, "content").mapInArrow(_unzip_batches, schema)
+    zips = acc.where(is_zip(F.col("content"))).select(*FILE_COLUMNS, "content").mapInArrow(_unzipper(with_digest), schema)
     return plain.unionByName(zips)
 
 
 def unpack_documents(files: DataFrame, with_digest: bool = False) -> DataFrame:
     """Every accepted, non-empty landed file as its documents, one row each."""
-    docs = file_documents(files).select("path", "country", F.explode("docs").alias("d")).select(
+    docs = file_documents(files, with_digest).select("path", "country", F.explode("docs").alias("d")).select(
         "path", "country", "d.member_no", "d.n_bytes", "d.ok", "d.text", "d.digest"
     )
     return docs if with_digest else docs.drop("digest")
