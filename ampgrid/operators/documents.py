@@ -40,8 +40,6 @@ ship_by_value(__name__)
 # Characters removed before the first '<': byte-order mark and white space.
 LEADING_JUNK = "﻿ \t\n\r\x0b\x0c"
 
-DOCUMENT_COLUMNS = ["path", "country", "member_no", "n_bytes", "ok", "text"]
-
 _POINT = T.StructType([
     T.StructField("position", T.StringType()),
     T.StructField("price.amount", T.StringType()),

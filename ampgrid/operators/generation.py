@@ -11,6 +11,7 @@ from ampgrid.functions import is_renewable, month_start, production_type_name, t
 from ampgrid.operators.prices import runs_of
 
 QTY_COL = "quantity_mw"
+# Hours per point of each series resolution, for energy from average MW.
 STEP_HOURS = {"PT15M": 0.25, "PT30M": 0.5, "PT60M": 1.0}
 
 
@@ -21,9 +22,7 @@ def daily_energy_by_type(generation_points: DataFrame) -> DataFrame:
         .select("country", "datetime_utc", trim_code("psr_type").alias("psr_type"), "quantity_mw", "resolution")
         .distinct()
     )
-    step = F.when(F.col("resolution") == "PT15M", 0.25).when(F.col("resolution") == "PT30M", 0.5).when(
-        F.col("resolution") == "PT60M", 1.0
-    )
+    step = F.try_element_at(F.create_map(*[F.lit(x) for kv in STEP_HOURS.items() for x in kv]), F.col("resolution"))
     return rows.groupBy("country", utc_date("datetime_utc").alias("date"), "psr_type").agg(
         F.sum(F.col(QTY_COL) * step).alias("energy_mwh"), F.count(F.lit(1)).alias("n_points")
     ).select(

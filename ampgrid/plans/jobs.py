@@ -36,14 +36,6 @@ def report_count(name: str, df: DataFrame) -> int:
     return n
 
 
-def write_silver_prices(prices: DataFrame, lake: Lake) -> DataFrame:
-    return write_and_reload(prices, lake.path("silver", "prices"), schemas.PRICES)
-
-
-def write_silver_generation(generation: DataFrame, lake: Lake) -> DataFrame:
-    return write_and_reload(generation, lake.path("silver", "generation"), schemas.GENERATION)
-
-
 def silver_to_gold(prices: DataFrame, generation: DataFrame, lake: Lake) -> tuple[DataFrame, DataFrame]:
     """Build and store the gold hourly market and daily summary.
 
