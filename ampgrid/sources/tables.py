@@ -44,9 +44,14 @@ def fetch_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_table(df: DataFrame, path: str, partition_by: str | None = "country", fmt: str = "parquet") -> None:
     """Replace a whole table. Partitioned by zone unless ``partition_by`` is None.
 
-    Rows are written by the tasks that hold them; no repartition by zone,
-    which would funnel a large zone through a single task.
+    A partitioned write is rebalanced first: rows are grouped by zone, and
+    adaptive execution splits a large zone over several tasks and merges
+    small ones, so each task writes files of one zone at the advisory size
+    instead of every task writing a small file for every zone. (A plain
+    repartition by zone would funnel a large zone through a single task.)
     """
+    if partition_by:
+        df = df.hint("rebalance", partition_by)
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(partition_by)
