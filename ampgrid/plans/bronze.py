@@ -95,7 +95,7 @@ def parsed_points(judged: DataFrame, feed: str, with_dt: bool = False) -> DataFr
 def _write_by_day(df: DataFrame, path: str, replace_days: bool) -> None:
     """Store rows partitioned by landing day: all days replaced, or only the
     days present in ``df``."""
-    writer = df.write.mode("overwrite").partitionBy("dt")
+    writer = df.hint("rebalance", "dt").write.mode("overwrite").partitionBy("dt")
     if replace_days:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
