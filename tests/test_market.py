@@ -38,3 +38,37 @@ CASES = [
 @pytest.mark.parametrize("name,run,statement", CASES, ids=[c[0] for c in CASES])
 def test_matches_statement(spark, sf001, name, run, statement):
     assert_matches_sql(run(spark, sf001), sf001, statement)
+
+
+def test_upserts_are_order_free_and_idempotent(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from ampgrid import schemas
+    from ampgrid.operators import silver
+    from ampgrid.sources import tables
+    from tests.compare import assert_same_rows, rows_of_spark
+
+    pts = tables.price_points(spark, sf001)
+    cut = pts.agg(F.percentile_approx(F.unix_micros("loaded_at"), 0.5)).collect()[0][0]
+    a = pts.where(F.unix_micros("loaded_at") <= cut)
+    b = pts.where(F.unix_micros("loaded_at") > cut)
+    full = rows_of_spark(silver.latest_prices(pts))
+    ab = silver.merge_latest_prices(silver.merge_latest_prices(None, a), b)
+    ba = silver.merge_latest_prices(silver.merge_latest_prices(None, b), a)
+    abb = silver.merge_latest_prices(ab, b)
+    for merged in (ab, ba, abb):
+        assert_same_rows(rows_of_spark(merged), full)
+    # Stored merge: the merged table goes to a new location, never the one read.
+    first = market.run_upsert_latest_prices(spark, sf001, target_path=f"{scratch}/v1")
+    second = market.run_upsert_latest_prices(spark, sf001, current_path=f"{scratch}/v1", target_path=f"{scratch}/v2")
+    assert_same_rows(rows_of_spark(second), rows_of_spark(first))
+    with pytest.raises(ValueError):
+        market.run_upsert_latest_prices(spark, sf001, current_path=f"{scratch}/v2", target_path=f"{scratch}/v2")
+    assert schemas.LATEST_PRICES.names == second.columns
+
+    gen = tables.generation_points(spark, sf001)
+    g_full = rows_of_spark(silver.latest_generation(gen))
+    g_cut = gen.where(F.unix_micros("loaded_at") <= cut)
+    g_rest = gen.where(F.unix_micros("loaded_at") > cut)
+    g_merged = silver.merge_latest_generation(silver.merge_latest_generation(None, g_rest), g_cut)
+    assert_same_rows(rows_of_spark(g_merged), g_full)
