@@ -5,7 +5,8 @@ Progress lives in the stream checkpoint, so a restarted job neither re-reads
 processed files nor skips new ones. Each micro-batch writes the per-key
 winners of its own files as one delta partition (``batch_id=N``), replacing
 that partition on a re-run, so re-running a batch leaves silver unchanged.
-The merged table is the latest-wins merge of all deltas: per key, the value
+The merged table is the latest-wins merge of all deltas (or of the newest
+compacted state and the deltas after it): per key, the value
 from the file with the latest modification time (then the greatest path,
 then the greatest value). That merge is associative and order-free, so the
 result does not depend on how files fall into batches.
@@ -14,6 +15,7 @@ result does not depend on how files fall into batches.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,10 +56,46 @@ def ingest_batch(files: DataFrame, batch_id: int, work: str) -> None:
         judged.unpersist()
 
 
+def _compacted_upto(spark: SparkSession, work: str) -> int | None:
+    """The latest batch id covered by a stored compacted state, if any.
+
+    Compacted states are partitions ``compacted/upto=<id>``; a write that
+    failed leaves no committed files, so only complete states are found.
+    """
+    try:
+        found = spark.read.parquet(f"{work}/compacted").agg(F.max("upto")).collect()[0][0]
+    except AnalysisException:
+        return None
+    return None if found is None else int(found)
+
+
 def merged_silver(spark: SparkSession, work: str) -> DataFrame:
-    """The merged silver state: latest-wins over every stored delta."""
+    """The merged silver state: latest-wins over the newest compacted state
+    and the deltas of later batches (older delta partitions are pruned)."""
+    upto = _compacted_upto(spark, work)
     deltas = spark.read.parquet(f"{work}/deltas")
-    return latest_by_key(deltas.drop("batch_id")).select(*KEY, "value", "path")
+    if upto is not None:
+        base = spark.read.parquet(f"{work}/compacted/upto={upto}")
+        deltas = deltas.where(F.col("batch_id") > upto).drop("batch_id").unionByName(base)
+    else:
+        deltas = deltas.drop("batch_id")
+    return latest_by_key(deltas).select(*KEY, "value", "path")
+
+
+def compact(spark: SparkSession, work: str) -> int:
+    """Store the merged state of all batches so far under ``compacted/upto=<id>``
+    (a new folder; nothing is removed) and return that batch id. Later reads
+    start from it and only merge newer deltas."""
+    latest = spark.read.parquet(f"{work}/deltas").agg(F.max("batch_id")).collect()[0][0]
+    if latest is None:
+        return -1
+    state = latest_by_key(
+        spark.read.parquet(f"{work}/deltas").where(F.col("batch_id") <= latest).drop("batch_id")
+    )
+    if _compacted_upto(spark, work) == latest:
+        return latest
+    state.write.mode("overwrite").parquet(f"{work}/compacted/upto={latest}")
+    return latest
 
 
 def incremental_file_ingest(files_stream: DataFrame, work: str) -> None:

@@ -152,3 +152,20 @@ def test_price_windows_drop_rows_later_than_the_watermark(spark, scratch):
     # Windows ending after the watermark (latest instant 13:10 minus 2 hours)
     # are still open and not emitted.
     assert set(got) == {t(8), t(9)}
+
+
+def test_compaction_keeps_the_merged_state(spark, sf0001, scratch):
+    files = tables.market_files(spark, sf0001)
+    names = _arrivals(spark, files, scratch, "modification_time", 4)
+    work = os.path.join(scratch, "work")
+    src = _stage(scratch, names, 2)
+    file_ingest.incremental_file_ingest(table_stream(spark, src, schemas.MARKET_FILES, 1), work)
+    upto = file_ingest.compact(spark, work)
+    assert upto == 1 and file_ingest._compacted_upto(spark, work) == 1
+    src = _stage(scratch, names, 4)
+    file_ingest.incremental_file_ingest(table_stream(spark, src, schemas.MARKET_FILES, 1), work)
+    got = file_ingest.merged_silver(spark, work)
+    want = file_ingest.latest_by_key(file_ingest.file_points(files)).select(*file_ingest.KEY, "value", "path")
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want))
+    assert file_ingest.compact(spark, work) == 3 and file_ingest._compacted_upto(spark, work) == 3
+    assert_same_rows(rows_of_spark(file_ingest.merged_silver(spark, work)), rows_of_spark(want))
