@@ -107,6 +107,8 @@ OUTPUT_BATCH_BYTES = 32 * 1024 * 1024
 
 
 def _unzipper(with_digest: bool):
+    """The executor-side step of ``file_documents`` for zip archives."""
+
     def unzip_batches(batches):
         """Arrow batches of zip files -> the same rows with a ``docs`` array."""
         for batch in batches:
@@ -126,11 +128,6 @@ def _unzipper(with_digest: bool):
     return unzip_batches
 
 
-def _unzip_batches(batches):
-    """Arrow batches of zip files -> the same rows with a ``docs`` array."""
-    return _unzipper(True)(batches)
-
-
 def is_zip(content: Column) -> Column:
     return F.substring(content, 1, 2) == F.lit(bytearray(b"PK"))
 

@@ -137,7 +137,7 @@ def test_unzip_output_batches_are_bounded(monkeypatch):
         "path": ["a", "b", "c"], "feed": ["prices"] * 3, "dt": [dt.date(2025, 12, 31)] * 3,
         "country": ["AA"] * 3, "modification_time": [dt.datetime(2026, 1, 1)] * 3, "content": contents,
     })
-    out = list(documents._unzip_batches([batch]))
+    out = list(documents._unzipper(True)([batch]))
     assert [b.num_rows for b in out] == [1, 1, 1]
     members = [b.column("docs").to_pylist()[0] for b in out]
     assert [len(m) for m in members] == [1, 2, 1]
