@@ -20,7 +20,8 @@ def accepted_files(files: DataFrame) -> DataFrame:
     return (
         files.where(p.rlike(ACCEPTED_PATH))
         .withColumn("feed", F.regexp_extract(p, ACCEPTED_PATH, 1))
-        .withColumn("dt", F.to_date(F.regexp_extract(p, ACCEPTED_PATH, 2)))
+        # The day is lineage only: an impossible date gives NULL, not a failed job.
+        .withColumn("dt", F.try_to_timestamp(F.regexp_extract(p, ACCEPTED_PATH, 2), F.lit("yyyy-MM-dd")).cast("date"))
         .withColumn("country", F.regexp_extract(p, ACCEPTED_PATH, 3))
         .withColumn("ext", F.regexp_extract(p, ACCEPTED_PATH, 4))
     )

@@ -155,3 +155,12 @@ def test_no_files_give_empty_typed_tables(spark, tmp_path):
     prices = spark.read.schema(schemas.PRICES).parquet(lake.path("silver", "prices"))
     assert prices.count() == 0
     assert documents.file_parse_errors(documents.judged_files(empty)).count() == 0
+
+
+def test_impossible_landing_day_is_kept_as_null_lineage(spark):
+    # Made-up file whose folder names a day that does not exist.
+    row = ("bronze/entsoe/prices/dt=2025-13-45/ZZ.xml", dt.datetime(2026, 1, 1), len(GOOD), bytearray(GOOD.encode()))
+    df = spark.createDataFrame([row], schemas.MARKET_FILES)
+    inv = bronze.files.bronze_file_inventory(df).collect()
+    assert len(inv) == 1 and inv[0].dt is None
+    assert documents.document_points(documents.judged_documents(df)).count() == 2
