@@ -17,7 +17,7 @@ from ampgrid.plans.context import MarketTables
 from ampgrid.plans.jobs import Lake, refresh_marts, silver_to_gold
 from ampgrid.session import new_run_folder
 from ampgrid.sources.landing import write_files
-from ampgrid.sources.tables import read_table, write_and_reload
+from ampgrid.sources.tables import read_table, rebalance_enabled, write_and_reload
 
 log = logging.getLogger("ampgrid")
 
@@ -95,7 +95,9 @@ def parsed_points(judged: DataFrame, feed: str, with_dt: bool = False) -> DataFr
 def _write_by_day(df: DataFrame, path: str, replace_days: bool) -> None:
     """Store rows partitioned by landing day: all days replaced, or only the
     days present in ``df``."""
-    writer = df.hint("rebalance", "dt").write.mode("overwrite").partitionBy("dt")
+    if rebalance_enabled(df.sparkSession):
+        df = df.hint("rebalance", "dt")
+    writer = df.write.mode("overwrite").partitionBy("dt")
     if replace_days:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)

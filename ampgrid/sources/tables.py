@@ -41,6 +41,12 @@ def fetch_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _input(spark, tables_dir, "fetch_log", schemas.FETCH_LOG)
 
 
+def rebalance_enabled(spark: SparkSession) -> bool:
+    """Rebalancing needs adaptive execution to split large partitions; without
+    it the hint would be a plain repartition by the key."""
+    return str(spark.conf.get("spark.sql.adaptive.enabled", "true")).lower() == "true"
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = "country", fmt: str = "parquet") -> None:
     """Replace a whole table. Partitioned by zone unless ``partition_by`` is None.
 
@@ -48,9 +54,10 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = "country",
     adaptive execution splits a large zone over several tasks and merges
     small ones, so each task writes files of one zone at the advisory size
     instead of every task writing a small file for every zone. (A plain
-    repartition by zone would funnel a large zone through a single task.)
+    repartition by zone would funnel a large zone through a single task, so
+    without adaptive execution the rows are written where they are.)
     """
-    if partition_by:
+    if partition_by and rebalance_enabled(df.sparkSession):
         df = df.hint("rebalance", partition_by)
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:

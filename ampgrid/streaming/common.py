@@ -29,8 +29,11 @@ def run_until_caught_up(query) -> None:
 def write_batch(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df`` (a re-run of a batch
     rewrites the same partitions with the same rows)."""
-    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    from ampgrid.sources.tables import rebalance_enabled
+
+    if rebalance_enabled(df.sparkSession):
+        df = df.hint("rebalance", *partition_by)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
 def landed_files_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
