@@ -68,3 +68,19 @@ def test_dimensions_keep_unknown_codes_and_the_null_date(spark):
     assert checks[("dim_date", "date_day", "not_null")] == 1
     assert checks[("fct_hourly_market", "date_day", "not_null")] == 1
     assert sum(checks.values()) == 3
+
+
+def test_dates_stay_utc_whatever_the_session_zone(spark, sf0001):
+    from ampgrid.plans.context import MarketTables
+    from tests.compare import assert_same_rows, rows_of_spark
+
+    utc = rows_of_spark(MarketTables(spark, sf0001).marts["fct_hourly_market"].select(
+        "country", "date_day", "hour_of_day", "price_eur_mwh"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Amsterdam")
+        other = rows_of_spark(MarketTables(spark, sf0001).marts["fct_hourly_market"].select(
+            "country", "date_day", "hour_of_day", "price_eur_mwh"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert_same_rows(other, utc)
