@@ -57,12 +57,17 @@ def daily_report(daily: DataFrame) -> DataFrame:
 def market_kpis(hourly_sel: DataFrame, daily_sel: DataFrame) -> DataFrame:
     """One row: mean price, mean share and mean daily volatility of the selection,
     rounded half away from zero to one decimal; NULL when nothing to average."""
-    h = hourly_sel.agg(
-        F.round(F.avg("price_eur_mwh"), 1).alias("avg_price"),
-        F.round(F.avg("renewable_share_pct"), 1).alias("avg_renewable_share"),
+    none = F.lit(None).cast("double")
+    rows = hourly_sel.select(
+        F.col("price_eur_mwh").alias("p"), F.col("renewable_share_pct").alias("s"), none.alias("v")
+    ).unionByName(daily_sel.select(none.alias("p"), none.alias("s"), F.col("price_volatility").alias("v")))
+    # One global aggregate over both selections; NULL-skipping means keep
+    # each figure to its own rows.
+    return rows.agg(
+        F.round(F.avg("p"), 1).alias("avg_price"),
+        F.round(F.avg("s"), 1).alias("avg_renewable_share"),
+        F.round(F.avg("v"), 1).alias("avg_daily_volatility"),
     )
-    d = daily_sel.agg(F.round(F.avg("price_volatility"), 1).alias("avg_daily_volatility"))
-    return h.crossJoin(d)
 
 
 def market_series(hourly_sel: DataFrame, measure: str = "price") -> DataFrame:

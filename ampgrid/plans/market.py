@@ -134,9 +134,12 @@ def run_export_and_reconcile_gold(spark: SparkSession, tables_dir: str, export_r
         path = f"{root}/{name}"
         write_table(df, path, partition_by=None)
         back = read_table(spark, path, schema)
-        n_src = df.agg(F.count(F.lit(1)).alias("n_source"))
-        n_tgt = back.agg(F.count(F.lit(1)).alias("n_target"))
-        rows.append(n_src.crossJoin(n_tgt).select(F.lit(name).alias("table_name"), "n_source", "n_target"))
+        sides = df.select(F.lit(1).alias("s"), F.lit(0).alias("t")).unionByName(
+            back.select(F.lit(0).alias("s"), F.lit(1).alias("t")))
+        rows.append(sides.agg(F.sum("s").cast("long").alias("n_source"), F.sum("t").cast("long").alias("n_target"))
+                    .select(F.lit(name).alias("table_name"),
+                            F.coalesce("n_source", F.lit(0).cast("long")).alias("n_source"),
+                            F.coalesce("n_target", F.lit(0).cast("long")).alias("n_target")))
     out = reduce(DataFrame.unionByName, rows)
     return out.withColumn("matches", F.col("n_source").eqNullSafe(F.col("n_target")))
 
