@@ -118,3 +118,22 @@ def test_full_refresh_rerun_changes_nothing(spark, sf0001, scratch):
     for (layer_name, rows) in tables_before.items():
         layer = "marts" if layer_name == "dim_date" else ("gold" if layer_name == "hourly_market" else "silver")
         assert sorted(map(tuple, spark.read.parquet(lake.path(layer, layer_name)).collect())) == rows
+
+
+def test_quarantine_copies_bad_files_with_their_error(spark, data_root, scratch):
+    d = os.path.join(data_root, "sf0.1")
+    status = {r.path: r for r in bronze.run_validate_landed_files(spark, d, scratch).collect()}
+    contents = dict(duckdb.sql(f"SELECT path, content FROM read_parquet('{d}/market_files.parquet')").fetchall())
+    assert set(status) == set(contents)
+    bad = [p for p, r in status.items() if r.status == "quarantined"]
+    assert bad
+    for p in bad:
+        with open(os.path.join(scratch, p), "rb") as fh:
+            assert fh.read() == bytes(contents[p])
+        with open(os.path.join(scratch, p + ".error.txt"), encoding="utf-8") as fh:
+            assert fh.read().strip()
+    for p, r in status.items():
+        if r.status in ("ignored", "parsed", "empty"):
+            assert not os.path.exists(os.path.join(scratch, p))
+        if r.status == "ignored":
+            assert r.n_documents == 0 and r.n_rows == 0
