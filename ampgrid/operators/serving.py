@@ -89,7 +89,11 @@ def market_series(hourly_sel: DataFrame, measure: str = "price") -> DataFrame:
 
 
 def country_options(dim_country: DataFrame) -> DataFrame:
-    """Zones in code order with a label of code, an em dash and name."""
+    """Zones in code order with a label of code, an em dash and name.
+
+    The ordering window is global, over the dimension's one row per zone (two
+    capital letters: a few hundred rows at most).
+    """
     w = Window.orderBy("country")
     return dim_country.select(
         F.row_number().over(w).cast("int").alias("position"),
