@@ -235,7 +235,7 @@ def price_zscore_outliers(latest: DataFrame, z_limit: float = 4.0) -> DataFrame:
         .withColumn("month_mean", F.avg(F.col(PRICE_COL)).over(w))
         .withColumn("month_std", F.stddev_pop(F.col(PRICE_COL)).over(w))
     )
-    z = (F.col(PRICE_COL) - F.col("month_mean")) / F.col("month_std")
+    z = F.try_divide(F.col(PRICE_COL) - F.col("month_mean"), F.col("month_std"))
     return stats.where((F.col("month_std") > 0) & (F.abs(z) > z_limit)).select(
         "country", "datetime_utc", "price_eur_mwh", "month_mean", "month_std", z.alias("z")
     )
@@ -276,7 +276,7 @@ def price_correlation_to_reference(hourly_avg: DataFrame, ref: str = "DE", min_h
         F.stddev_pop(y).alias("_sy"),
         F.avg(x - y).alias("mean_diff"),
     )
-    corr = F.when((F.col("_sx") > 0) & (F.col("_sy") > 0), F.col("_cov") / (F.col("_sx") * F.col("_sy")))
+    corr = F.when((F.col("_sx") > 0) & (F.col("_sy") > 0), F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy")))
     return g.where(F.col("n_hours") >= min_hours).select("country", "month", "n_hours", corr.alias("correlation"),
                                                           "mean_diff")
 

@@ -84,3 +84,12 @@ def test_dates_stay_utc_whatever_the_session_zone(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert_same_rows(other, utc)
+
+
+def test_flat_zone_month_has_no_outliers_and_no_error(spark):
+    from ampgrid.operators import prices
+
+    # Made-up prices: a zone-month with one constant price (zero deviation).
+    rows = [("FL", ts(d, h), 42.0, ts(d, h)) for d in range(1, 4) for h in range(24)]
+    latest = spark.createDataFrame(rows, schemas.LATEST_PRICES)
+    assert prices.price_zscore_outliers(latest, 0.0).count() == 0
