@@ -27,32 +27,39 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_bronze_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files the parse jobs accept, with feed, day, zone and content kind."""
     return files.bronze_file_inventory(_files(spark, tables_dir))
 
 
 def run_late_landed_files(spark: SparkSession, tables_dir: str, lag_hours: float = 30) -> DataFrame:
+    """Landed files written later than expected after their day."""
     return files.late_landed_files(_files(spark, tables_dir), lag_hours)
 
 
 def run_coexisting_day_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed, zone and day combinations landed as both .xml and .zip."""
     f = _files(spark, tables_dir)
     zips = f.where(F.col("path").endswith(".zip") & documents.is_zip(F.col("content")))
     return files.coexisting_day_files(f, documents.zip_member_digests(zips).select("path", "digest"))
 
 
 def run_unpack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every accepted landed file as its XML documents."""
     return documents.unpack_documents(_files(spark, tables_dir))
 
 
 def run_file_parse_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files that could not be fully parsed, one row each."""
     return documents.file_parse_errors(documents.judged_files(_files(spark, tables_dir)))
 
 
 def run_parse_error_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first ten file parse errors in path order."""
     return documents.parse_error_sample(run_file_parse_errors(spark, tables_dir))
 
 
 def run_market_document_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every point of every good landed document, with lineage."""
     return documents.document_points(documents.judged_documents(_files(spark, tables_dir)))
 
 
@@ -140,11 +147,13 @@ def parse_feed_to_silver(market_files: DataFrame, feed: str, lake: Lake, days: l
 
 
 def run_parse_prices_to_silver(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Parse landed price files into the silver price table."""
     lake = Lake(lake_root or new_run_folder(spark, "parse-prices"))
     return parse_feed_to_silver(_files(spark, tables_dir), "prices", lake)
 
 
 def run_parse_generation_to_silver(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Parse landed generation files into the silver generation table."""
     lake = Lake(lake_root or new_run_folder(spark, "parse-generation"))
     return parse_feed_to_silver(_files(spark, tables_dir), "generation", lake)
 
@@ -159,6 +168,7 @@ def full_refresh(market_files: DataFrame, lake: Lake) -> DataFrame:
 
 
 def run_full_refresh(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Landed files to silver, gold and marts; returns the daily summary."""
     lake = Lake(lake_root or new_run_folder(spark, "full-refresh"))
     return full_refresh(_files(spark, tables_dir), lake)
 
@@ -252,5 +262,6 @@ def validate_landed_files(market_files: DataFrame, quarantine_root: str | None =
 
 
 def run_validate_landed_files(spark: SparkSession, tables_dir: str, quarantine_root: str | None = None) -> DataFrame:
+    """Classify every landed file; copy quarantined ones with their error."""
     root = quarantine_root or new_run_folder(spark, "quarantine")
     return validate_landed_files(_files(spark, tables_dir), root)

@@ -62,16 +62,19 @@ def run_upsert_latest_generation(spark: SparkSession, tables_dir: str, current_p
 
 
 def run_production_type_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw production-type code with its trimmed code, name and flag."""
     return silver.production_type_labels(MarketTables(spark, tables_dir).generation_points)
 
 
 def run_silver_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, NULL times and exact duplicates of the parsed inputs."""
     t = MarketTables(spark, tables_dir)
     return silver_quality_report(t.price_points, t.generation_points)
 
 
 # Gold.
 def run_generation_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total and renewable generation per zone and instant."""
     return MarketTables(spark, tables_dir).generation_mix
 
 
@@ -146,18 +149,22 @@ def run_export_and_reconcile_gold(spark: SparkSession, tables_dir: str, export_r
 
 # Marts.
 def run_dim_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country dimension of the star schema."""
     return MarketTables(spark, tables_dir).marts["dim_country"]
 
 
 def run_dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date dimension over the observed days."""
     return MarketTables(spark, tables_dir).marts["dim_date"]
 
 
 def run_fct_hourly_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly market fact with UTC date and hour."""
     return MarketTables(spark, tables_dir).marts["fct_hourly_market"]
 
 
 def run_fct_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily summary fact of the star schema."""
     return MarketTables(spark, tables_dir).marts["fct_daily_summary"]
 
 
@@ -173,18 +180,22 @@ def run_refresh_marts(spark: SparkSession, tables_dir: str, lake_root: str | Non
 
 
 def run_star_schema_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The thirteen star-schema checks with failure counts."""
     return marts.star_schema_checks(MarketTables(spark, tables_dir).marts)
 
 
 def run_mart_null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mart rows breaking a not-null check."""
     return marts.null_violations(MarketTables(spark, tables_dir).marts)
 
 
 def run_mart_orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact keys missing from their dimension."""
     return marts.orphan_keys(MarketTables(spark, tables_dir).marts)
 
 
 def run_mart_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dimension keys occurring more than once."""
     return marts.duplicate_keys(MarketTables(spark, tables_dir).marts)
 
 
@@ -208,6 +219,7 @@ def _selection(t: MarketTables, countries, as_of):
 
 
 def run_country_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zones in code order with display labels."""
     return serving.country_options(MarketTables(spark, tables_dir).marts["dim_country"])
 
 
@@ -221,6 +233,7 @@ def run_hourly_slice(spark: SparkSession, tables_dir: str, countries=None, days_
 
 def run_daily_slice(spark: SparkSession, tables_dir: str, countries=None, days_back: int = DEFAULT_DAYS_BACK,
                     as_of=None) -> DataFrame:
+    """Recent daily summary rows of the chosen zones."""
     t = MarketTables(spark, tables_dir)
     countries, as_of = _selection(t, countries, as_of)
     return serving.daily_slice(t.marts["fct_daily_summary"], countries, days_back, as_of)
@@ -237,6 +250,7 @@ def run_daily_report(spark: SparkSession, tables_dir: str, countries=None, days_
 
 def run_market_kpis(spark: SparkSession, tables_dir: str, countries=None, days_back: int = DEFAULT_DAYS_BACK,
                     as_of=None) -> DataFrame:
+    """Headline price, share and volatility figures of the selection."""
     t = MarketTables(spark, tables_dir)
     countries, as_of = _selection(t, countries, as_of)
     return serving.market_kpis(
@@ -247,6 +261,7 @@ def run_market_kpis(spark: SparkSession, tables_dir: str, countries=None, days_b
 
 def run_market_series(spark: SparkSession, tables_dir: str, countries=None, days_back: int = DEFAULT_DAYS_BACK,
                       as_of=None, measure: str = "price") -> DataFrame:
+    """Price or share series per zone for the chart of the selection."""
     t = MarketTables(spark, tables_dir)
     countries, as_of = _selection(t, countries, as_of)
     return serving.market_series(serving.hourly_slice(t.marts["fct_hourly_market"], countries, days_back, as_of),
@@ -254,16 +269,20 @@ def run_market_series(spark: SparkSession, tables_dir: str, countries=None, days
 
 
 def run_cheapest_hours(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The cheapest hours of the UTC day per zone."""
     return serving.cheapest_hours(MarketTables(spark, tables_dir).marts["fct_hourly_market"], k)
 
 
 def run_cheapest_hours_by_weekday(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The cheapest hours of the UTC day per zone and weekday."""
     return serving.cheapest_hours(MarketTables(spark, tables_dir).marts["fct_hourly_market"], k, by_weekday=True)
 
 
 def run_renewable_price_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares line of price on renewable share per zone."""
     return serving.renewable_price_effect(MarketTables(spark, tables_dir).marts["fct_hourly_market"])
 
 
 def run_renewable_price_effect_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares line of price on renewable share per zone and hour."""
     return serving.renewable_price_effect(MarketTables(spark, tables_dir).marts["fct_hourly_market"], by_hour=True)

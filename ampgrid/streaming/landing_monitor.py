@@ -30,6 +30,7 @@ def landing_monitor(attempts: DataFrame, checkpoint: str, output: str) -> None:
 
 
 def run_streaming_landing_monitor(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Stream fetch attempts into per feed, zone and day summaries."""
     use_utc(spark)
     work = work or new_run_folder(spark, "landing-monitor")
     stream = table_stream(spark, f"{tables_dir.rstrip('/')}/fetch_log.parquet", schemas.FETCH_LOG, 1)
