@@ -50,7 +50,11 @@ def main(argv: list[str] | None = None) -> int:
     spark = get_spark()
     if args.lake:
         spark.conf.set(LAKE_ROOT_CONF, args.lake)
-    result = available[args.job](spark, args.tables)
+    job = available[args.job]
+    extra = {}
+    if args.lake and "lake_root" in inspect.signature(job).parameters:
+        extra["lake_root"] = args.lake  # stored tables at stable paths under the lake
+    result = job(spark, args.tables, **extra)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     if args.show:
