@@ -211,46 +211,58 @@ def run_reprocess_landed_days(spark: SparkSession, tables_dir: str, days: list |
     return reprocess_days(f, days)
 
 
+def _counted_points(doc: F.Column, feed: F.Column) -> F.Column:
+    """Point rows a parsed document yields under its feed's rules."""
+    return F.aggregate(
+        F.filter(F.coalesce(doc.getField("TimeSeries"), F.array()), lambda s: series_counted(feed, s)),
+        F.lit(0).cast("long"),
+        lambda acc, s: acc + F.aggregate(
+            F.filter(F.coalesce(s.getField("Period"), F.array()),
+                     lambda p: documents.known_resolution(p.getField("resolution"))),
+            F.lit(0).cast("long"),
+            lambda acc2, p: acc2 + F.size(F.filter(F.coalesce(p.getField("Point"), F.array()),
+                                                   lambda pt: documents._value_field(feed, pt).isNotNull())),
+        ),
+    )
+
+
 def validate_landed_files(market_files: DataFrame, quarantine_root: str | None = None) -> DataFrame:
     """Classify every landed file as ignored, empty, quarantined or parsed,
     with the documents and point rows it yields; copy quarantined files (and
-    their error) under ``quarantine_root``."""
-    acc = files.accepted_files(market_files).select("path", "feed")
-    judged_files = documents.judged_files(market_files)
-    judged = documents.explode_judged(judged_files)
-    errors = documents.file_parse_errors(judged_files)
-    n_docs = judged.groupBy("path").agg(F.count(F.lit(1)).cast("int").alias("n_documents"))
-    counted = judged.where(F.col("contributes")).select(
-        "path", F.aggregate(
-            F.filter(F.coalesce(F.col("doc.TimeSeries"), F.array()), lambda s: series_counted(F.col("feed"), s)),
-            F.lit(0).cast("long"),
-            lambda acc_, s: acc_ + F.aggregate(
-                F.filter(F.coalesce(s.getField("Period"), F.array()),
-                         lambda p: documents.known_resolution(p.getField("resolution"))),
-                F.lit(0).cast("long"),
-                lambda a2, p: a2 + F.size(F.filter(F.coalesce(p.getField("Point"), F.array()),
-                                                   lambda pt: documents._value_field(F.col("feed"), pt).isNotNull())),
-            ),
-        ).alias("_n"),
-    ).groupBy("path").agg(F.sum("_n").alias("n_rows"))
+    their error) under ``quarantine_root``.
+
+    Counts come from each judged file's own row (documents and points are
+    counted in place), so the only join is the one back to the listing.
+    """
+    judged = documents.judged_files(market_files)
+    first_bad = F.col("first_bad_member")
+    good_docs = F.filter(
+        "docs", lambda d: d.getField("error").isNull() & (first_bad.isNull() | (d.getField("member_no") < first_bad))
+    )
+    summary = judged.select(
+        "path", first_bad.isNotNull().alias("_bad"),
+        F.size("docs").alias("_n_docs"),
+        F.aggregate(good_docs, F.lit(0).cast("long"),
+                    lambda acc, d: acc + _counted_points(d.getField("doc"), F.col("feed"))).alias("_n_rows"),
+    )
+    listing = files.accepted_files(market_files).select("path", F.lit(True).alias("_is_accepted"))
     out = (
         market_files.select("path", F.octet_length("content").alias("_len"))
-        .join(acc, "path", "left")
-        .join(errors.select("path", F.lit(True).alias("_bad")), "path", "left")
-        .join(n_docs, "path", "left")
-        .join(counted, "path", "left")
+        .join(listing, "path", "left")
+        .join(summary, "path", "left")
     )
+    accepted = F.coalesce(F.col("_is_accepted"), F.lit(False))
     status = (
-        F.when(F.col("feed").isNull(), "ignored").when(F.col("_len") == 0, "empty")
+        F.when(~accepted, "ignored").when(F.col("_len") == 0, "empty")
         .when(F.col("_bad"), "quarantined").otherwise("parsed")
     )
     result = out.select(
         "path", status.alias("status"),
-        F.when(F.col("feed").isNull(), 0).otherwise(F.coalesce("n_documents", F.lit(0))).cast("int").alias("n_documents"),
-        F.when(F.col("feed").isNull() | (F.col("_len") == 0), 0).otherwise(F.coalesce("n_rows", F.lit(0)))
-        .cast("long").alias("n_rows"),
+        F.coalesce("_n_docs", F.lit(0)).cast("int").alias("n_documents"),
+        F.coalesce("_n_rows", F.lit(0)).cast("long").alias("n_rows"),
     )
     if quarantine_root:
+        errors = documents.file_parse_errors(judged)
         bad = market_files.join(errors.select("path", "error"), "path")
         copies = bad.select("path", "content").unionByName(
             bad.select(F.concat(F.col("path"), F.lit(".error.txt")).alias("path"),

@@ -137,3 +137,31 @@ def test_quarantine_copies_bad_files_with_their_error(spark, data_root, scratch)
             assert not os.path.exists(os.path.join(scratch, p))
         if r.status == "ignored":
             assert r.n_documents == 0 and r.n_rows == 0
+
+
+def test_validate_landed_files_by_brute_force(spark, tables, scratch):
+    import re
+
+    d, expected = tables
+    rows = duckdb.sql(f"SELECT path, content FROM read_parquet('{d}/market_files.parquet')").fetchall()
+    pat = re.compile(r"/(prices|generation)/dt=(\d{4}-\d{2}-\d{2})/([A-Z]{2})\.(xml|zip)$")
+    n_docs = {}
+    for path, _c, no, _n, _ok in expected["docs"]:
+        n_docs[path] = n_docs.get(path, 0) + 1
+    n_rows = {}
+    for p in expected["points"]:
+        feed, psr, consumption = p[4], p[6], p[7]
+        if feed == "generation" and (consumption or psr is None):
+            continue
+        n_rows[p[0]] = n_rows.get(p[0], 0) + 1
+    want = []
+    for path, content in rows:
+        if not pat.search(path):
+            want.append((path, "ignored", 0, 0))
+        elif len(content) == 0:
+            want.append((path, "empty", 0, 0))
+        else:
+            status = "quarantined" if path in expected["errors"] else "parsed"
+            want.append((path, status, n_docs.get(path, 0), n_rows.get(path, 0)))
+    got = rows_of_spark(bronze.run_validate_landed_files(spark, d, scratch))
+    assert_same_rows(got, want)
