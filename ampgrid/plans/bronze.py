@@ -116,36 +116,49 @@ def _pick_days(market_files: DataFrame, days: list) -> DataFrame:
     return acc.where(acc["dt"].isin(wanted) if wanted else F.lit(False)).select(*market_files.columns)
 
 
-def parse_feed_to_silver(market_files: DataFrame, feed: str, lake: Lake, days: list | None = None) -> DataFrame:
-    """Bronze to silver for one feed: parse, record file errors, profile,
-    deduplicate and store partitioned by zone.
+def parse_feeds_to_silver(market_files: DataFrame, lake: Lake, feeds=("prices", "generation"),
+                          days: list | None = None) -> dict[str, DataFrame]:
+    """Bronze to silver for the given feeds in one pass over the landed files:
+    parse, record file errors, profile, deduplicate and store partitioned by
+    zone. Returns the stored silver table of each feed.
 
     Parsed rows are first staged by landing day, so that re-parsing chosen
     days (``days``) replaces only what those days' files contributed. The
-    judged files are persisted for the two passes over them (errors, staged
-    points). Silver is the distinct rows of the whole staging table.
+    judged files are persisted once for every feed's two passes (errors,
+    staged points). Silver is the distinct rows of the whole staging table.
     """
-    picked = market_files.where(F.col("path").contains(f"/{feed}/"))
+    feeds = list(feeds)
+    picked = market_files.where(F.col("path").rlike("/(" + "|".join(feeds) + ")/"))
     if days is not None:
         picked = _pick_days(picked, days)
     judged = documents.judged_files(picked).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        errors = documents.file_parse_errors(judged).join(judged.select("path", "dt"), "path")
-        _write_by_day(errors, lake.path("errors", feed), days is not None)
-        staged = parsed_points(documents.explode_judged(judged), feed, with_dt=True)
-        _write_by_day(staged, lake.path("staging", feed), days is not None)
+        for feed in feeds:
+            mine = judged.where(F.col("feed") == feed)
+            errors = documents.file_parse_errors(mine).join(mine.select("path", "dt"), "path")
+            _write_by_day(errors, lake.path("errors", feed), days is not None)
+            staged = parsed_points(documents.explode_judged(mine), feed, with_dt=True)
+            _write_by_day(staged, lake.path("staging", feed), days is not None)
     finally:
         judged.unpersist()
-    schema = schemas.PRICES if feed == "prices" else schemas.GENERATION
-    staging = read_table(market_files.sparkSession, lake.path("staging", feed), schema)
-    stored = write_and_reload(staging.distinct(), lake.path("silver", feed), schema)
-    # Profile before deduplication: a shuffle-free count of the staged rows;
-    # the duplicates are the difference to the stored distinct rows.
-    n_rows, n_null = staging.agg(F.count(F.lit(1)), F.count_if(F.col("datetime_utc").isNull())).collect()[0]
-    log.info("%s: %d rows, %d null datetimes, %d exact duplicates", feed, n_rows, n_null, n_rows - stored.count())
+    stored = {}
+    for feed in feeds:
+        schema = schemas.PRICES if feed == "prices" else schemas.GENERATION
+        staging = read_table(market_files.sparkSession, lake.path("staging", feed), schema)
+        stored[feed] = write_and_reload(staging.distinct(), lake.path("silver", feed), schema)
+        # Profile before deduplication: a shuffle-free count of the staged rows;
+        # the duplicates are the difference to the stored distinct rows.
+        n_rows, n_null = staging.agg(F.count(F.lit(1)), F.count_if(F.col("datetime_utc").isNull())).collect()[0]
+        log.info("%s: %d rows, %d null datetimes, %d exact duplicates", feed, n_rows, n_null,
+                 n_rows - stored[feed].count())
     return stored
 
 
+def parse_feed_to_silver(market_files: DataFrame, feed: str, lake: Lake, days: list | None = None) -> DataFrame:
+    """Bronze to silver for one feed (see ``parse_feeds_to_silver``)."""
+    return parse_feeds_to_silver(market_files, lake, (feed,), days)[feed]
+
+
 def run_parse_prices_to_silver(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Parse landed price files into the silver price table."""
     lake = Lake(lake_root or new_run_folder(spark, "parse-prices"))
@@ -160,9 +173,8 @@ def run_parse_generation_to_silver(spark: SparkSession, tables_dir: str, lake_ro
 
 def full_refresh(market_files: DataFrame, lake: Lake) -> DataFrame:
     """Landed files to silver, gold and marts; returns the stored daily summary."""
-    prices = parse_feed_to_silver(market_files, "prices", lake)
-    generation = parse_feed_to_silver(market_files, "generation", lake)
-    hourly, daily = silver_to_gold(prices, generation, lake)
+    silver = parse_feeds_to_silver(market_files, lake)
+    hourly, daily = silver_to_gold(silver["prices"], silver["generation"], lake)
     refresh_marts(hourly, daily, lake)
     return daily
 
@@ -195,8 +207,8 @@ def replace_days_in_silver(market_files: DataFrame, days: list, lake: Lake) -> t
     """Re-parse the chosen landing days into a lake built by ``full_refresh``
     or ``parse_feed_to_silver``: their staged rows and file errors are
     replaced, other days stay, and both silver tables are rebuilt."""
-    return (parse_feed_to_silver(market_files, "prices", lake, days),
-            parse_feed_to_silver(market_files, "generation", lake, days))
+    silver = parse_feeds_to_silver(market_files, lake, days=days)
+    return silver["prices"], silver["generation"]
 
 
 def run_reprocess_landed_days(spark: SparkSession, tables_dir: str, days: list | None = None,
