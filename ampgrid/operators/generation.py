@@ -216,3 +216,17 @@ def renewable_share_at_negative_prices(latest_prices: DataFrame, latest_mix: Dat
         F.avg(F.when(~neg, s)).alias("share_other_pct"),
     )
     return out.withColumn("share_gap_pct", F.col("share_negative_pct") - F.col("share_other_pct"))
+
+
+def price_response_by_type(latest_prices: DataFrame, latest_gen: DataFrame) -> DataFrame:
+    """Per zone and production type: least-squares line of price on that
+    type's output (EUR/MWh per MW) over instants having both, which shows
+    which technologies move the price. NULL slope when the output is constant."""
+    pairs = latest_gen.join(latest_prices, ["country", "datetime_utc"])
+    y, x = F.col("price_eur_mwh"), F.col(QTY_COL)
+    return pairs.groupBy("country", "psr_type").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.regr_slope(y, x).alias("slope"),
+        F.regr_intercept(y, x).alias("intercept"),
+        F.regr_r2(y, x).alias("r2"),
+    )

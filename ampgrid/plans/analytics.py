@@ -160,6 +160,12 @@ def run_capture_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return generation.capture_prices(t.latest_prices, t.latest_generation)
 
 
+def run_price_response_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares line of price on each production type's output, per zone."""
+    t = _t(spark, tables_dir)
+    return generation.price_response_by_type(t.latest_prices, t.latest_generation)
+
+
 def run_renewable_share_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price statistics per zone within bands of renewable share."""
     t = _t(spark, tables_dir)

@@ -337,3 +337,13 @@ FROM (
   FROM latest_prices p LEFT JOIN latest_mix m ON m.country = p.country AND m.datetime_utc = p.datetime_utc
   GROUP BY 1, 2
 )""")
+
+PRICE_RESPONSE_BY_TYPE_SQL = with_ctes(LATEST_PRICES_CTE, LATEST_GENERATION_CTE, body="""
+SELECT g.country, g.psr_type, count(*) AS n,
+  regr_slope(p.price_eur_mwh, g.quantity_mw) AS slope,
+  regr_intercept(p.price_eur_mwh, g.quantity_mw) AS intercept,
+  CASE WHEN var_pop(g.quantity_mw) = 0 THEN NULL
+       WHEN var_pop(p.price_eur_mwh) = 0 THEN 1.0
+       ELSE power(corr(p.price_eur_mwh, g.quantity_mw), 2) END AS r2
+FROM latest_generation g JOIN latest_prices p ON p.country = g.country AND p.datetime_utc = g.datetime_utc
+GROUP BY 1, 2""")

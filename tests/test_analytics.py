@@ -40,6 +40,7 @@ CASES = [
     ("renewable_surplus_streaks", a.run_renewable_surplus_streaks, sql.RENEWABLE_SURPLUS_STREAKS_SQL),
     ("capture_prices", a.run_capture_prices, sql.CAPTURE_PRICES_SQL),
     ("renewable_share_bands", a.run_renewable_share_bands, sql.RENEWABLE_SHARE_BANDS_SQL),
+    ("price_response_by_type", a.run_price_response_by_type, sql.PRICE_RESPONSE_BY_TYPE_SQL),
     ("price_generation_match_rate", a.run_price_generation_match_rate, sql.PRICE_GENERATION_MATCH_RATE_SQL),
     ("price_asof_generation", a.run_price_asof_generation, sql.PRICE_ASOF_GENERATION_SQL),
     ("point_value_conflicts", a.run_point_value_conflicts, sql.POINT_VALUE_CONFLICTS_SQL),
