@@ -93,3 +93,44 @@ def test_flat_zone_month_has_no_outliers_and_no_error(spark):
     rows = [("FL", ts(d, h), 42.0, ts(d, h)) for d in range(1, 4) for h in range(24)]
     latest = spark.createDataFrame(rows, schemas.LATEST_PRICES)
     assert prices.price_zscore_outliers(latest, 0.0).count() == 0
+
+
+def test_asof_join_tolerance_and_bucket_edges(spark):
+    from ampgrid.operators import generation
+
+    # Made-up prices and mix instants around hour boundaries.
+    prices = spark.createDataFrame([
+        ("NL", ts(1, 10, 0), 1.0),    # 09:00 (exactly 60 min old) and 09:15 qualify
+        ("NL", ts(1, 10, 1), 2.0),    # 09:00 is 61 min old; 09:15 is 46 min old
+        ("NL", ts(1, 12, 30), 3.0),   # latest candidate 12:15 wins over 11:45
+        ("NL", ts(1, 15, 0), 4.0),    # nothing within the hour
+        ("BE", ts(1, 10, 0), 5.0),    # other zone's mix never matches
+        ("NL", None, 6.0),            # no time: not output
+    ], schemas.PRICES)
+    mix = spark.createDataFrame([
+        ("NL", ts(1, 9, 0), 100.0, 50.0, 50.0),
+        ("NL", ts(1, 9, 15), 200.0, 50.0, 25.0),
+        ("NL", ts(1, 11, 45), 300.0, 30.0, 10.0),
+        ("NL", ts(1, 12, 15), 400.0, 40.0, 10.0),
+        ("NL", ts(1, 13, 59), 500.0, 50.0, 10.0),
+    ], schemas.GENERATION_MIX)
+    got = {(r.country, r.datetime_utc): r.mix_datetime_utc
+           for r in generation.price_asof_generation(prices, mix).collect()}
+    assert got == {
+        ("NL", ts(1, 10, 0)): ts(1, 9, 15),       # the latest within the hour, not the oldest
+        ("NL", ts(1, 10, 1)): ts(1, 9, 15),
+        ("NL", ts(1, 12, 30)): ts(1, 12, 15),
+        ("NL", ts(1, 15, 0)): None,
+        ("BE", ts(1, 10, 0)): None,
+    }
+
+
+def test_asof_join_includes_a_mix_exactly_at_the_tolerance(spark):
+    from ampgrid.operators import generation
+
+    prices = spark.createDataFrame([("NL", ts(1, 10, 0), 1.0), ("NL", ts(1, 10, 0), 2.0)], schemas.PRICES)
+    mix = spark.createDataFrame([("NL", ts(1, 9, 0), 100.0, 50.0, 50.0)], schemas.GENERATION_MIX)
+    rows = generation.price_asof_generation(prices, mix).collect()
+    assert len(rows) == 2 and all(r.mix_datetime_utc == ts(1, 9, 0) for r in rows)
+    late = spark.createDataFrame([("NL", ts(1, 10, 1), 1.0)], schemas.PRICES)
+    assert generation.price_asof_generation(late, mix).collect()[0].mix_datetime_utc is None
