@@ -3,8 +3,6 @@ bronze-to-silver parse and the end-to-end refresh."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +12,11 @@ from ampgrid.functions import is_renewable, production_type_name, trim_code
 from ampgrid.operators import documents, files
 from ampgrid.operators.documents import series_counted
 from ampgrid.plans.context import MarketTables
-from ampgrid.plans.jobs import Lake, refresh_marts, silver_to_gold
+from ampgrid.plans.jobs import Lake, refresh_marts, report, silver_to_gold
 from ampgrid.session import new_run_folder
 from ampgrid.sources.landing import write_files
 from ampgrid.sources.tables import read_table, rebalance_enabled, write_and_reload
 
-log = logging.getLogger("ampgrid")
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,8 +146,12 @@ def parse_feeds_to_silver(market_files: DataFrame, lake: Lake, feeds=("prices",
         # Profile before deduplication: a shuffle-free count of the staged rows;
         # the duplicates are the difference to the stored distinct rows.
         n_rows, n_null = staging.agg(F.count(F.lit(1)), F.count_if(F.col("datetime_utc").isNull())).collect()[0]
-        log.info("%s: %d rows, %d null datetimes, %d exact duplicates", feed, n_rows, n_null,
-                 n_rows - stored[feed].count())
+        n_dups = n_rows - stored[feed].count()
+        report(f"{feed}: {n_rows} rows, {n_null} null datetimes, {n_dups} exact duplicates")
+        profile = [(feed, n_rows, n_null, n_dups)]
+        market_files.sparkSession.createDataFrame(
+            profile, "table_name string, n_rows bigint, n_null_datetimes bigint, n_exact_duplicates bigint"
+        ).coalesce(1).write.mode("overwrite").parquet(lake.path("reports", f"{feed}_profile"))
     return stored
 
 
@@ -281,7 +282,7 @@ def validate_landed_files(market_files: DataFrame, quarantine_root: str | None =
                        F.encode(F.col("error"), "UTF-8").alias("content"))
         )
         n = write_files(copies, quarantine_root).count()
-        log.info("quarantined %d files (with error notes) under %s", n // 2, quarantine_root)
+        report(f"quarantined {n // 2} files (with error notes) under {quarantine_root}")
     return result
 
 

@@ -29,10 +29,16 @@ class Lake:
         return f"{self.root}/{layer}/{name}"
 
 
+def report(message: str) -> None:
+    """One line of the run report: printed for the job's output and logged."""
+    print(message)
+    log.info(message)
+
+
 def report_count(name: str, df: DataFrame) -> int:
     """Row count of a stored table for the run report."""
     n = df.count()
-    log.info("%s: %d rows", name, n)
+    report(f"{name}: {n} rows")
     return n
 
 
@@ -74,7 +80,7 @@ def refresh_marts(hourly: DataFrame, daily: DataFrame, lake: Lake) -> tuple[dict
         stored[name] = read_table(spark, path, MART_SCHEMAS[name])
     checks = marts.star_schema_checks(stored)
     for row in checks.where(~F.col("passed")).collect():
-        log.warning("check failed: %s.%s %s (%d)", row.model, row.column, row.test, row.n_failures)
+        report(f"check failed: {row.model}.{row.column} {row.test} ({row.n_failures})")
     return stored, checks
 
 
