@@ -38,26 +38,36 @@ def run_silver_generation(spark: SparkSession, tables_dir: str, lake_root: str |
     return write_and_reload(t.silver_generation, lake.path("silver", "generation"), schemas.GENERATION)
 
 
+def _deliveries(points: DataFrame, since) -> DataFrame:
+    """Deliveries loaded after ``since`` (all when None); the bound reaches the scan."""
+    if since is None:
+        return points
+    return points.where(F.col("loaded_at") > F.lit(since).cast("timestamp"))
+
+
 def run_upsert_latest_prices(spark: SparkSession, tables_dir: str, current_path: str | None = None,
-                             target_path: str | None = None) -> DataFrame:
-    """Merge all price deliveries into the latest-prices table at a new location."""
+                             target_path: str | None = None, since=None) -> DataFrame:
+    """Merge price deliveries (those loaded after ``since``, else all) into the
+    latest-prices table read from ``current_path``, writing a new location."""
     t = MarketTables(spark, tables_dir)
     current = read_table(spark, current_path, schemas.LATEST_PRICES) if current_path else None
     target = target_path or _lake(spark, None, "latest-prices").path("silver", "prices_latest")
     if current_path and target.rstrip("/") == current_path.rstrip("/"):
         raise ValueError("the merged table must be written to a new location, not the one read")
-    return write_and_reload(silver.merge_latest_prices(current, t.price_points), target, schemas.LATEST_PRICES)
+    merged = silver.merge_latest_prices(current, _deliveries(t.price_points, since))
+    return write_and_reload(merged, target, schemas.LATEST_PRICES)
 
 
 def run_upsert_latest_generation(spark: SparkSession, tables_dir: str, current_path: str | None = None,
-                                 target_path: str | None = None) -> DataFrame:
-    """Merge all generation deliveries into the latest-generation table at a new location."""
+                                 target_path: str | None = None, since=None) -> DataFrame:
+    """Merge generation deliveries (those loaded after ``since``, else all) into
+    the latest-generation table read from ``current_path``, writing a new location."""
     t = MarketTables(spark, tables_dir)
     current = read_table(spark, current_path, schemas.LATEST_GENERATION) if current_path else None
     target = target_path or _lake(spark, None, "latest-generation").path("silver", "generation_latest")
     if current_path and target.rstrip("/") == current_path.rstrip("/"):
         raise ValueError("the merged table must be written to a new location, not the one read")
-    return write_and_reload(silver.merge_latest_generation(current, t.generation_points), target,
+    return write_and_reload(silver.merge_latest_generation(current, _deliveries(t.generation_points, since)), target,
                             schemas.LATEST_GENERATION)
 
 

@@ -72,3 +72,27 @@ def test_upserts_are_order_free_and_idempotent(spark, sf001, scratch):
     g_rest = gen.where(F.unix_micros("loaded_at") > cut)
     g_merged = silver.merge_latest_generation(silver.merge_latest_generation(None, g_rest), g_cut)
     assert_same_rows(rows_of_spark(g_merged), g_full)
+
+
+def test_incremental_upsert_equals_full_merge(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from ampgrid.sources import tables
+    from tests.compare import assert_same_rows, rows_of_spark
+
+    pts = tables.price_points(spark, sf001)
+    cut = pts.agg(F.percentile_approx(F.unix_micros("loaded_at"), 0.5)).collect()[0][0]
+    import datetime as dt
+
+    since = dt.datetime.fromtimestamp(cut / 1e6, dt.timezone.utc).replace(tzinfo=None)
+    from ampgrid.operators import silver
+
+    # Earlier run: the state after merging only deliveries up to the cut.
+    silver.merge_latest_prices(None, pts.where(F.col("loaded_at") <= F.lit(since))).write.parquet(f"{scratch}/v1")
+    # This run: only deliveries after the cut, merged into that state.
+    second = market.run_upsert_latest_prices(spark, sf001, current_path=f"{scratch}/v1",
+                                             target_path=f"{scratch}/v2", since=since)
+    full = market.run_upsert_latest_prices(spark, sf001, target_path=f"{scratch}/full")
+    assert_same_rows(rows_of_spark(second), rows_of_spark(full))
+    g = market.run_upsert_latest_generation(spark, sf001, target_path=f"{scratch}/g1", since=since)
+    assert g.where(F.col("loaded_at") <= F.lit(since)).count() == 0
