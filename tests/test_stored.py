@@ -21,3 +21,17 @@ def test_stored_tables_feed_the_same_results(spark, sf001, scratch):
     finally:
         spark.conf.unset(STORED_ROOT_CONF)
     assert_same_rows(after, before)
+
+
+def test_selection_prunes_zone_partitions_of_stored_tables(spark, sf001, scratch):
+    market.run_store_silver_and_gold(spark, sf001, scratch)
+    spark.conf.set(STORED_ROOT_CONF, scratch)
+    try:
+        df = market.run_hourly_slice(spark, sf001, countries=["DE"], days_back=3, as_of="2025-12-20 00:00:00")
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        rows = df.collect()
+    finally:
+        spark.conf.unset(STORED_ROOT_CONF)
+    scans = [line for line in plan.split("\n") if "PartitionFilters" in line]
+    assert scans and all("country" in line and "DE" in line for line in scans), scans
+    assert rows and {r.country for r in rows} == {"DE"}
