@@ -57,3 +57,26 @@ def test_landed_payloads_read_back_as_accepted_files(spark, data_root, scratch):
     got = ingest.run_landed_payload_inventory(spark, d, scratch)
     want = rows_of_duck(duck(d), ingest_sql.LANDED_PAYLOAD_INVENTORY_SQL)
     assert_same_rows(rows_of_spark(got), want)
+
+
+def test_landing_grid_rules(spark):
+    import datetime as dt
+
+    from ampgrid import schemas
+    from ampgrid.operators import fetches
+
+    # Made-up landed paths: a zip, an empty file, a lower-case zone, a marker.
+    when = dt.datetime(2026, 1, 2, 6, 0)
+    paths = ["bronze/entsoe/prices/dt=2026-01-01/NL.zip", "bronze/entsoe/generation/dt=2026-01-01/NL.xml",
+             "bronze/entsoe/prices/dt=2026-01-02/nl.xml", "bronze/entsoe/prices/dt=2026-01-02/_SUCCESS"]
+    files = spark.createDataFrame([(p, when, 0 if "generation" in p else 3, bytearray(b"" if "generation" in p else b"abc"))
+                                   for p in paths], schemas.MARKET_FILES)
+    out = fetches.landing_status(files, ["prices", "prices", "generation"], ["NL", "NL", "nl"],
+                                 "2026-01-01", "2026-01-02")
+    got = {(r.feed, r.country, r.day.isoformat()): r.landed for r in out.collect()}
+    assert len(got) == 2 * 2 * 2
+    assert got[("prices", "NL", "2026-01-01")] and got[("generation", "NL", "2026-01-01")]
+    assert not got[("prices", "NL", "2026-01-02")] and got[("prices", "nl", "2026-01-02")]
+    assert not got[("generation", "nl", "2026-01-01")]
+    row = out.where("feed = 'prices' AND country = 'NL' AND day = '2026-01-01'").collect()[0]
+    assert row.window_start == dt.datetime(2026, 1, 1) and row.window_end == dt.datetime(2026, 1, 2)
