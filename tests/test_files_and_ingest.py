@@ -80,3 +80,30 @@ def test_landing_grid_rules(spark):
     assert not got[("generation", "nl", "2026-01-01")]
     row = out.where("feed = 'prices' AND country = 'NL' AND day = '2026-01-01'").collect()[0]
     assert row.window_start == dt.datetime(2026, 1, 1) and row.window_end == dt.datetime(2026, 1, 2)
+
+
+def test_fetch_summary_ties_and_retries(spark):
+    import datetime as dt
+
+    from ampgrid import schemas
+    from ampgrid.operators import fetches
+
+    t0 = dt.datetime(2026, 1, 2, 6, 0)
+    day = dt.date(2026, 1, 1)
+    # Made-up fetch attempts: a failure, a retry that succeeds, and two attempts
+    # at the same instant where the higher id decides the final state.
+    rows = [
+        (1, "prices", "NL", day, t0, t0, t0, "failed", "HTTP 503", None),
+        (2, "prices", "NL", day, t0, t0, t0 + dt.timedelta(hours=6), "ok", None, bytearray(b"<a/>")),
+        (3, "prices", "NL", day, t0, t0, t0 + dt.timedelta(hours=9), "no_data", None, None),
+        (4, "prices", "NL", day, t0, t0, t0 + dt.timedelta(hours=9), "failed", "timeout", None),
+        (5, "generation", "NL", day, t0, t0, t0, "no_data", None, None),
+    ]
+    log = spark.createDataFrame(rows, schemas.FETCH_LOG)
+    got = {r.feed: r for r in fetches.fetch_attempt_summary(log).collect()}
+    p = got["prices"]
+    assert (p.n_attempts, p.n_ok, p.n_no_data, p.n_failed) == (4, 1, 1, 2)
+    assert p.first_ok_at == t0 + dt.timedelta(hours=6) and p.retry_hours == 6.0
+    assert p.last_status == "failed"
+    g = got["generation"]
+    assert g.first_ok_at is None and g.retry_hours is None and g.last_status == "no_data"
