@@ -107,3 +107,28 @@ def test_fetch_summary_ties_and_retries(spark):
     assert p.last_status == "failed"
     g = got["generation"]
     assert g.first_ok_at is None and g.retry_hours is None and g.last_status == "no_data"
+
+
+def test_winning_payload_per_path(spark):
+    import datetime as dt
+
+    from ampgrid import schemas
+    from ampgrid.operators import fetches
+
+    t0 = dt.datetime(2026, 1, 2, 6, 0)
+    day = dt.date(2026, 1, 1)
+    zip_bytes = bytearray(b"PK\x03\x04made-up")  # made up for the test: only the first two bytes matter here
+    rows = [
+        (1, "prices", "NL", day, t0, t0, t0, "ok", None, bytearray(b"<old/>")),
+        (2, "prices", "NL", day, t0, t0, t0 + dt.timedelta(hours=1), "ok", None, bytearray(b"<new/>")),
+        (3, "prices", "NL", day, t0, t0, t0 + dt.timedelta(hours=1), "ok", None, bytearray(b"<newer-id/>")),
+        (4, "prices", "NL", day, t0, t0, t0, "ok", None, zip_bytes),
+        (5, "prices", "NL", day, t0, t0, t0 + dt.timedelta(hours=2), "failed", "HTTP 500", None),
+        (6, "prices", "nl", day, t0, t0, t0, "ok", None, bytearray(b"<lower/>")),
+    ]
+    got = {r.path: r for r in fetches.winning_payloads(spark.createDataFrame(rows, schemas.FETCH_LOG)).collect()}
+    assert set(got) == {"bronze/entsoe/prices/dt=2026-01-01/NL.xml", "bronze/entsoe/prices/dt=2026-01-01/NL.zip",
+                        "bronze/entsoe/prices/dt=2026-01-01/nl.xml"}
+    assert got["bronze/entsoe/prices/dt=2026-01-01/NL.xml"].fetch_id == 3
+    assert bytes(got["bronze/entsoe/prices/dt=2026-01-01/NL.xml"].content) == b"<newer-id/>"
+    assert got["bronze/entsoe/prices/dt=2026-01-01/NL.zip"].ext == "zip"
