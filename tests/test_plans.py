@@ -14,7 +14,9 @@ from tests.compare import assert_same_rows, rows_of_spark
 
 def test_results_do_not_depend_on_partitioning(spark, sf001):
     runs = [analytics.run_negative_price_runs, analytics.run_price_duration_curve, analytics.run_top_price_ramps,
-            analytics.run_price_series_gaps, analytics.run_renewable_surplus_streaks]
+            analytics.run_price_series_gaps, analytics.run_renewable_surplus_streaks,
+            analytics.run_price_asof_generation, analytics.run_capture_prices, analytics.run_best_charging_window,
+            analytics.run_daily_arbitrage_spread, analytics.run_rolling_price_stats, analytics.run_fill_price_gaps]
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "1")
