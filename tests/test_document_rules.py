@@ -164,3 +164,12 @@ def test_impossible_landing_day_is_kept_as_null_lineage(spark):
     inv = bronze.files.bronze_file_inventory(df).collect()
     assert len(inv) == 1 and inv[0].dt is None
     assert documents.document_points(documents.judged_documents(df)).count() == 2
+
+
+def test_generation_series_catalog_outcomes(spark, files, monkeypatch):
+    df, _ = files
+    monkeypatch.setattr(bronze, "_files", lambda spark_, dir_: df)
+    rows = sorted((r.series_no, r.psr_code, r.outcome, r.n_points)
+                  for r in bronze.run_generation_series_catalog(spark, "unused").collect())
+    assert rows == [(1, "B16", "kept", 1), (2, "B04", "consumption", 1), (3, None, "no_type", 1),
+                    (4, "B99", "kept", 1)]
