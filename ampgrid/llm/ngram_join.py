@@ -88,7 +88,7 @@ def near_copy_groups(
         .select("doc_id", "key", "component", "tile")
     )
     links = (
-        docs.join(placed, "doc_id")
+        docs.join(placed.hint("merge"), "doc_id")
         .repartition(n, "component", "tile")
         .sortWithinPartitions("component", "tile")
         .mapInArrow(_verifier(width, percent), "a long, b long")
