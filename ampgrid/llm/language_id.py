@@ -63,9 +63,10 @@ def _counter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def trigram_model(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> tuple[list[str], np.ndarray]:
     """Languages and the log probability of each trigram bucket in them, from a
     bounded sample of documents that declare a language."""
-    sample = docs.where("declared is not null and text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
-    counts = sample.select("declared", "text").repartition(8).mapInArrow(_counter, "declared string, bucket long, n long")
-    rows = counts.where("bucket > 0").groupBy("declared", "bucket").agg(F.sum("n").alias("n"))
+    known = docs.where("declared is not null and text is not null")
+    sample = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows).distinct()
+    counts = known.join(F.broadcast(sample), "doc_id").select("declared", "text").mapInArrow(_counter, "declared string, bucket long, n long")
+    rows = stored(counts.where("bucket > 0").groupBy("declared", "bucket").agg(F.sum("n").alias("n")), "trigrams")
     totals = {r[0]: r[1] for r in rows.groupBy("declared").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "declared").limit(_LANGUAGES).collect()}
     names = sorted(totals)
     table = np.full((len(names), _BUCKETS), 0.5)

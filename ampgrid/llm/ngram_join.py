@@ -44,7 +44,8 @@ COMMON_TOKENS = 100_000
 _COMMON_FROM = 32
 _CHUNK_ROWS = 1_000
 _CHUNK_SHINGLES = 500_000
-_RANGE_TOKENS = 128
+#: Tokens of a hash range, so few that a sketch of 64 bits tells ranges apart.
+_RANGE_TOKENS = 64
 #: Multipliers that define the further token orders.
 ORDERS = (0xA0761D6478BD642F, 0xE7037ED1A0B428DB)
 
@@ -112,7 +113,7 @@ def keep_first_of_group(docs: DataFrame, width: int = 5, percent: int = 80) -> D
     return docs.join(copies, "doc_id", "left_anti")
 
 
-_ENTRY = "token long, tile int, key long, n int, even long, odd long"
+_ENTRY = "token long, tile int, key long, n int, parity long"
 
 
 def _set_key(tokens: np.ndarray) -> int:
@@ -198,10 +199,7 @@ def _prefixer(width: int, percent: int, common: list[tuple[int, int]]):
     def entries(sets: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         keys = np.array([_set_key(s) for s in sets], np.int64)
         for level, rows, tokens, owner, starts, counts, at in _ranges(sets, percent, known):
-            bit = np.uint64(1) << (tokens & np.uint64(63))
-            side = (tokens & np.uint64(64)) != 0
-            even = np.bitwise_xor.reduceat(np.where(side, np.uint64(0), bit), starts)
-            odd = np.bitwise_xor.reduceat(np.where(side, bit, np.uint64(0)), starts)
+            parity = np.bitwise_xor.reduceat(np.uint64(1) << (tokens & np.uint64(63)), starts)
             token, key, part = _level_token(tokens[rows], level), keys[owner[rows]], at[rows]
             tile = np.zeros(len(rows), np.int32)
             if len(known):
@@ -212,8 +210,8 @@ def _prefixer(width: int, percent: int, common: list[tuple[int, int]]):
                 m, token, key, part = m[copy], token[copy], key[copy], part[copy]
                 mine = (mixed(key.view(np.uint64)) % m.astype(np.uint64)).astype(np.int64)
                 tile = (np.maximum(mine, other) * m + np.minimum(mine, other)).astype(np.int32)
-            columns = [token.view(np.int64), tile, key, counts[part].astype(np.int32), even[part].view(np.int64), odd[part].view(np.int64)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["token", "tile", "key", "n", "even", "odd"])
+            columns = [token.view(np.int64), tile, key, counts[part].astype(np.int32), parity[part].view(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["token", "tile", "key", "n", "parity"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -243,10 +241,9 @@ def _star(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
 def _meeter(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in complete_groups(batches, ["token", "tile"]):
-            token, tile, key, n, even, odd = (table[c].to_numpy() for c in ("token", "tile", "key", "n", "even", "odd"))
+            token, tile, key, n, parity = (table[c].to_numpy() for c in ("token", "tile", "key", "n", "parity"))
             once = group_starts([token, tile, key])
-            token, tile, key, n, even, odd = (c[once] for c in (token, tile, key, n, even, odd))
-            even, odd = even.view(np.uint64), odd.view(np.uint64)
+            token, tile, key, n, parity = (c[once] for c in (token, tile, key, n, parity.view(np.uint64)))
             ends = np.append(group_starts([token, tile])[1:], len(key))
             left = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(key)) - 1
             rows, found, step = np.flatnonzero(left > 0), [], 0
@@ -254,8 +251,7 @@ def _meeter(percent: int):
                 step += 1
                 to = rows + step
                 total = n[rows].astype(np.int64) + n[to]
-                differ = np.bitwise_count(even[rows] ^ even[to]) + np.bitwise_count(odd[rows] ^ odd[to]).astype(np.int64)
-                differ = np.maximum(differ, np.abs(n[rows] - n[to]))
+                differ = np.maximum(np.bitwise_count(parity[rows] ^ parity[to]).astype(np.int64), np.abs(n[rows] - n[to]))
                 near = differ * (100 + percent) <= (100 - percent) * total
                 found.append((rows[near], to[near]))
                 rows = rows[left[rows] > step]

@@ -131,45 +131,44 @@ def _best_pattern(sizes: np.ndarray, prices: np.ndarray, room: int) -> np.ndarra
 def pack(pieces: DataFrame, length: int = LENGTH, grain: int = GRAIN) -> DataFrame:
     """Place every piece in a sequence of at most ``length`` tokens.
 
-    ``pieces`` needs ``doc_id``, ``start`` and ``length``; its columns stay, and
-    ``sequence_id`` and ``offset`` (gapless from 0 in each sequence) are added.
-    It is read twice, so store it first. Repeated rows are pieces of their own.
+    ``pieces`` needs ``length``; its columns stay, and ``sequence_id`` and
+    ``offset`` (gapless from 0 in each sequence) are added. Pieces are stored
+    with a number first, and only numbers and lengths take part in the planning.
+    Repeated rows are pieces of their own.
     """
-    ranked = pieces.withColumn("_size", F.ceil(F.col("length") / grain).cast("int")).withColumn(
-        "_bucket", F.pmod(F.xxhash64("doc_id", "start"), F.lit(_RANK_BUCKETS))
+    pieces = stored(pieces.withColumn("_piece", F.monotonically_increasing_id()), "pieces")
+    ranked = pieces.select(
+        "_piece", "length", F.ceil(F.col("length") / grain).cast("int").alias("_size"),
+        F.pmod(F.xxhash64("_piece"), F.lit(_RANK_BUCKETS)).alias("_bucket"),
     )
     counts = ranked.groupBy("_size", "_bucket").count()
     totals = {r[0]: r[1] for r in counts.groupBy("_size").sum("count").collect()}
-    slots, first = [], {}
+    slots: dict[int, list[tuple[int, int, int, int]]] = {}
     sequence = 0
     for pattern, uses in patterns_for(totals, length // grain):
         for size, n in pattern.items():
-            begin = first.get(size, 0)
-            slots.append((size, begin, begin + n * uses, sequence, uses))
-            first[size] = begin + n * uses
+            own = slots.setdefault(size, [])
+            begin = own[-1][1] if own else 0
+            own.append((begin, begin + n * uses, sequence, uses))
         sequence += uses
-    by_size: dict[int, list] = {}
-    for size, *slot in slots:
-        by_size.setdefault(size, []).append(slot)
-    plan = [(size, [tuple(s) for s in found]) for size, found in by_size.items()]
-    spark = pieces.sparkSession
-    plan = spark.createDataFrame(plan, "_size int, _slots array<struct<begin:long,end:long,sequence:long,uses:long>>")
+    plan = pieces.sparkSession.createDataFrame(
+        list(slots.items()), "_size int, _slots array<struct<begin:long,end:long,sequence:long,uses:long>>"
+    )
     before = counts.selectExpr("_size", "_bucket", "sum(count) over (partition by _size order by _bucket) - count as _before")
-    slot = F.filter("_slots", lambda s: (s.begin <= F.col("_rank")) & (F.col("_rank") < s.end))[0]
     placed = (
         ranked.join(before.join(plan, "_size"), ["_size", "_bucket"])
-        .withColumn("_rank", F.expr("_before + row_number() over (partition by _size, _bucket order by doc_id, start) - 1"))
-        .withColumn("_slot", slot)
-        .withColumn("sequence_id", F.expr("_slot.sequence + (_rank - _slot.begin) % _slot.uses"))
+        .withColumn("_rank", F.expr("_before + row_number() over (partition by _size, _bucket order by _piece) - 1"))
+        .withColumn("_slot", F.filter("_slots", lambda s: (s.begin <= F.col("_rank")) & (F.col("_rank") < s.end))[0])
+        .selectExpr("_piece", "length", "_slot.sequence + (_rank - _slot.begin) % _slot.uses as sequence_id")
     )
-    return placed.withColumn(
-        "offset", F.expr("sum(length) over (partition by sequence_id order by length desc, doc_id, start, _rank rows unbounded preceding) - length")
-    ).select(*pieces.columns, "sequence_id", "offset")
+    running = "sum(length) over (partition by sequence_id order by length desc, _piece rows unbounded preceding)"
+    places = placed.selectExpr("_piece", "sequence_id", f"{running} - length as offset")
+    return pieces.join(places.hint("merge"), "_piece").drop("_piece")
 
 
 def packed_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
     """Tokenize and pack documents; ``token_ids`` stay with their pieces."""
-    return pack(stored(tokenized_pieces(docs, ranks_file), "pieces"))
+    return pack(tokenized_pieces(docs, ranks_file))
 
 
 def corpus_packing(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
@@ -178,4 +177,4 @@ def corpus_packing(spark: SparkSession, tables: str, tokenizers: str | None = No
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     pieces = tokenized_pieces(docs, f"{folder}/byte_bpe_50k.tiktoken")
     digests = pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens")
-    return pack(stored(digests, "pieces"))
+    return pack(digests)

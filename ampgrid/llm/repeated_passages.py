@@ -159,7 +159,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     text; spans may overlap. Matches never cross documents.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    regions = docs.mapInArrow(_regions(length), "doc_id long, start long, n long, anchor long, region long")
+    regions = stored(docs.mapInArrow(_regions(length), "doc_id long, start long, n long, anchor long, region long"), "regions")
     anchors = regions.groupBy("anchor").agg(F.count(F.lit(1)).alias("found"), F.min("region").alias("low"), F.max("region").alias("high"))
     shared = anchors.where("found > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ"))
     met = stored(regions.join(shared.hint("merge"), "anchor"), "anchors")

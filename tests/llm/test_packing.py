@@ -43,8 +43,10 @@ def test_patterns_place_all_pieces():
         for size, n in counts.items():
             assert sum(p.get(size, 0) * uses for p, uses in found) >= n
         assert all(sum(s * k for s, k in p.items()) <= 128 for p, _ in found)
-        # No two pieces of over half a sequence share one.
-        least = max(sum(s * n for s, n in counts.items()) / 128, sum(n for s, n in counts.items() if s > 64))
+        # Pieces that leave less than k free share their sequence with none of k or more.
+        least = max(
+            sum(n if s > 128 - k else s * n / 128 for s, n in counts.items() if s >= k) for k in range(65)
+        )
         assert sum(uses for _, uses in found) < 1.01 * least + 64
 
 
