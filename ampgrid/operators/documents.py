@@ -84,7 +84,7 @@ def _members_of(content: bytes, with_digest: bool = True) -> list[dict]:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         infos = archive.infolist()
-    except (zipfile.BadZipFile, ValueError, OSError, EOFError):
+    except (zipfile.BadZipFile, NotImplementedError, ValueError, OSError, EOFError):
         return [member(0, len(content), False, None, None)]
     out = []
     for no, info in enumerate(infos, start=1):
@@ -164,13 +164,37 @@ def unpack_documents(files: DataFrame, with_digest: bool = False) -> DataFrame:
 
 
 def zip_member_digests(files: DataFrame) -> DataFrame:
-    """SHA-256 digest of every readable zip member: (path, member_no, digest)."""
-    return unpack_documents(files, with_digest=True).where(F.col("digest").isNotNull()).select(
-        "path", "member_no", "digest"
-    )
+    """SHA-256 digest of every zip member, NULL where it can't be read:
+    (path, member_no, digest)."""
+    return unpack_documents(files, with_digest=True).where("member_no > 0").select("path", "member_no", "digest")
+
+
+_XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "ignoreNamespace": "true"}
+# Tags that the parse reads. They count only when written exactly like this.
+_TAGS = "|".join(t.replace(".", r"\.") for t in (
+    "TimeSeries", "MktPSRType", "psrType", "outBiddingZone_Domain.mRID", "Period", "timeInterval", "start",
+    "resolution", "Point", "position", "price.amount", "quantity",
+))
+_MISSPELT_TAG = rf"(</?(?:[\w.-]+:)?)(?!(?:{_TAGS})[\s/>])(?=(?i:{_TAGS})[\s/>])"
+# The last instant that a timestamp can show.
+_LAST_MICROS = 253402300799999999
+
+
+def _exact_tags(text: Column) -> Column:
+    """Rename tags that differ from the known ones in case only, so that the
+    parser, which ignores case, passes over them as it does over unknown tags."""
+    return F.regexp_replace(text, _MISSPELT_TAG, "$1other-")
+
+
+def _runs_on(text: Column) -> Column:
+    """Whether anything but comments follows the root element."""
+    root = F.regexp_extract(text, r"<([A-Za-z_][^\s/>]*)", 1)
+    rest = F.call_function("substring_index", text, F.concat(F.lit("</"), root), F.lit(-1))
+    return (rest != text) & ~rest.rlike(r"(?s)^\s*>(\s|<!--.*?-->|<\?.*?\?>)*$")
 
 
-_XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+def _instant_micros(start: Column, resolution: Column, position: Column) -> Column:
+    return F.unix_micros(start) + step_minutes(resolution).cast("bigint") * 60_000_000 * (position.cast("bigint") - 1)
 
 
 def _value_field(feed: Column | str, point: Column) -> Column:
@@ -231,13 +255,18 @@ def document_error(d: Column, feed: Column | str) -> Column:
     return (
         F.when(~d.getField("ok") & (d.getField("member_no") == 0), F.lit("unreadable zip archive"))
         .when(~d.getField("ok"), F.lit("document is not valid UTF-8"))
-        .when(doc.getField("_corrupt_record").isNotNull(), F.lit("document is not well-formed XML"))
+        .when(doc.getField("_corrupt_record").isNotNull() | _runs_on(d.getField("text")),
+              F.lit("document is not well-formed XML"))
         .when(in_counted_periods(lambda p: p.getField("resolution").isNull()), F.lit("period without resolution"))
         .when(in_counted_periods(start_bad), F.lit("period without a parsable start"))
         .when(in_counted_periods(lambda p: points(p, lambda pt: _bad_int(pt.getField("position")))),
               F.lit("point without a parsable position"))
         .when(in_counted_periods(lambda p: points(p, lambda pt: _bad_number(_value_field(feed, pt)))),
               F.lit("point with an unparsable value"))
+        .when(in_counted_periods(lambda p: points(p, lambda pt: ~_instant_micros(
+            parse_instant(p.getField("timeInterval").getField("start")), p.getField("resolution"),
+            pt.getField("position").try_cast("int")).between(0, _LAST_MICROS))),
+              F.lit("point outside the calendar"))
     )
 
 
@@ -247,7 +276,7 @@ def judged_files(files: DataFrame) -> DataFrame:
     feed = F.col("feed")
     parsed = F.transform(
         "docs", lambda d: d.withField("doc", F.when(d.getField("ok"),
-                                                     F.from_xml(d.getField("text"), DOCUMENT_SCHEMA, _XML_OPTIONS)))
+                                                     F.from_xml(_exact_tags(d.getField("text")), DOCUMENT_SCHEMA, _XML_OPTIONS)))
     )
     judged = F.transform(parsed, lambda d: d.withField("error", document_error(d, feed)))
     out = file_documents(files).withColumn("docs", judged)
@@ -317,11 +346,11 @@ def document_points(judged: DataFrame, keep_all_series: bool = True, with_dt: bo
     with_value = points.where(value_text.isNotNull())
     # Skipped series are never validated, so their texts may not parse.
     position = F.when(~_bad_int(F.col("pt.position")), F.col("pt.position").try_cast("int"))
+    instant = _instant_micros(F.col("_start"), F.col("resolution"), position)
     out = with_value.select(
         "path", "member_no", "series_no", "period_no", "feed", "country", "psr_code", "is_consumption",
         "resolution", position.alias("position"),
-        F.timestamp_add("MINUTE", step_minutes(F.col("resolution")) * (position - 1), F.col("_start"))
-        .alias("datetime_utc"),
+        F.when(instant.between(0, _LAST_MICROS), F.timestamp_micros(instant)).alias("datetime_utc"),
         F.when(~_bad_number(value_text), value_text.try_cast("double")).alias("value"),
         "dt",
     )

@@ -71,7 +71,7 @@ def coexisting_day_files(files: DataFrame, members: DataFrame) -> DataFrame:
         "path", "feed", "dt", "country", F.col("n_bytes").alias("zip_bytes"), F.col("digest").alias("zip_digest")
     )
     single = members.groupBy("path").agg(
-        F.count(F.lit(1)).alias("_n"), F.first("digest").alias("_member_digest")
+        F.count(F.lit(1)).alias("_n"), F.max("digest").alias("_member_digest")
     ).where(F.col("_n") == 1)
     pairs = xml.join(z, ["feed", "dt", "country"]).join(single, "path", "left")
     same = (F.col("xml_digest") == F.col("zip_digest")) | F.coalesce(

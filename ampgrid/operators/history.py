@@ -71,14 +71,15 @@ def data_freshness(price_points: DataFrame, generation_points: DataFrame) -> Dat
     return _feeds(price_points, generation_points, build)
 
 
-def approx_distinct_instants(price_points: DataFrame, generation_points: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_instants(price_points: DataFrame, generation_points: DataFrame) -> DataFrame:
     """Exact row counts and HyperLogLog estimates of distinct instants per
-    feed and zone; one pass, mergeable partial sketches."""
+    feed and zone (exact for small counts, within about 1 % beyond); one pass,
+    mergeable partial sketches."""
 
     def build(df: DataFrame, feed: str) -> DataFrame:
         return df.groupBy("country").agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.approx_count_distinct("datetime_utc", rsd).alias("approx_instants"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.unix_micros("datetime_utc"), F.lit(14))).alias("approx_instants"),
         ).select(F.lit(feed).alias("feed"), "country", "n_rows", "approx_instants")
 
     return _feeds(price_points, generation_points, build)

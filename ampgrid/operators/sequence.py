@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ampgrid.session import new_run_folder
+
 
 def month_bucket(ts: str = "datetime_utc") -> Column:
     return F.date_trunc("month", F.col(ts))
@@ -110,13 +112,17 @@ def ranked(df: DataFrame, by: list[str], order: list[Column], rank_col: str = "r
 
     The rows are range-partitioned on (by, order), so a large group is split
     over many tasks; each task numbers its rows locally and adds the number
-    of rows of the same group held by earlier range partitions. Counts come
-    from the numbered frame itself, so the rows are shuffled once.
+    of rows of the same group held by earlier range partitions. The numbered
+    rows are stored: range limits are sampled, so working them out again could
+    deal rows out differently from the counts.
     """
     keys = [F.col(c) for c in by] + order
     parted = _keyed(df, by).repartitionByRange(*keys).withColumn("_pid", F.spark_partition_id())
     w = Window.partitionBy("_pid", *by).orderBy(*order)
-    local = parted.withColumn("_local", F.row_number().over(w))
+    numbered = parted.withColumn("_local", F.row_number().over(w))
+    path = new_run_folder(df.sparkSession, "ranked")
+    numbered.write.parquet(path)
+    local = df.sparkSession.read.schema(numbered.schema).parquet(path)
     counts = local.groupBy(*by, "_pid").agg(F.max("_local").alias("_n"))
     wp = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

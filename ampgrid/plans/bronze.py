@@ -4,6 +4,7 @@ bronze-to-silver parse and the end-to-end refresh."""
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,15 +97,32 @@ def parsed_points(judged: DataFrame, feed: str, with_dt: bool = False) -> DataFr
     )
 
 
-def _write_by_day(df: DataFrame, path: str, replace_days: bool) -> None:
-    """Store rows partitioned by landing day: all days replaced, or only the
-    days present in ``df``."""
+def _stored_days(df: DataFrame, path: str, days: list) -> set:
+    """Which of ``days`` a table stored by day has rows of."""
+    schema = df.select("dt").schema
+    try:
+        stored = df.sparkSession.read.schema(schema).parquet(path)
+    except AnalysisException:  # nothing stored yet
+        return set()
+    return {r.dt for r in stored.where(F.col("dt").isin(days)).distinct().collect()}
+
+
+def _write_by_day(df: DataFrame, path: str, days: list | None) -> None:
+    """Store rows partitioned by landing day: all days replaced, or only
+    ``days``, of which those without rows any more are emptied."""
+    plain = df.drop("dt")
     if rebalance_enabled(df.sparkSession):
         df = df.hint("rebalance", "dt")
     writer = df.write.mode("overwrite").partitionBy("dt")
-    if replace_days:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    if days is None:
+        writer.parquet(path)
+        return
+    days = [F.lit(d).cast("date") for d in dict.fromkeys(days)]
+    before = _stored_days(df, path, days) if days else set()
+    emptied = before - {r.dt for r in df.select("dt").distinct().collect()} if before else set()
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+    for day in sorted(emptied):
+        plain.limit(0).write.mode("overwrite").parquet(f"{path}/dt={day}")
 
 
 def _pick_days(market_files: DataFrame, days: list) -> DataFrame:
@@ -133,9 +151,9 @@ def parse_feeds_to_silver(market_files: DataFrame, lake: Lake, feeds=("prices",
         for feed in feeds:
             mine = judged.where(F.col("feed") == feed)
             errors = documents.file_parse_errors(mine).join(mine.select("path", "dt"), "path")
-            _write_by_day(errors, lake.path("errors", feed), days is not None)
+            _write_by_day(errors, lake.path("errors", feed), days)
             staged = parsed_points(documents.explode_judged(mine), feed, with_dt=True)
-            _write_by_day(staged, lake.path("staging", feed), days is not None)
+            _write_by_day(staged, lake.path("staging", feed), days)
     finally:
         judged.unpersist()
     stored = {}

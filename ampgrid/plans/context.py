@@ -2,9 +2,10 @@
 
 ``MarketTables`` names the input tables of a folder and derives the silver,
 gold and mart frames from them on first use, so a job that needs the gold
-hourly market and the daily summary builds one plan for both. Given a lake
-folder written by ``store_silver_and_gold``, it reads the stored silver and
-gold tables instead of deriving them from the whole history again.
+hourly market and the daily summary builds one plan for both. Analyses
+given a lake folder written by ``store_silver_and_gold`` read its silver and
+gold tables instead of deriving them from the whole history again; jobs that
+store tables always start from the inputs.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ampgrid import schemas
@@ -20,7 +20,7 @@ from ampgrid.operators import gold, marts, silver
 from ampgrid.session import use_utc
 from ampgrid.sources import tables
 
-# Session setting naming a lake whose stored silver and gold every job reads.
+# Session setting naming a lake whose stored silver and gold analyses read.
 STORED_ROOT_CONF = "ampgrid.stored.root"
 
 # Stored tables under a lake folder: name -> (layer/name, schema).
@@ -37,21 +37,26 @@ STORED = {
 class MarketTables:
     """Input tables of ``tables_dir`` and the frames derived from them."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, lake_root: str | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, lake_root: str | None = None,
+                 stored: frozenset[str] = frozenset(STORED)):
+        """``stored`` names the tables to read from the lake, if there is one."""
         self.spark = use_utc(spark)
         self.tables_dir = tables_dir.rstrip("/")
         lake_root = lake_root or spark.conf.get(STORED_ROOT_CONF, None)
         self.lake_root = lake_root.rstrip("/") if lake_root else None
+        self.stored = stored if self.lake_root else frozenset()
+
+    @classmethod
+    def from_inputs(cls, spark: SparkSession, tables_dir: str) -> "MarketTables":
+        """Tables derived from the inputs alone, whatever lake is set."""
+        return cls(spark, tables_dir, stored=frozenset())
 
     def _stored_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
-        """The stored table ``name`` when the lake holds it, else ``derive()``."""
-        if self.lake_root:
-            rel, schema = STORED[name]
-            try:
-                return tables.read_table(self.spark, f"{self.lake_root}/{rel}", schema)
-            except AnalysisException:
-                pass
-        return derive()
+        """The stored table ``name`` if it is to be read (it must exist), else ``derive()``."""
+        if name not in self.stored:
+            return derive()
+        rel, schema = STORED[name]
+        return tables.read_table(self.spark, f"{self.lake_root}/{rel}", schema)
 
     # Inputs.
     @cached_property
@@ -108,13 +113,13 @@ class MarketTables:
     def store(self, lake_root: str) -> "MarketTables":
         """Write silver (whole-row and latest), then gold, under ``lake_root``,
         each table replaced and partitioned by zone. Each table is derived from
-        the ones already stored, so no step recomputes an earlier one. Returns
-        a view reading the stored tables."""
+        the inputs and the tables stored before it in this run, never from
+        those of an earlier run. Returns a view reading the stored tables."""
         root = lake_root.rstrip("/")
-        view = self
+        view = self.from_inputs(self.spark, self.tables_dir)
         for name, (rel, _schema) in STORED.items():
             tables.write_table(getattr(view, name), f"{root}/{rel}")
-            view = MarketTables(self.spark, self.tables_dir, root)
+            view = MarketTables(self.spark, self.tables_dir, root, view.stored | {name})
         return view
 
     # Marts.

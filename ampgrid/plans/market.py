@@ -26,28 +26,30 @@ def _lake(spark: SparkSession, lake_root: str | None, label: str) -> Lake:
 # Silver.
 def run_silver_prices(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Build and store silver prices (distinct rows, partitioned by zone)."""
-    t = MarketTables(spark, tables_dir)
+    t = MarketTables.from_inputs(spark, tables_dir)
     lake = _lake(spark, lake_root, "silver-prices")
     return write_and_reload(t.silver_prices, lake.path("silver", "prices"), schemas.PRICES)
 
 
 def run_silver_generation(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Build and store silver generation (trimmed, labelled, distinct)."""
-    t = MarketTables(spark, tables_dir)
+    t = MarketTables.from_inputs(spark, tables_dir)
     lake = _lake(spark, lake_root, "silver-generation")
     return write_and_reload(t.silver_generation, lake.path("silver", "generation"), schemas.GENERATION)
 
 
 def _deliveries(points: DataFrame, since) -> DataFrame:
-    """Deliveries loaded after ``since`` (all when None); the bound reaches the scan."""
+    """Deliveries loaded at ``since`` or later (all when None); the bound reaches
+    the scan. Rows of exactly that time may have been appended after the last
+    run, and merging a delivery twice changes nothing."""
     if since is None:
         return points
-    return points.where(F.col("loaded_at") > F.lit(since).cast("timestamp"))
+    return points.where(F.col("loaded_at") >= F.lit(since).cast("timestamp"))
 
 
 def run_upsert_latest_prices(spark: SparkSession, tables_dir: str, current_path: str | None = None,
                              target_path: str | None = None, since=None) -> DataFrame:
-    """Merge price deliveries (those loaded after ``since``, else all) into the
+    """Merge price deliveries (those loaded since ``since``, else all) into the
     latest-prices table read from ``current_path``, writing a new location."""
     t = MarketTables(spark, tables_dir)
     current = read_table(spark, current_path, schemas.LATEST_PRICES) if current_path else None
@@ -60,7 +62,7 @@ def run_upsert_latest_prices(spark: SparkSession, tables_dir: str, current_path:
 
 def run_upsert_latest_generation(spark: SparkSession, tables_dir: str, current_path: str | None = None,
                                  target_path: str | None = None, since=None) -> DataFrame:
-    """Merge generation deliveries (those loaded after ``since``, else all) into
+    """Merge generation deliveries (those loaded since ``since``, else all) into
     the latest-generation table read from ``current_path``, writing a new location."""
     t = MarketTables(spark, tables_dir)
     current = read_table(spark, current_path, schemas.LATEST_GENERATION) if current_path else None
@@ -90,7 +92,7 @@ def run_generation_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_hourly_market(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Silver to gold: store the hourly market table and return it."""
-    t = MarketTables(spark, tables_dir)
+    t = MarketTables.from_inputs(spark, tables_dir)
     lake = _lake(spark, lake_root, "hourly-market")
     hourly = write_and_reload(t.hourly_market, lake.path("gold", "hourly_market"), schemas.HOURLY_MARKET)
     report_count("gold/hourly_market", hourly)
@@ -99,7 +101,7 @@ def run_hourly_market(spark: SparkSession, tables_dir: str, lake_root: str | Non
 
 def run_daily_summary(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Silver to gold: store both gold tables and return the daily summary by date, then zone."""
-    t = MarketTables(spark, tables_dir)
+    t = MarketTables.from_inputs(spark, tables_dir)
     lake = _lake(spark, lake_root, "daily-summary")
     _hourly, daily = silver_to_gold(t.silver_prices, t.silver_generation, lake)
     return gold.daily_listing(daily)
@@ -137,7 +139,7 @@ def run_layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_export_and_reconcile_gold(spark: SparkSession, tables_dir: str, export_root: str | None = None) -> DataFrame:
     """Export both gold tables unpartitioned, read them back and compare row counts."""
-    t = MarketTables(spark, tables_dir)
+    t = MarketTables.from_inputs(spark, tables_dir)
     lake = _lake(spark, None, "export-gold")
     hourly, daily = silver_to_gold(t.silver_prices, t.silver_generation, lake)
     root = (export_root or lake.path("export", "")).rstrip("/")
@@ -180,7 +182,7 @@ def run_fct_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_refresh_marts(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Store gold and the four marts, run the checks; one row per mart with its size."""
-    t = MarketTables(spark, tables_dir)
+    t = MarketTables.from_inputs(spark, tables_dir)
     lake = _lake(spark, lake_root, "marts")
     hourly, daily = silver_to_gold(t.silver_prices, t.silver_generation, lake)
     stored, _checks = refresh_marts(hourly, daily, lake)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,3 +62,13 @@ def landed_files_stream(spark: SparkSession, root: str, files_per_batch: int | N
     return stream.select(
         rel.alias("path"), F.col("modificationTime").alias("modification_time"), "length", "content"
     ).select(*[F.col(f.name).cast(f.dataType) for f in MARKET_FILES.fields])
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table that batches write to, or an empty one while none had rows."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

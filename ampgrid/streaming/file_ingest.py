@@ -22,9 +22,13 @@ from pyspark.sql import functions as F
 from ampgrid import schemas
 from ampgrid.operators import documents
 from ampgrid.session import new_run_folder, use_utc
-from ampgrid.streaming.common import run_until_caught_up, table_stream, write_batch
+from ampgrid.streaming.common import read_or_empty, run_until_caught_up, table_stream, write_batch
 
 KEY = ["feed", "country", "datetime_utc", "psr_type"]
+_DELTA = (
+    "feed string, country string, datetime_utc timestamp, psr_type string, value double, path string, "
+    "modification_time timestamp, batch_id bigint"
+)
 
 
 def file_points(files: DataFrame, judged_files: DataFrame | None = None) -> DataFrame:
@@ -56,6 +60,10 @@ def ingest_batch(files: DataFrame, batch_id: int, work: str) -> None:
         judged.unpersist()
 
 
+def _deltas(spark: SparkSession, work: str) -> DataFrame:
+    return read_or_empty(spark, f"{work}/deltas", _DELTA)
+
+
 def _compacted_upto(spark: SparkSession, work: str) -> int | None:
     """The latest batch id covered by a stored compacted state, if any.
 
@@ -73,7 +81,7 @@ def merged_silver(spark: SparkSession, work: str) -> DataFrame:
     """The merged silver state: latest-wins over the newest compacted state
     and the deltas of later batches (older delta partitions are pruned)."""
     upto = _compacted_upto(spark, work)
-    deltas = spark.read.parquet(f"{work}/deltas")
+    deltas = _deltas(spark, work)
     if upto is not None:
         base = spark.read.parquet(f"{work}/compacted/upto={upto}")
         deltas = deltas.where(F.col("batch_id") > upto).drop("batch_id").unionByName(base)
@@ -86,11 +94,11 @@ def compact(spark: SparkSession, work: str) -> int:
     """Store the merged state of all batches so far under ``compacted/upto=<id>``
     (a new folder; nothing is removed) and return that batch id. Later reads
     start from it and only merge newer deltas."""
-    latest = spark.read.parquet(f"{work}/deltas").agg(F.max("batch_id")).collect()[0][0]
+    latest = _deltas(spark, work).agg(F.max("batch_id")).collect()[0][0]
     if latest is None:
         return -1
     state = latest_by_key(
-        spark.read.parquet(f"{work}/deltas").where(F.col("batch_id") <= latest).drop("batch_id")
+        _deltas(spark, work).where(F.col("batch_id") <= latest).drop("batch_id")
     )
     if _compacted_upto(spark, work) == latest:
         return latest

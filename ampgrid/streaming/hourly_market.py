@@ -14,15 +14,23 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ampgrid import schemas
 from ampgrid.functions import utc_date
 from ampgrid.operators import documents, gold
 from ampgrid.plans.bronze import parsed_points
 from ampgrid.session import new_run_folder, use_utc
-from ampgrid.streaming.common import run_until_caught_up, table_stream, write_batch
+from ampgrid.streaming.common import read_or_empty, run_until_caught_up, table_stream, write_batch
 
 PARTS = ["country", "date"]
+_BATCH = [T.StructField("date", T.DateType()), T.StructField("batch_id", T.LongType())]
+
+
+def stored_points(spark: SparkSession, work: str, feed: str) -> DataFrame:
+    """Points of a feed stored by all batches so far; none before the first."""
+    schema = schemas.PRICES if feed == "prices" else schemas.GENERATION
+    return read_or_empty(spark, f"{work}/points/{feed}", T.StructType([*schema, *_BATCH]))
 
 
 def update_batch(files: DataFrame, batch_id: int, work: str) -> None:
@@ -39,20 +47,14 @@ def update_batch(files: DataFrame, batch_id: int, work: str) -> None:
     finally:
         judged_files.unpersist()
     for feed in ("prices", "generation"):
-        stored = spark.read.parquet(f"{work}/points/{feed}").where(F.col("batch_id") == batch_id)
+        stored = stored_points(spark, work, feed).where(F.col("batch_id") == batch_id)
         touched.append(stored.select(*PARTS).distinct())
     affected = touched[0].union(touched[1]).distinct()
     if not affected.take(1):
         return
 
     def points_of(feed: str) -> DataFrame:
-        path = f"{work}/points/{feed}"
-        try:
-            stored = spark.read.parquet(path)
-        except Exception:  # nothing stored yet for this feed
-            schema = schemas.PRICES if feed == "prices" else schemas.GENERATION
-            return spark.createDataFrame([], schema).withColumn("date", F.lit(None).cast("date"))
-        return stored.join(affected, PARTS, "left_semi").drop("batch_id")
+        return stored_points(spark, work, feed).join(affected, PARTS, "left_semi").drop("batch_id")
 
     prices = points_of("prices").select("country", "datetime_utc", "price_eur_mwh").distinct()
     generation = points_of("generation").drop("date").distinct()
@@ -70,7 +72,7 @@ def streaming_hourly_market(files_stream: DataFrame, work: str) -> None:
 
 
 def current_hourly_market(spark: SparkSession, work: str) -> DataFrame:
-    return spark.read.schema(schemas.HOURLY_MARKET).parquet(f"{work}/gold/hourly_market").select(
+    return read_or_empty(spark, f"{work}/gold/hourly_market", schemas.HOURLY_MARKET).select(
         *schemas.HOURLY_MARKET.names
     )
 
