@@ -11,9 +11,11 @@ to the pieces, ranked within their class.
 from __future__ import annotations
 
 import os
+import re
 from base64 import b64decode
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +31,30 @@ GRAIN = 8
 #: How the tokenizer splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+#: The tokenizer's splitting gives up on longer runs of white space.
+_LONG_GAP = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 _RANK_BUCKETS = 256
 _BATCH_TEXTS = 64
 
 PIECE = "doc_id long, start long, length long, doc_tokens long, token_ids binary"
 
 
+def _parts(text: str) -> Iterator[tuple[str, bool]]:
+    """Cut a text around very long gaps, each of which is one unsplit part.
+
+    As in any gap, the last character belongs to the word that follows.
+    """
+    at = 0
+    for gap in _LONG_GAP.finditer(text):
+        end = gap.end()
+        if end < len(text) and not text.startswith(END_OF_TEXT, end):
+            end -= 1
+        yield text[at : gap.start()], False
+        yield text[gap.start() : end], True
+        at = end
+    yield text[at:], False
+
+
 def tokenized_pieces(docs: DataFrame, ranks_file: str, length: int = LENGTH) -> DataFrame:
     """Each document's token ids, closed by id 0, in pieces of at most ``length``.
 
@@ -50,13 +70,17 @@ def tokenized_pieces(docs: DataFrame, ranks_file: str, length: int = LENGTH) ->
 
         with open(SparkFiles.get(name), "rb") as f:
             ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-        encoding = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+        encoding, unsplit = (
+            tiktoken.Encoding(name, pat_str=split, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+            for split in (SPLIT, r"(?s:.+)")
+        )
         for batch in batches:
             for at in range(0, batch.num_rows, _BATCH_TEXTS):
                 part = batch.slice(at, _BATCH_TEXTS)
                 rows = []
                 for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist(), strict=True):
-                    ids = np.array([*encoding.encode(text or "", allowed_special="all"), 0], dtype="<u4")
+                    parts = ((unsplit if gap else encoding).encode(part, allowed_special="all") for part, gap in _parts(text or ""))
+                    ids = np.array([*chain.from_iterable(parts), 0], dtype="<u4")
                     for start in range(0, len(ids), length):
                         piece = ids[start : start + length]
                         rows.append((doc_id, start, len(piece), len(ids), piece.tobytes()))

@@ -35,6 +35,21 @@ def test_round_trip(spark):
     assert sum(sequences.values()) > 0.95 * 1024 * len(sequences)
 
 
+def test_very_long_gaps(spark):
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    gap = " " * 120_000
+    cases = [gap, gap + "x", f"a{gap}b", f"a{gap}\n!", f"a{gap}<|endoftext|>{gap}", f"\n{gap}\u3000é"]
+    docs = spark.createDataFrame([*enumerate(cases), (99, "\n" * 3_000_000 + "x")], "doc_id long, text string")
+    got = packing.tokenized_pieces(docs, f"{folder}/byte_bpe_50k.tiktoken").orderBy("doc_id", "start").collect()
+    for i, text in enumerate(cases):
+        ids = np.concatenate([np.frombuffer(r.token_ids, "<u4") for r in got if r.doc_id == i]).tolist()
+        assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+    assert any(r.doc_id == 99 for r in got)
+
+
 def test_patterns_place_all_pieces():
     rng = random.Random(4)
     for _ in range(5):
