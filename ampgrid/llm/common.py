@@ -113,6 +113,17 @@ def _below(links: DataFrame) -> DataFrame:
     )
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Each row as the struct ``doc``, beside its ``doc_id``.
+
+    Steps that add to documents join by this id and keep ``doc`` apart, so
+    columns of any name pass through. A row without an id gets one from its
+    text, beyond the ids in use.
+    """
+    own = F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 1)
+    return docs.select(F.struct("*").alias("doc"), F.coalesce(F.col("doc_id").cast("long"), own).alias("doc_id"))
+
+
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` worked out once for each row."""
     return F.transform(F.array(value), use)[0]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ampgrid.llm.common import stored
+from ampgrid.llm.common import stored, whole_rows
 from ampgrid.llm.shingles import text_slices
 
 #: Documents with a declared language that the trigram counts are taken from.
@@ -154,9 +154,15 @@ def _of_corpus(docs: DataFrame) -> DataFrame:
 
 
 def identified_documents(docs: DataFrame) -> DataFrame:
-    """Documents whose language could be told, with it in ``lang``."""
-    found = identify_languages(_of_corpus(docs)).where("accepted").select("doc_id", F.col("language").alias("_language")).dropDuplicates(["doc_id"])
-    return docs.join(found.hint("merge"), "doc_id").withColumn("lang", F.col("_language")).select(*docs.columns)
+    """Documents whose language could be told, with it in ``lang``.
+
+    Texts without letters, null ones included, go. Repeated rows stay repeated.
+    """
+    rows = whole_rows(docs)
+    found = identify_languages(_of_corpus(rows.select("doc_id", "doc.text", "doc.lang", "doc.source")))
+    found = found.where("accepted").select("doc_id", "language").dropDuplicates(["doc_id"])
+    named = rows.join(found.hint("merge"), "doc_id").select(F.col("doc").withField("lang", F.col("language")).alias("doc"))
+    return named.select("doc.*")
 
 
 def corpus_languages(spark: SparkSession, tables: str) -> DataFrame:

@@ -35,6 +35,7 @@ from ampgrid.llm.common import (
     local_roots,
     shuffle_width,
     stored,
+    whole_rows,
 )
 from ampgrid.llm.shingles import mixed, shingle_sets
 
@@ -108,9 +109,10 @@ def keep_first_of_group(docs: DataFrame, width: int = 5, percent: int = 80) -> D
 
     Repeated rows of that id all stay; documents without words stay.
     """
-    groups = near_copy_groups(docs, width, percent)
+    rows = whole_rows(docs)
+    groups = near_copy_groups(rows.select("doc_id", "doc.text"), width, percent)
     copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    return rows.join(copies, "doc_id", "left_anti").select("doc.*")
 
 
 _ENTRY = "token long, tile int, key long, n int, parity long"

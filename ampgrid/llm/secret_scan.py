@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ampgrid.llm.common import bound
+from ampgrid.llm.common import bound, whole_rows
 
 
 class Rule(NamedTuple):
@@ -175,19 +175,24 @@ def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
 
     All rows and columns stay; ``n_chars``, if there is one, follows the text.
     """
+    text = F.col("doc.text")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def cut(state: Column, span: Column) -> Column:
-        before = F.substring(F.col("text"), state.at + 1, span.start - state.at)
+        before = F.substring(text, state.at + 1, span.start - state.at)
         return F.when(span.end <= state.at, state).when(span.start < state.at, F.struct(span.end.alias("at"), state.text.alias("text"))).otherwise(
             F.struct(span.end.alias("at"), F.concat(state.text, before, F.lit(mask)).alias("text"))
         )
 
-    rest = lambda s: F.concat(s.text, F.substring(F.col("text"), s.at + 1, F.length("text")))
-    masked = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.aggregate("_spans", start, cut, rest))
-    found = docs.join(secret_spans(docs).withColumnRenamed("spans", "_spans"), "doc_id", "left").withColumn("_masked", masked)
-    lengths = {"n_chars": F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("_masked")).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
-    return found.withColumns(lengths).withColumn("text", F.col("_masked")).select(*docs.columns)
+    rest = lambda s: F.concat(s.text, F.substring(text, s.at + 1, F.length(text)))
+    rows = whole_rows(docs)
+    found = rows.join(secret_spans(rows.select("doc_id", "doc.text")), "doc_id", "left")
+    found = found.withColumn("masked", F.when(F.col("spans").isNull(), text).otherwise(F.aggregate("spans", start, cut, rest)))
+    doc = F.col("doc").withField("text", F.col("masked"))
+    if "n_chars" in docs.columns:
+        length = F.when(F.col("spans").isNull(), F.col("doc.n_chars")).otherwise(F.length("masked"))
+        doc = doc.withField("n_chars", length.cast(docs.schema["n_chars"].dataType))
+    return found.select(doc.alias("doc")).select("doc.*")
 
 
 def corpus_secrets(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,7 +14,7 @@ from collections import deque
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ampgrid.llm.common import stored, words_of
+from ampgrid.llm.common import stored, whole_rows, words_of
 
 #: Hash buckets of a pattern; only one of them is ranked document by document.
 _BUCKETS = 4096
@@ -153,8 +153,10 @@ def _choose(sized: DataFrame, plan: DataFrame) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: every document as many times as it is taken."""
-    copies = mix_sources(docs, F.size(words_of(F.col("text")))).where("copies > 0").select("doc_id", F.col("copies").alias("_copies"))
-    return docs.join(copies.hint("merge"), "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    rows = whole_rows(docs)
+    copies = mix_sources(rows.select("doc_id", "doc.source", "doc.text"), F.size(words_of(F.col("text")))).where("copies > 0")
+    taken = rows.join(copies.select("doc_id", "copies").hint("merge"), "doc_id")
+    return taken.select(F.explode(F.array_repeat("doc", F.col("copies"))).alias("doc")).select("doc.*")
 
 
 def corpus_mix(spark: SparkSession, tables: str) -> DataFrame:
