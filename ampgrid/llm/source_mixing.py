@@ -137,18 +137,27 @@ def _choose(sized: DataFrame, plan: DataFrame) -> DataFrame:
         sized.groupBy("pattern", "bucket").agg(F.sum("size").alias("words"))
         .selectExpr("pattern", "bucket", f"{running} as upto", f"{running} - words as before")
     )
-    placed = sized.join(buckets, ["pattern", "bucket"]).join(plan, "pattern")
+    placed = sized.join(buckets, ["pattern", "bucket"]).join(F.broadcast(plan), "pattern")
     split = placed.where("before < rest and upto > rest").selectExpr(
         "*", "before + sum(size) over (partition by pattern, bucket order by place, doc_id) <= rest as more"
     )
     others = placed.where("not (before < rest and upto > rest)").selectExpr("*", "upto <= rest as more")
     rows = stored(split.unionByName(others).drop("before", "upto", "place", "bucket"), "mix")
+    spark, schema = rows.sparkSession, rows.schema
+    kinds = f"pattern {schema['pattern'].dataType.simpleString()}, gap long, chosen array<{schema['doc_id'].dataType.simpleString()}>"
+    gap = F.first("rest") - F.sum(F.when(F.col("more"), F.col("size")).otherwise(0))
+    state = {tuple(r.pattern): (r.pattern, r.gap, []) for r in rows.groupBy("pattern").agg(gap.alias("gap")).collect()}
+    # One row per pattern: small enough to send to every task.
+    gaps = lambda: F.broadcast(spark.createDataFrame(list(state.values()), kinds))
     for last in [False] * _FILLS + [True]:
-        gaps = rows.groupBy("pattern").agg((F.first("rest") - F.sum(F.when(F.col("more"), F.col("size")).otherwise(0))).alias("gap"))
-        left = rows.where("not more and size > 0").join(gaps, "pattern").where("abs(gap - size) < gap" if last else "size <= gap")
-        best = left.groupBy("pattern").agg(F.min(F.struct(F.abs(F.col("gap") - F.col("size")), "doc_id")).doc_id.alias("best"))
-        rows = rows.join(best, "pattern", "left").withColumn("more", F.col("more") | F.coalesce(F.col("doc_id") == F.col("best"), F.lit(False))).drop("best")
-    return rows.withColumn("copies", F.when(F.col("size") > 0, F.col("whole") + F.col("more").cast("int")).otherwise(0).cast("int"))
+        left = rows.where("not more and size > 0").join(gaps(), "pattern").where("not array_contains(chosen, doc_id)")
+        left = left.where("abs(gap - size) < gap" if last else "size <= gap")
+        best = F.min(F.struct(F.abs(F.col("gap") - F.col("size")).alias("off"), "doc_id", "size")).alias("best")
+        for r in left.groupBy("pattern").agg(best).collect():
+            pattern, gap, chosen = state[tuple(r.pattern)]
+            state[tuple(r.pattern)] = pattern, gap - r.best["size"], [*chosen, r.best["doc_id"]]
+    more = F.col("more") | F.coalesce(F.array_contains("chosen", F.col("doc_id")), F.lit(False))
+    return rows.join(gaps(), "pattern").withColumn("copies", F.when(F.col("size") > 0, F.col("whole") + more.cast("int")).otherwise(0).cast("int"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
