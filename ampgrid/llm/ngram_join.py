@@ -61,7 +61,9 @@ def near_copy_groups(
     ``component_id``, the smallest id reachable by links. Words ignore the case
     of A-Z. Texts shorter than ``width`` words count as one shingle. Null,
     empty and blank texts have no shingles and form their own group. Repeated
-    texts are compared once; other columns are ignored.
+    texts are compared once; other columns are ignored. Rows that repeat an id
+    with another text are compared by their own texts. A text that occurs only
+    in rows without an id is grouped with exact copies alone.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     profiles = stored(docs.mapInArrow(_profiler(width), "doc_id long, n_shingles long, key long"), "profiles")
@@ -271,10 +273,12 @@ def _verifier(width: int, percent: int):
             starts = group_starts([table["component"].to_numpy(), table["tile"].to_numpy()])
             for start, end in zip(starts, [*starts[1:], table.num_rows], strict=True):
                 part = table.slice(start, end - start)
-                sets = list(shingle_sets(part["text"].combine_chunks(), width))
-                a, b = similar_pairs(sets, percent)
+                keys, sets = part["key"].to_numpy(), list(shingle_sets(part["text"].combine_chunks(), width))
+                # Where an id repeats with another text, that text came along.
+                own = [i for i, s in enumerate(sets) if len(s) and _set_key(s) == keys[i]]
+                a, b = similar_pairs([sets[i] for i in own], percent) if len(own) > 1 else ((), ())
                 if len(a):
-                    yield _star(part["key"].to_numpy(), a, b)
+                    yield _star(keys[own], a, b)
 
     return run
 

@@ -74,3 +74,13 @@ def test_keeps_one_of_each_group(spark):
 
 def test_no_documents(spark):
     assert ngram_join.near_copy_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_repeated_id_with_another_text(spark):
+    texts = ["a b c d e f g h", "q r s t u v w x", "q r s t u v w x y", "a b c d e f g h i"]
+    docs = spark.createDataFrame(list(zip([1, 1, 2, 3], texts, strict=True)), "doc_id long, text string")
+    groups = {tuple(r) for r in ngram_join.near_copy_groups(docs, width=3, percent=80).collect()}
+    assert groups == {(1, 6, 1), (2, 7, 1), (3, 7, 1)}
+    docs = docs.where("text != 'a b c d e f g h'")
+    groups = {tuple(r) for r in ngram_join.near_copy_groups(docs, width=3, percent=80).collect()}
+    assert groups == {(1, 6, 1), (2, 7, 1), (3, 7, 3)}
