@@ -80,16 +80,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two long columns ``a`` and ``b``. Returns ``id`` and
     ``component`` (the smallest id reachable) for every linked id. Each round
-    hangs the neighbours of an id under the smallest of them; rounds are
-    logarithmic in practice and every round reads stored files.
+    hangs the neighbours of an id under the smallest of them, until every id
+    hangs under its component's smallest alone; rounds are logarithmic in
+    practice and every round reads stored files.
     """
     edges = stored(_below(links), "links")
-    seen = None
-    while True:
-        digest = edges.select(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if digest[0] == 0 or digest == seen:
-            break
-        seen = digest
+    while not _all_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
         hung = both.join(low, "a")
@@ -100,10 +96,17 @@ def connected_components(links: DataFrame) -> DataFrame:
             _below(hung.select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(low.toDF("a", "b"))),
             "links",
         )
-    roots = edges.groupBy("a").agg(F.min("b").alias("component")).toDF("id", "component")
+    roots = edges.toDF("id", "component")
     return roots.unionByName(roots.select(F.col("component").alias("id"), "component").distinct())
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether each id is either a smallest one or linked to one such id only."""
+    ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("up")).unionByName(edges.select(F.col("b").alias("id"), F.lit(0).alias("up")))
+    open_ = ends.groupBy("id").agg(((F.sum("up") > 0) & (F.count(F.lit(1)) > 1)).alias("open"))
+    return not open_.agg(F.max("open")).first()[0]
+
+
 def _below(links: DataFrame) -> DataFrame:
     """Distinct links, the larger id first, no self links."""
     return (
