@@ -287,9 +287,13 @@ def judged_files(files: DataFrame) -> DataFrame:
 
 def explode_judged(judged_files_df: DataFrame) -> DataFrame:
     """One row per document of judged files, with its parsed tree, error and
-    whether it contributes (good and before the first bad document)."""
+    whether it contributes (good and before the first bad document).
+
+    The outer explode keeps Spark from testing the parsed array below the
+    explode as well, which would parse every document twice.
+    """
     return judged_files_df.select(
-        *FILE_COLUMNS, "first_bad_member", F.explode("docs").alias("d")
+        *FILE_COLUMNS, "first_bad_member", F.explode_outer("docs").alias("d")
     ).select(
         *FILE_COLUMNS, "first_bad_member", "d.member_no", "d.n_bytes", "d.ok", "d.doc", "d.error",
     ).withColumn(
@@ -304,11 +308,15 @@ def judged_documents(files: DataFrame) -> DataFrame:
 
 
 def file_parse_errors(judged_files_df: DataFrame) -> DataFrame:
-    """One row per accepted file with a bad document or unreadable archive."""
-    return judged_files_df.where(F.col("first_bad_member").isNotNull()).select(
-        "path", "feed", "country", F.col("first_bad_member").cast("int").alias("first_bad_member"),
-        F.col("first_error").alias("error"),
-    )
+    """One row per accepted file with a bad document or unreadable archive.
+
+    The error leaves through an outer explode, so that the filter on it stays
+    above the parse instead of repeating it.
+    """
+    found = F.array(F.struct(F.col("first_bad_member").cast("int").alias("first_bad_member"), F.col("first_error").alias("error")))
+    return judged_files_df.select("path", "feed", "country", F.explode_outer(found).alias("found")).select(
+        "path", "feed", "country", "found.*"
+    ).where(F.col("first_bad_member").isNotNull())
 
 
 def parse_error_sample(errors: DataFrame, n: int = 10) -> DataFrame:

@@ -131,30 +131,24 @@ def renewable_share_bands(latest_prices: DataFrame, latest_mix: DataFrame) -> Da
     )
 
 
-def price_generation_match_rate(hourly: DataFrame, prices: DataFrame, mix: DataFrame) -> DataFrame:
+def price_generation_match_rate(prices: DataFrame, mix: DataFrame) -> DataFrame:
     """Per zone: price rows that found a mix at the same instant, and mix
-    instants without any price."""
-    p = hourly.groupBy("country").agg(
-        F.count(F.lit(1)).alias("n_price_rows"),
-        F.count("total_generation_mw").alias("n_matched"),
-    )
-    mix_rows = mix.where(F.col("datetime_utc").isNotNull()).select("country", "datetime_utc")
-    priced = prices.where(F.col("datetime_utc").isNotNull()).select("country", "datetime_utc").distinct()
-    unmatched = mix_rows.join(priced, ["country", "datetime_utc"], "left_anti").groupBy("country").agg(
-        F.count(F.lit(1)).alias("n_mix_unmatched")
-    )
-    m = mix_rows.groupBy("country").agg(F.count(F.lit(1)).alias("n_mix_instants"))
-    countries = prices.select("country").union(mix.select("country")).distinct()
-    out = countries.join(p, "country", "left").join(m, "country", "left").join(unmatched, "country", "left")
-    zero = F.lit(0).cast("long")
-    return out.select(
-        "country",
-        F.coalesce("n_price_rows", zero).alias("n_price_rows"),
-        F.coalesce("n_matched", zero).alias("n_matched"),
-        F.when(F.col("n_price_rows") > 0, F.col("n_matched") * 100.0 / F.col("n_price_rows")).alias("match_pct"),
-        F.coalesce("n_mix_instants", zero).alias("n_mix_instants"),
-        F.coalesce("n_mix_unmatched", zero).alias("n_mix_unmatched"),
-    )
+    instants without any price.
+
+    Prices are counted per instant and meet the mix in one full outer join, so
+    both tables are read once.
+    """
+    priced = prices.groupBy("country", "datetime_utc").agg(F.count(F.lit(1)).alias("n"))
+    mixed = mix.select("country", "datetime_utc", F.col("total_generation_mw").isNotNull().alias("has_total"))
+    instant = F.col("has_total").isNotNull() & F.col("datetime_utc").isNotNull()
+    counts = priced.join(mixed, ["country", "datetime_utc"], "full").groupBy("country").agg(
+        F.sum(F.coalesce("n", F.lit(0))).alias("n_price_rows"),
+        F.sum(F.when(F.col("has_total"), F.coalesce("n", F.lit(0))).otherwise(0)).alias("n_matched"),
+        F.count_if(instant).alias("n_mix_instants"),
+        F.count_if(instant & F.col("n").isNull()).alias("n_mix_unmatched"),
+    )
+    share = F.when(F.col("n_price_rows") > 0, F.col("n_matched") * 100.0 / F.col("n_price_rows"))
+    return counts.select("country", "n_price_rows", "n_matched", share.alias("match_pct"), "n_mix_instants", "n_mix_unmatched")
 
 
 def price_asof_generation(prices: DataFrame, mix: DataFrame, tolerance_minutes: int = 60) -> DataFrame:

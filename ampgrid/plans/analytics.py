@@ -175,7 +175,7 @@ def run_renewable_share_bands(spark: SparkSession, tables_dir: str) -> DataFrame
 def run_price_generation_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many price points found a mix at the same instant, per zone."""
     t = _t(spark, tables_dir)
-    return generation.price_generation_match_rate(t.hourly_market, t.silver_prices, t.generation_mix)
+    return generation.price_generation_match_rate(t.silver_prices, t.generation_mix)
 
 
 def run_renewable_share_at_negative_prices(spark: SparkSession, tables_dir: str) -> DataFrame:

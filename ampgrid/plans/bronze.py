@@ -7,6 +7,7 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ampgrid import schemas
 from ampgrid.functions import is_renewable, production_type_name, trim_code
@@ -204,22 +205,29 @@ def run_full_refresh(spark: SparkSession, tables_dir: str, lake_root: str | None
     return full_refresh(_files(spark, tables_dir), lake)
 
 
+def _both_feeds(prices: DataFrame, generation: DataFrame) -> DataFrame:
+    """Distinct rows of both feeds in one table, named by ``feed``."""
+    return prices.distinct().select(F.lit("prices").alias("feed"), "*").unionByName(
+        generation.distinct().select(F.lit("generation").alias("feed"), "*"), allowMissingColumns=True
+    )
+
+
 def reprocess_days(market_files: DataFrame, days: list) -> DataFrame:
     """Rows the parse of both feeds yields from the accepted files of the
     given landing days alone; each feed's rows distinct."""
     judged = documents.judged_documents(_pick_days(market_files, days or []))
-    p = parsed_points(judged, "prices").distinct()
-    g = parsed_points(judged, "generation").distinct()
-    none = {c: F.lit(None).cast(t) for c, t in
-            [("psr_type", "string"), ("psr_type_name", "string"), ("is_renewable", "boolean"),
-             ("quantity_mw", "double"), ("price_eur_mwh", "double")]}
-    prices_out = p.select(F.lit("prices").alias("feed"), "country", "datetime_utc", "price_eur_mwh",
-                          none["psr_type"].alias("psr_type"), none["psr_type_name"].alias("psr_type_name"),
-                          none["is_renewable"].alias("is_renewable"), none["quantity_mw"].alias("quantity_mw"))
-    gen_out = g.select(F.lit("generation").alias("feed"), "country", "datetime_utc",
-                       none["price_eur_mwh"].alias("price_eur_mwh"), "psr_type", "psr_type_name", "is_renewable",
-                       "quantity_mw")
-    return prices_out.unionByName(gen_out)
+    return _both_feeds(parsed_points(judged, "prices"), parsed_points(judged, "generation"))
+
+
+def staged_days(spark: SparkSession, lake: Lake, days: list) -> DataFrame:
+    """The rows that files of the given landing days contributed to a lake, as
+    ``reprocess_days`` would parse them again."""
+    def rows(feed: str, schema: T.StructType) -> DataFrame:
+        by_day = T.StructType([*schema, T.StructField("dt", T.DateType())])
+        staged = spark.read.schema(by_day).parquet(lake.path("staging", feed))
+        return staged.where(F.col("dt").isin([F.lit(d).cast("date") for d in days]) if days else F.lit(False)).drop("dt")
+
+    return _both_feeds(rows("prices", schemas.PRICES), rows("generation", schemas.GENERATION))
 
 
 def replace_days_in_silver(market_files: DataFrame, days: list, lake: Lake) -> tuple[DataFrame, DataFrame]:
@@ -239,7 +247,7 @@ def run_reprocess_landed_days(spark: SparkSession, tables_dir: str, days: list |
         days = [r.dt for r in files.accepted_files(f).select("dt").distinct().collect()]
     lake = Lake(lake_root or new_run_folder(spark, "reprocess"))
     replace_days_in_silver(f, days, lake)
-    return reprocess_days(f, days)
+    return staged_days(spark, lake, days)
 
 
 def _counted_points(doc: F.Column, feed: F.Column) -> F.Column:
@@ -263,7 +271,9 @@ def validate_landed_files(market_files: DataFrame, quarantine_root: str | None =
     their error) under ``quarantine_root``.
 
     Counts come from each judged file's own row (documents and points are
-    counted in place), so the only join is the one back to the listing.
+    counted in place), so the only join is the one back to the listing. With a
+    quarantine, the verdicts are stored first: the listing and the copies read
+    them instead of parsing all files again.
     """
     judged = documents.judged_files(market_files)
     first_bad = F.col("first_bad_member")
@@ -271,11 +281,16 @@ def validate_landed_files(market_files: DataFrame, quarantine_root: str | None =
         "docs", lambda d: d.getField("error").isNull() & (first_bad.isNull() | (d.getField("member_no") < first_bad))
     )
     summary = judged.select(
-        "path", first_bad.isNotNull().alias("_bad"),
+        "path", first_bad.isNotNull().alias("_bad"), F.col("first_error").alias("_error"),
         F.size("docs").alias("_n_docs"),
         F.aggregate(good_docs, F.lit(0).cast("long"),
                     lambda acc, d: acc + _counted_points(d.getField("doc"), F.col("feed"))).alias("_n_rows"),
     )
+    if quarantine_root:
+        spark = market_files.sparkSession
+        verdicts = new_run_folder(spark, "verdicts")
+        summary.write.parquet(verdicts)
+        summary = spark.read.schema(summary.schema).parquet(verdicts)
     listing = files.accepted_files(market_files).select("path", F.lit(True).alias("_is_accepted"))
     out = (
         market_files.select("path", F.octet_length("content").alias("_len"))
@@ -293,8 +308,7 @@ def validate_landed_files(market_files: DataFrame, quarantine_root: str | None =
         F.coalesce("_n_rows", F.lit(0)).cast("long").alias("n_rows"),
     )
     if quarantine_root:
-        errors = documents.file_parse_errors(judged)
-        bad = market_files.join(errors.select("path", "error"), "path")
+        bad = market_files.join(summary.where("_bad").select("path", F.col("_error").alias("error")), "path")
         copies = bad.select("path", "content").unionByName(
             bad.select(F.concat(F.col("path"), F.lit(".error.txt")).alias("path"),
                        F.encode(F.col("error"), "UTF-8").alias("content"))

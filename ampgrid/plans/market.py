@@ -192,8 +192,17 @@ def run_refresh_marts(spark: SparkSession, tables_dir: str, lake_root: str | Non
 
 
 def run_star_schema_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The thirteen star-schema checks with failure counts."""
-    return marts.star_schema_checks(MarketTables(spark, tables_dir).marts)
+    """The thirteen star-schema checks with failure counts.
+
+    The checks read gold many times, so it is stored first unless it already is.
+    """
+    t = MarketTables(spark, tables_dir)
+    if t.stored:
+        return marts.star_schema_checks(t.marts)
+    lake = _lake(spark, None, "star-schema-checks")
+    hourly = write_and_reload(t.hourly_market, lake.path("gold", "hourly_market"), schemas.HOURLY_MARKET, None)
+    daily = write_and_reload(gold.daily_summary(hourly), lake.path("gold", "daily_summary"), schemas.DAILY_SUMMARY, None)
+    return marts.star_schema_checks(marts.build_marts(hourly, daily))
 
 
 def run_mart_null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
