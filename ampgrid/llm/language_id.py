@@ -13,16 +13,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ampgrid.llm.common import stored, whole_rows
 from ampgrid.llm.shingles import text_slices
 
-#: Documents with a declared language that the trigram counts are taken from.
+#: Documents of each declared language that its trigram counts are taken from.
 TRAINING_ROWS = 5_000
-#: Rarer declared languages than these are left to the origin's evidence.
-_LANGUAGES = 64
+_LETTER = r"[A-Za-z]|[^\x00-\x7F]"
 _BUCKETS = 1 << 14
 #: Trigrams of a text overlap and repeat: more than this many count as this many.
 _MOST_EVIDENCE = 200
@@ -47,31 +47,34 @@ def _trigrams(data: np.ndarray) -> np.ndarray:
 
 def _counter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        declared = np.array(batch["declared"].to_pylist(), object)
+        declared = batch["declared"].dictionary_encode()
+        codes = declared.indices.to_numpy().astype(np.int64)
         for row, data, offsets in text_slices(batch["text"]):
-            names = declared[row : row + len(offsets) - 1]
-            owner = np.repeat(np.arange(len(names)), np.diff(offsets))
-            grams = _trigrams(data)
-            for name in set(names):
-                counts = np.bincount(grams[names[owner] == name], minlength=_BUCKETS)
-                seen = np.flatnonzero(counts)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([name] * len(seen), pa.string()), pa.array(seen), pa.array(counts[seen])], ["declared", "bucket", "n"]
-                )
+            owner = np.repeat(codes[row : row + len(offsets) - 1], np.diff(offsets))
+            seen, counts = np.unique(owner * _BUCKETS + _trigrams(data), return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [declared.dictionary.take(pa.array(seen // _BUCKETS)), pa.array(seen % _BUCKETS), pa.array(counts)], ["declared", "bucket", "n"]
+            )
+
+
+def _training_texts(docs: DataFrame, training_rows: int) -> DataFrame:
+    """About ``training_rows`` texts with letters of each declared language, all
+    if it has fewer: those whose ids have the lowest hashes."""
+    known = docs.where(F.col("declared").isNotNull() & F.col("text").rlike(_LETTER)).select("declared", "text", F.xxhash64("doc_id").alias("place"))
+    languages = known.groupBy("declared").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"))
+    # The lowest hash is always taken, so that no language is left without a text.
+    taken = ((F.col("place") / 2.0**64 + 0.5) * F.col("n") <= training_rows) | (F.col("place") == F.col("first"))
+    return known.join(F.broadcast(languages), "declared").where(taken).select("declared", "text")
 
 
 def trigram_model(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> tuple[list[str], np.ndarray]:
-    """Languages and the log probability of each trigram bucket in them, from a
-    bounded sample of documents that declare a language."""
-    known = docs.where("declared is not null and text is not null")
-    sample = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows).distinct()
-    counts = known.join(F.broadcast(sample), "doc_id").select("declared", "text").mapInArrow(_counter, "declared string, bucket long, n long")
-    rows = stored(counts.where("bucket > 0").groupBy("declared", "bucket").agg(F.sum("n").alias("n")), "trigrams")
-    totals = {r[0]: r[1] for r in rows.groupBy("declared").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "declared").limit(_LANGUAGES).collect()}
-    names = sorted(totals)
+    """All declared languages and the log probability of each trigram bucket in
+    them, from a bounded sample of the documents of each."""
+    counts = _training_texts(docs, training_rows).mapInArrow(_counter, "declared string, bucket long, n long")
+    rows = stored(counts.where("bucket > 0").groupBy("declared", "bucket").agg(F.sum("n").alias("n")), "trigrams").toArrow().combine_chunks()
+    names = sorted(rows["declared"].unique().to_pylist())
     table = np.full((len(names), _BUCKETS), 0.5)
-    for name, bucket, n in rows.where(F.col("declared").isin(names)).collect():
-        table[names.index(name), bucket] += n
+    table[pc.index_in(rows["declared"], pa.array(names, pa.string())).to_numpy(), rows["bucket"].to_numpy()] += rows["n"].to_numpy()
     table = np.log(table / table.sum(axis=1, keepdims=True))
     table[:, 0] = 0
     return names, table.astype(np.float32)

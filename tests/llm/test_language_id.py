@@ -31,3 +31,14 @@ def test_nothing_declared(spark):
     rows = spark.createDataFrame([(1, "a text", None, None)], "doc_id long, text string, declared string, host string")
     assert [tuple(r) for r in language_id.identify_languages(rows).collect()] == [(1, None, 0.0, False)]
     assert language_id.identify_languages(rows.limit(0)).count() == 0
+
+
+def test_rare_languages_are_told_beside_a_common_one(spark):
+    # Made-up languages, each with words of its own.
+    words = {f"l{i:02}": f"{chr(97 + i % 26)}{chr(98 + i // 26)}o" for i in range(70)}
+    rows = [(i, "the weather and this thing with them", "en", None) for i in range(2000)]
+    rows += [(2000 + i, f"{word}ka {word}mi {word}su {word}ka {word}te", name, None) for i, (name, word) in enumerate([*words.items()] * 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    asked = docs.select("doc_id", "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
+    got = {r.doc_id: r.language for r in language_id.identify_languages(asked, training_rows=20).where("accepted").collect()}
+    assert got == {i: name for i, _, name, _ in rows}
