@@ -6,6 +6,8 @@ so only tiles of neighbouring cells meet. Within a pair of tiles the products
 of leading dimensions are summed first; what the remaining dimensions can add
 is at most the product of the two suffix norms, and vectors that can't reach the
 threshold with anything are dropped before the next dimensions.
+
+Each length of vectors has axes and tiles of its own.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,22 +33,23 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
 
     ``vectors`` has ``vec_id`` and ``embedding``. Returns per row ``vec_id``,
     ``n_links`` (other vectors linked directly), ``component_id`` (smallest id
-    reachable) and ``kept`` (whether it is that one). Vectors that are null,
-    empty, zero, of another length than the longest, or that hold null or
-    non-finite components link with nothing. Equal vectors are compared once.
+    reachable) and ``kept`` (whether it is that one). Vectors link only with
+    others of their length; those that are null, empty, zero, or that hold null
+    or non-finite components link with nothing. Equal vectors are compared once.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"))
-    size = vectors.select(F.max(F.size("embedding"))).first()[0] or 0
     fine = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x)) & F.exists("embedding", lambda x: x != 0)
-    valid = vectors.where((F.size("embedding") == max(size, 1)) & fine).withColumn("key", F.xxhash64("embedding"))
+    valid = vectors.where(fine).withColumn("key", F.xxhash64("embedding"))
     members = stored(valid.select("vec_id", "key"), "vector-keys")
     distinct = stored(
         valid.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.first("key").alias("key"), F.count(F.lit(1)).alias("copies")),
         "vectors",
     )
-    axes = _principal_axes(distinct, size)
-    cells = distinct.select("embedding").mapInArrow(_cells(axes, threshold), "cell int").groupBy("cell").count()
-    # Two leading coordinates within [-1, 1] give a fixed number of cells.
+    lengths = distinct.groupBy(F.size("embedding").alias("length")).count()
+    # Vectors that fit into one tile need no axes of their own.
+    axes = {r[0]: _principal_axes(distinct.where(F.size("embedding") == r[0]), r[0]) for r in lengths.where(F.col("count") > _TILE).collect()}
+    cells = distinct.select("embedding").mapInArrow(_cells(axes, threshold), "cell long").groupBy("cell").count()
+    # Two leading coordinates within [-1, 1] give each length a fixed number of cells.
     chunks = {r[0]: -(-r[1] // _TILE) for r in cells.collect()}
     met = stored(
         distinct.mapInArrow(_dealer(axes, threshold, chunks), "one long, other long, tile long, id long, copies long, point binary")
@@ -67,10 +71,20 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     )
 
 
-def _points(batch: pa.RecordBatch, axes: np.ndarray) -> np.ndarray:
+def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Parts of batches whose vectors are equally long, with that length."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch["embedding"]).to_numpy()
+        for length in np.unique(lengths).tolist():
+            yield length, batch.take(pa.array(np.flatnonzero(lengths == length)))
+
+
+def _points(batch: pa.RecordBatch, axes: np.ndarray | None) -> np.ndarray:
+    """Unit vectors, rotated if there are axes."""
     points = batch["embedding"].flatten().to_numpy().reshape(batch.num_rows, -1)
     points = points / np.abs(points).max(axis=1, keepdims=True)
-    return (points / np.linalg.norm(points, axis=1, keepdims=True)) @ axes
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    return points if axes is None else points @ axes
 
 
 def _principal_axes(vectors: DataFrame, size: int) -> np.ndarray:
@@ -78,8 +92,8 @@ def _principal_axes(vectors: DataFrame, size: int) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, size))
-        for batch in batches:
-            points = _points(batch, np.eye(size))
+        for _, batch in _by_length(batches):
+            points = _points(batch, None)
             total += points.T @ points
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(size * size)), pa.array(total.ravel())], ["place", "value"])
 
@@ -87,48 +101,49 @@ def _principal_axes(vectors: DataFrame, size: int) -> np.ndarray:
     total = np.zeros(size * size)
     for place, value in sums:
         total[place] = value
-    return np.linalg.eigh(total.reshape(size, size))[1][:, ::-1].copy() if size else np.zeros((0, 0))
+    return np.linalg.eigh(total.reshape(size, size))[1][:, ::-1].copy()
+
+
+#: More than the cells along one coordinate, and than the tiles of one cell.
+_SIDE = 1 << 8
+_CHUNKS = 1 << 24
 
 
 def _grid(points: np.ndarray, threshold: float) -> np.ndarray:
-    """Cells as wide as similar vectors can lie apart in one coordinate."""
+    """Cells as wide as similar vectors can lie apart in one coordinate, numbered
+    apart for each length of vectors."""
     width = np.sqrt(max(2 - 2 * threshold, 1e-4)) + _SLACK
     lead = np.zeros((len(points), 2))
     lead[:, : points.shape[1]] = points[:, :2]
-    return np.floor((lead + 1) / width).astype(np.int32) + 1
-
-
-_SIDE = 1024
+    cell = np.floor((lead + 1) / width).astype(np.int64) + 1
+    return (points.shape[1] * _SIDE + cell[:, 0]) * _SIDE + cell[:, 1]
 
 
-def _cells(axes: np.ndarray, threshold: float):
+def _cells(axes: dict[int, np.ndarray], threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                cell = _grid(_points(batch, axes), threshold)
-                yield pa.RecordBatch.from_arrays([pa.array(cell[:, 0] * np.int32(_SIDE) + cell[:, 1])], ["cell"])
+        for length, batch in _by_length(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(_grid(_points(batch, axes.get(length)), threshold))], ["cell"])
 
     return run
 
 
-def _dealer(axes: np.ndarray, threshold: float, chunks: dict[int, int]):
+def _dealer(axes: dict[int, np.ndarray], threshold: float, chunks: dict[int, int]):
     """Send each vector to every pair of tiles it takes part in."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, 1024) for b in batches for i in range(0, b.num_rows, 1024)):
-            points = _points(batch, axes)
-            grid = _grid(points, threshold)
-            cell = grid[:, 0].astype(np.int64) * _SIDE + grid[:, 1]
+        for length, batch in _by_length(b.slice(i, 1024) for b in batches for i in range(0, b.num_rows, 1024)):
+            points = _points(batch, axes.get(length))
+            cell = _grid(points, threshold)
             ids, copies = batch["id"].to_numpy(), batch["copies"].to_numpy()
             point = pa.array([p.tobytes() for p in points], pa.binary())
             for own in np.unique(cell):
                 rows = np.flatnonzero(cell == own)
                 # Ids are spread over a cell's tiles by a fixed odd multiplier.
                 mixed = (ids[rows].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)
-                mine = (own << 32) + (mixed % np.uint64(chunks[own])).astype(np.int64)
+                mine = own * _CHUNKS + (mixed % np.uint64(chunks[own])).astype(np.int64)
                 for near in (own + a * _SIDE + b for a in (-1, 0, 1) for b in (-1, 0, 1)):
                     for chunk in range(chunks.get(int(near), 0)):
-                        tile = (near << 32) + chunk
+                        tile = near * _CHUNKS + chunk
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(np.minimum(mine, tile)), pa.array(np.maximum(mine, tile)), pa.array(mine), pa.array(ids[rows]), pa.array(copies[rows]), point.take(pa.array(rows))],
                             ["one", "other", "tile", "id", "copies", "point"],

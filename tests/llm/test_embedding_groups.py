@@ -27,5 +27,24 @@ def test_links_equal_all_cosines(spark, monkeypatch):
         assert r.kept == (r.component_id == r.vec_id)
 
 
+def test_each_length_is_compared_within_itself(spark, monkeypatch):
+    monkeypatch.setattr(embedding_groups, "_TILE", 5)
+    rng = np.random.default_rng(5)
+    rows, expected = [(0, [1.0] * 50 + [None])], {0: (0, 0)}
+    # Eight vectors of each length, every one of them three times.
+    for length in (1, 2, 3, 40):
+        points = np.repeat(rng.normal(size=(8, length)), 3, axis=0)
+        unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+        linked = unit @ unit.T >= 0.95
+        root = np.arange(24)
+        for _ in range(24):
+            root = np.where(linked, root[None, :], 24).min(axis=1)
+        first = len(rows)
+        rows += [(first + i, p.tolist()) for i, p in enumerate(points)]
+        expected |= {first + i: (linked[i].sum() - 1, first + root[i]) for i in range(24)}
+    got = embedding_groups.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == expected
+
+
 def test_no_vectors(spark):
     assert embedding_groups.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
