@@ -9,6 +9,8 @@ these towards those of the whole corpus.
 
 from __future__ import annotations
 
+import html
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +29,10 @@ _BUCKETS = 1 << 14
 #: Trigrams of a text overlap and repeat: more than this many count as this many.
 _MOST_EVIDENCE = 200
 _PRIOR = 20.0
+#: Parts of a page that are not its text. What is never closed lasts to the end.
+_MARKUP = re.compile(r"<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[a-z/!?][^<>]*>", re.I | re.S)
+_DECLARED = r"(?i)<html(?=\s)[^>]*?(?:\s|xml:)lang\s*=\s*[\"']?\s*([a-z]{2,8})"
+_HOST = r"(?i)^\s*[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?([^/?#:]+?)\.?(?:[:/?#]|\s*$)"
 
 
 def _letters() -> np.ndarray:
@@ -168,6 +174,23 @@ def identified_documents(docs: DataFrame) -> DataFrame:
     return named.select("doc.*")
 
 
+def _page_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = [page and html.unescape(_MARKUP.sub(" ", page)) for page in batch["text"].to_pylist()]
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+
+
+def page_evidence(pages: DataFrame) -> DataFrame:
+    """What tells the language of web pages: their text without markup, the
+    language their ``html`` tag declares, without its region, and their host."""
+    found = lambda column, pattern: F.nullif(F.lower(F.regexp_extract(column, pattern, 1)), F.lit(""))
+    columns = pages.select(F.col("page_id").cast("long").alias("doc_id"), F.col("html").alias("text"), found("html", _DECLARED).alias("declared"), found("url", _HOST).alias("host"))
+    return columns.mapInArrow(_page_texts, columns.schema)
+
+
 def corpus_languages(spark: SparkSession, tables: str) -> DataFrame:
-    """Languages of all documents; the source stands for the host."""
-    return identify_languages(_of_corpus(spark.read.parquet(f"{tables}/documents.parquet")))
+    """Languages of all documents, whose source stands for the host, and of all
+    web pages. Documents have a ``doc_id`` and pages a ``page_id``; the other is null."""
+    documents = identify_languages(_of_corpus(spark.read.parquet(f"{tables}/documents.parquet")))
+    pages = identify_languages(stored(page_evidence(spark.read.parquet(f"{tables}/pages.parquet")), "page-texts"))
+    return documents.unionByName(pages.withColumnRenamed("doc_id", "page_id"), allowMissingColumns=True)

@@ -42,3 +42,23 @@ def test_rare_languages_are_told_beside_a_common_one(spark):
     asked = docs.select("doc_id", "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
     got = {r.doc_id: r.language for r in language_id.identify_languages(asked, training_rows=20).where("accepted").collect()}
     assert got == {i: name for i, _, name, _ in rows}
+
+
+def test_pages_give_text_declared_language_and_host(spark):
+    # Made-up pages.
+    page = '<!DOCTYPE html><HTML class="a" lang="de-AT"><script>if (a < b) { run("</p>") }</script><p title="x">Gr&uuml;&szlig;e<!-- <b>no</b> --> 1 < 2</p><style>p {'
+    rows = [(1, "https://me@www.Example.at:80/a?b#c", page), (2, "http://example.co.uk", "<html><p>plain"), (3, None, None), (4, "no address", "")]
+    got = language_id.page_evidence(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.doc_id: (" ".join((r.text or "").split()), r.declared, r.host) for r in got} == {
+        1: ("Grüße 1 < 2", "de", "www.example.at"), 2: ("plain", None, "example.co.uk"), 3: ("", None, None), 4: ("", None, None)
+    }
+
+
+def test_documents_and_pages_of_the_corpus(spark, sf0001):
+    tables = {key: spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")) for key, name in (("doc_id", "documents"), ("page_id", "pages"))}
+    got = language_id.corpus_languages(spark, sf0001).collect()
+    for key, table in tables.items():
+        assert sorted(r[key] for r in got if r[key] is not None) == sorted(r[0] for r in table.select(key).collect())
+    declared = {r.page_id: r.html.split('lang="')[1][:2] for r in tables["page_id"].collect()}
+    right = [r.language == declared[r.page_id] for r in got if r.page_id is not None]
+    assert sum(right) > 0.97 * len(right)
