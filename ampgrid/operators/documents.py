@@ -176,6 +176,8 @@ _TAGS = "|".join(t.replace(".", r"\.") for t in (
     "resolution", "Point", "position", "price.amount", "quantity",
 ))
 _MISSPELT_TAG = rf"(</?(?:[\w.-]+:)?)(?!(?:{_TAGS})[\s/>])(?=(?i:{_TAGS})[\s/>])"
+# Parts of a document that aren't elements. Each runs to its first end mark.
+_ASIDE = r"(?s)<!--.*?-->|<\?.*?\?>|<!\[CDATA\[.*?\]\]>"
 # The last instant that a timestamp can show.
 _LAST_MICROS = 253402300799999999
 
@@ -187,10 +189,17 @@ def _exact_tags(text: Column) -> Column:
 
 
 def _runs_on(text: Column) -> Column:
-    """Whether anything but comments follows the root element."""
-    root = F.regexp_extract(text, r"<([A-Za-z_][^\s/>]*)", 1)
-    rest = F.call_function("substring_index", text, F.concat(F.lit("</"), root), F.lit(-1))
-    return (rest != text) & ~rest.rlike(r"(?s)^\s*>(\s|<!--.*?-->|<\?.*?\?>)*$")
+    """Whether anything but comments and white space follows the root element.
+
+    Comments, instructions and quoted sections are taken out first, wherever
+    they stand, so that a tag named in one isn't taken for the root.
+    """
+    declared = F.when(text.startswith("<?xml "), 2).otherwise(1)
+    asides = (F.locate("<!", text) > 0) | (F.call_function("locate", F.lit("<?"), text, declared) > 0)
+    bare = F.when(asides, F.regexp_replace(text, _ASIDE, "")).otherwise(text)
+    root = F.regexp_extract(bare, r"<([^\s/>!?][^\s/>]*)", 1)
+    rest = F.call_function("substring_index", bare, F.concat(F.lit("</"), root), F.lit(-1))
+    return (rest != bare) & (F.trim(rest, F.lit(" \t\r\n")) != ">")
 
 
 def _instant_micros(start: Column, resolution: Column, position: Column) -> Column:

@@ -52,6 +52,17 @@ def test_odd_documents_neither_stop_nor_vanish(spark):
     assert sorted(r.country for r in points) == ["AA", "AB", "AE"]
 
 
+def test_long_tails_and_comments_parse(spark):
+    found = landed(spark, [
+        GOOD + "\n" * 200_000, GOOD + "<!-- x -->\n" * 50_000, "<!-- has a <Point> -->" + GOOD,
+        "<!-- a -->\n" * 50_000 + GOOD, "<?note <Point> ?>" + GOOD, GOOD + "\n" * 200_000 + "more", GOOD,
+    ])
+    judged = documents.judged_files(found)
+    assert {r.country for r in documents.file_parse_errors(judged).collect()} == {"AF"}
+    points = bronze.parsed_points(documents.explode_judged(judged), "prices").collect()
+    assert sorted(r.country for r in points) == ["AA", "AB", "AC", "AD", "AE", "AG"]
+
+
 def test_storing_again_refreshes_every_table(spark, sf0001, sf001, tmp_path):
     market.run_store_silver_and_gold(spark, sf0001, str(tmp_path / "lake"))
     spark.conf.set(STORED_ROOT_CONF, str(tmp_path / "lake"))
