@@ -14,7 +14,7 @@ import os
 import re
 from base64 import b64decode
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -55,6 +55,21 @@ def _parts(text: str) -> Iterator[tuple[str, bool]]:
     yield text[at:], False
 
 
+def text_encoder(ranks_file: str) -> Callable[[str | None], Iterator[int]]:
+    """What turns a text into the token ids of a byte-level BPE (null: none)."""
+    import tiktoken
+
+    with open(ranks_file, "rb") as f:
+        ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+    encoding, unsplit = (
+        tiktoken.Encoding(os.path.basename(ranks_file), pat_str=split, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+        for split in (SPLIT, r"(?s:.+)")
+    )
+    return lambda text: chain.from_iterable(
+        (unsplit if gap else encoding).encode(part, allowed_special="all") for part, gap in _parts(text or "")
+    )
+
+
 def tokenized_pieces(docs: DataFrame, ranks_file: str, length: int = LENGTH) -> DataFrame:
     """Each document's token ids, closed by id 0, in pieces of at most ``length``.
 
@@ -66,21 +81,13 @@ def tokenized_pieces(docs: DataFrame, ranks_file: str, length: int = LENGTH) ->
     name = os.path.basename(ranks_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        with open(SparkFiles.get(name), "rb") as f:
-            ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-        encoding, unsplit = (
-            tiktoken.Encoding(name, pat_str=split, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
-            for split in (SPLIT, r"(?s:.+)")
-        )
+        encode = text_encoder(SparkFiles.get(name))
         for batch in batches:
             for at in range(0, batch.num_rows, _BATCH_TEXTS):
                 part = batch.slice(at, _BATCH_TEXTS)
                 rows = []
                 for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist(), strict=True):
-                    parts = ((unsplit if gap else encoding).encode(part, allowed_special="all") for part, gap in _parts(text or ""))
-                    ids = np.array([*chain.from_iterable(parts), 0], dtype="<u4")
+                    ids = np.array([*encode(text), 0], dtype="<u4")
                     for start in range(0, len(ids), length):
                         piece = ids[start : start + length]
                         rows.append((doc_id, start, len(piece), len(ids), piece.tobytes()))
