@@ -14,11 +14,11 @@ import argparse
 import inspect
 import sys
 
-from ampgrid.plans import analytics, bronze, ingest, learning, market
+from ampgrid.plans import analytics, bronze, ingest, learning, market, refresh
 from ampgrid.session import LAKE_ROOT_CONF, get_spark
 from ampgrid.streaming import file_ingest, hourly_market, landing_monitor, price_windows
 
-MODULES = (market, analytics, bronze, ingest, learning, file_ingest, hourly_market, landing_monitor, price_windows)
+MODULES = (market, analytics, bronze, ingest, refresh, learning, file_ingest, hourly_market, landing_monitor, price_windows)
 
 
 def jobs() -> dict:

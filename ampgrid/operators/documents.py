@@ -334,18 +334,19 @@ def parse_error_sample(errors: DataFrame, n: int = 10) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy("path")).cast("int").alias("rank"), *errors.columns)
 
 
-def document_points(judged: DataFrame, keep_all_series: bool = True, with_dt: bool = False) -> DataFrame:
+def document_points(judged: DataFrame, keep_all_series: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every point with a value in a known-resolution period of every
-    contributing document, with lineage to file, member, series and period."""
+    contributing document, with lineage to file, member, series and period, and
+    the file's ``carry`` columns (``dt``, ``modification_time``)."""
     good = judged.where(F.col("contributes"))
     series = good.select(
-        "path", "dt", "member_no", "feed", "country",
+        "path", *carry, "member_no", "feed", "country",
         F.posexplode(F.coalesce(F.col("doc.TimeSeries"), F.array())).alias("_s", "s"),
     )
     if not keep_all_series:
         series = series.where(series_counted(F.col("feed"), F.col("s")))
     periods = series.select(
-        "path", "dt", "member_no", "feed", "country", (F.col("_s") + 1).cast("int").alias("series_no"),
+        "path", *carry, "member_no", "feed", "country", (F.col("_s") + 1).cast("int").alias("series_no"),
         F.when(F.col("feed") == "generation", trim_code(F.col("s.MktPSRType.psrType")))
         .alias("psr_code"),
         F.col("s").getField("outBiddingZone_Domain.mRID").isNotNull().alias("is_consumption"),
@@ -353,7 +354,7 @@ def document_points(judged: DataFrame, keep_all_series: bool = True, with_dt: bo
     )
     known = periods.where(known_resolution(F.col("p.resolution")))
     points = known.select(
-        "path", "dt", "member_no", "series_no", (F.col("_p") + 1).cast("int").alias("period_no"), "feed", "country",
+        "path", *carry, "member_no", "series_no", (F.col("_p") + 1).cast("int").alias("period_no"), "feed", "country",
         "psr_code", "is_consumption",
         F.col("p.resolution").alias("resolution"),
         parse_instant(F.col("p.timeInterval.start")).alias("_start"),
@@ -364,11 +365,10 @@ def document_points(judged: DataFrame, keep_all_series: bool = True, with_dt: bo
     # Skipped series are never validated, so their texts may not parse.
     position = F.when(~_bad_int(F.col("pt.position")), F.col("pt.position").try_cast("int"))
     instant = _instant_micros(F.col("_start"), F.col("resolution"), position)
-    out = with_value.select(
+    return with_value.select(
         "path", "member_no", "series_no", "period_no", "feed", "country", "psr_code", "is_consumption",
         "resolution", position.alias("position"),
         F.when(instant.between(0, _LAST_MICROS), F.timestamp_micros(instant)).alias("datetime_utc"),
         F.when(~_bad_number(value_text), value_text.try_cast("double")).alias("value"),
-        "dt",
+        *carry,
     )
-    return out if with_dt else out.drop("dt")

@@ -115,6 +115,25 @@ def merge_latest_generation(current: DataFrame | None, updates: DataFrame) -> Da
     return latest_generation(merged)
 
 
+def merged_with_changes(current: DataFrame, updates: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Keyed latest-wins merge that also says what the updates did to each key.
+
+    ``change`` is 'new' for a key that only the updates have, 'changed' if its
+    value is no longer the current one, 'unchanged' for other keys of the updates,
+    and NULL for keys that they don't have. Rows without a time are ignored.
+    """
+    cols = [*keys, "loaded_at", value]
+    rows = current.select(*cols, F.lit(False).alias("_update")).unionByName(updates.select(*cols, F.lit(True).alias("_update")))
+    delivery = F.struct("loaded_at", value)
+    merged = rows.where(F.col("datetime_utc").isNotNull()).groupBy(*keys).agg(
+        F.max(F.when(~F.col("_update"), delivery)).alias("_old"), F.max(F.when(F.col("_update"), delivery)).alias("_new")
+    ).withColumn("_latest", F.greatest("_old", "_new"))
+    same = F.col("_latest").getField(value).eqNullSafe(F.col("_old").getField(value))
+    change = F.when(F.col("_old").isNull(), "new").when(~same, "changed").otherwise("unchanged")
+    return merged.select(*keys, F.col("_latest").getField(value).alias(value), F.col("_latest.loaded_at").alias("loaded_at"),
+                         F.when(F.col("_new").isNotNull(), change).alias("change"))
+
+
 def production_type_labels(generation_points: DataFrame) -> DataFrame:
     """Every raw production-type code seen, with its trimmed code, name, flag and row count."""
     counts = generation_points.groupBy(F.col("psr_type").alias("raw_code")).agg(F.count("*").alias("n_rows"))

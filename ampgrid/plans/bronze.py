@@ -84,17 +84,17 @@ def run_generation_series_catalog(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
-def parsed_points(judged: DataFrame, feed: str, with_dt: bool = False) -> DataFrame:
-    """Point rows a feed's parse yields, before deduplication (with the
-    landing day ``dt`` of their file when asked)."""
-    pts = documents.document_points(judged.where(F.col("feed") == feed), keep_all_series=False, with_dt=True)
-    lineage = ["dt"] if with_dt else []
+def parsed_points(judged: DataFrame, feed: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Point rows a feed's parse yields, before deduplication, with the
+    ``carry`` columns of their file (``path``, ``dt``, ``modification_time``)."""
+    of_file = tuple(c for c in carry if c != "path")
+    pts = documents.document_points(judged.where(F.col("feed") == feed), keep_all_series=False, carry=of_file)
     if feed == "prices":
-        return pts.select("country", "datetime_utc", F.col("value").alias("price_eur_mwh"), *lineage)
+        return pts.select("country", "datetime_utc", F.col("value").alias("price_eur_mwh"), *carry)
     return pts.select(
         "country", "datetime_utc", F.col("psr_code").alias("psr_type"),
         production_type_name(F.col("psr_code")).alias("psr_type_name"),
-        is_renewable(F.col("psr_code")).alias("is_renewable"), F.col("value").alias("quantity_mw"), *lineage,
+        is_renewable(F.col("psr_code")).alias("is_renewable"), F.col("value").alias("quantity_mw"), *carry,
     )
 
 
@@ -153,7 +153,7 @@ def parse_feeds_to_silver(market_files: DataFrame, lake: Lake, feeds=("prices",
             mine = judged.where(F.col("feed") == feed)
             errors = documents.file_parse_errors(mine).join(mine.select("path", "dt"), "path")
             _write_by_day(errors, lake.path("errors", feed), days)
-            staged = parsed_points(documents.explode_judged(mine), feed, with_dt=True)
+            staged = parsed_points(documents.explode_judged(mine), feed, carry=("dt",))
             _write_by_day(staged, lake.path("staging", feed), days)
     finally:
         judged.unpersist()

@@ -35,9 +35,8 @@ def file_points(files: DataFrame, judged_files: DataFrame | None = None) -> Data
     """Point rows of both feeds under each feed's parse rules, before
     deduplication, with the winning order (modification_time, path)."""
     judged_files = documents.judged_files(files) if judged_files is None else judged_files
-    pts = documents.document_points(documents.explode_judged(judged_files), keep_all_series=False)
-    with_time = pts.join(files.select("path", "modification_time"), "path")
-    return with_time.select(
+    judged = documents.explode_judged(judged_files)
+    return documents.document_points(judged, keep_all_series=False, carry=("modification_time",)).select(
         "feed", "country", "datetime_utc", F.col("psr_code").alias("psr_type"), "value", "path", "modification_time",
     )
 
