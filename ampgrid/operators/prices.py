@@ -347,3 +347,53 @@ def price_convergence_monthly(spread_by_hour: DataFrame, tolerance: float = 0.01
         F.avg("spread").alias("avg_spread"),
     )
     return out.withColumn("converged_pct", F.col("n_converged") * 100.0 / F.col("n_hours"))
+
+
+def storage_revenue(hourly_avg: DataFrame, capacity: int = 4) -> DataFrame:
+    """The most a store of ``capacity`` MWh could have earned per zone and UTC month.
+
+    Each priced hour it may buy or sell 1 MWh; it is empty when a month starts and
+    ends. Going through a month's hours in order, the best income so far is kept for
+    each level of the store. A zone-month has at most 744 hours.
+    """
+    hours = hourly_avg.groupBy("country", month_start("hour_start").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_hours"), F.sort_array(F.collect_list(F.struct("hour_start", "avg_price"))).alias("_hours")
+    )
+    unreachable = F.lit(float("-inf"))
+    start = F.array(F.lit(0.0), *[unreachable] * capacity)
+
+    def after(best: Column, hour: Column) -> Column:
+        price = hour["avg_price"]
+        bought = [unreachable, *(best[level] - price for level in range(capacity))]
+        sold = [*(best[level + 1] + price for level in range(capacity)), unreachable]
+        return F.array(*(F.greatest(best[level], bought[level], sold[level]) for level in range(capacity + 1)))
+
+    return hours.select("country", "month", "n_hours", F.aggregate("_hours", start, after)[0].alias("max_revenue"))
+
+
+def day_ahead_features(hourly_avg: DataFrame, latest_generation: DataFrame) -> DataFrame:
+    """Each zone-hour's price beside what was known before its UTC day began.
+
+    Earlier prices are found without joining the hours to themselves: every hour is
+    also offered to the hours one day and one week after it, and one grouping picks
+    up what arrives.
+    """
+    def offered(days: int, name: str) -> DataFrame:
+        columns = {c: F.lit(None).cast("double") for c in ("price", "price_1d_ago", "price_7d_ago")} | {name: F.col("avg_price")}
+        later = F.col("hour_start") + F.make_dt_interval(F.lit(days))
+        return hourly_avg.select("country", later.alias("hour_start"), *(c.alias(n) for n, c in columns.items()))
+
+    offers = offered(0, "price").unionByName(offered(1, "price_1d_ago")).unionByName(offered(7, "price_7d_ago"))
+    hours = offers.groupBy("country", "hour_start").agg(*(F.max(c).alias(c) for c in ("price", "price_1d_ago", "price_7d_ago")))
+    next_day = lambda time: F.date_add(utc_date(time), 1).alias("_date")
+    price_before = hourly_avg.groupBy("country", next_day("hour_start")).agg(F.avg("avg_price").alias("prev_day_avg_price"))
+    total, renewable = F.sum("quantity_mw"), F.sum(F.when(F.col("is_renewable"), F.col("quantity_mw")).otherwise(0.0))
+    share_before = latest_generation.groupBy("country", next_day("datetime_utc")).agg(
+        F.when(total > 0, 100 * renewable / total).alias("prev_day_renewable_pct")
+    )
+    known = hours.where("price is not null").withColumn("_date", utc_date("hour_start"))
+    known = known.join(price_before, ["country", "_date"], "left").join(share_before, ["country", "_date"], "left")
+    return known.select(
+        "country", "hour_start", "price", hour_of_day("hour_start").alias("hour_of_day"),
+        (F.weekday("_date") + 1).alias("day_of_week"), "price_1d_ago", "price_7d_ago", "prev_day_avg_price", "prev_day_renewable_pct",
+    )

@@ -213,3 +213,20 @@ def run_approx_distinct_instants(spark: SparkSession, tables_dir: str) -> DataFr
     """Row counts and estimated distinct delivery instants per feed and zone."""
     t = _t(spark, tables_dir)
     return history.approx_distinct_instants(t.price_points, t.generation_points)
+
+
+def run_storage_revenue_backtest(spark: SparkSession, tables_dir: str, capacity: int = 4) -> DataFrame:
+    """The most a store could have earned from each zone's prices per month."""
+    return prices.storage_revenue(prices.zone_hourly_averages(_t(spark, tables_dir).latest_prices), capacity)
+
+
+def run_day_ahead_price_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature table for day-ahead price models, from earlier days only."""
+    t = _t(spark, tables_dir)
+    return prices.day_ahead_features(prices.zone_hourly_averages(t.latest_prices), t.latest_generation)
+
+
+def run_upsert_conflict_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys whose latest value a later delivery changed, per feed, zone and day."""
+    t = _t(spark, tables_dir)
+    return history.upsert_conflict_audit(t.price_points, t.generation_points)

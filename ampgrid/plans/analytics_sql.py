@@ -347,3 +347,35 @@ SELECT g.country, g.psr_type, count(*) AS n,
        ELSE power(corr(p.price_eur_mwh, g.quantity_mw), 2) END AS r2
 FROM latest_generation g JOIN latest_prices p ON p.country = g.country AND p.datetime_utc = g.datetime_utc
 GROUP BY 1, 2""")
+
+
+DAY_AHEAD_PRICE_FEATURES_SQL = with_ctes(ZONE_HOURLY_CTE, LATEST_GENERATION_CTE, body="""
+SELECT h.country, h.hour_start AT TIME ZONE 'UTC' AS hour_start, h.avg_price AS price, hour(h.hour_start)::INT AS hour_of_day,
+  isodow(h.hour_start)::INT AS day_of_week, d.avg_price AS price_1d_ago, w.avg_price AS price_7d_ago,
+  p.price AS prev_day_avg_price, g.pct AS prev_day_renewable_pct
+FROM zone_hourly h
+LEFT JOIN zone_hourly d ON d.country = h.country AND d.hour_start = h.hour_start - INTERVAL 24 HOUR
+LEFT JOIN zone_hourly w ON w.country = h.country AND w.hour_start = h.hour_start - INTERVAL 168 HOUR
+LEFT JOIN (SELECT country, CAST(hour_start AS DATE) AS date, avg(avg_price) AS price FROM zone_hourly GROUP BY 1, 2) p
+  ON p.country = h.country AND p.date = CAST(h.hour_start AS DATE) - 1
+LEFT JOIN (
+  SELECT country, CAST(datetime_utc AT TIME ZONE 'UTC' AS DATE) AS date,
+    CASE WHEN sum(quantity_mw) > 0 THEN 100 * coalesce(sum(quantity_mw) FILTER (WHERE is_renewable), 0) / sum(quantity_mw) END AS pct
+  FROM latest_generation GROUP BY 1, 2
+) g ON g.country = h.country AND g.date = CAST(h.hour_start AS DATE) - 1""")
+
+UPSERT_CONFLICT_AUDIT_SQL = f"""
+WITH deliveries AS (
+  SELECT 'prices' AS feed, country, datetime_utc, NULL AS psr_type, loaded_at, max(price_eur_mwh) AS value
+  FROM price_points WHERE datetime_utc IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT 'generation', country, datetime_utc, regexp_replace(psr_type, '^\\s+|\\s+$', '', 'g'), loaded_at, max(quantity_mw)
+  FROM generation_points WHERE datetime_utc IS NOT NULL GROUP BY 1, 2, 3, 4, 5
+), steps AS (
+  SELECT *, value - lag(value) OVER (PARTITION BY feed, country, datetime_utc, psr_type ORDER BY loaded_at) AS step FROM deliveries
+)
+SELECT feed, country, {DATE} AS date, count(DISTINCT (datetime_utc, psr_type)) AS n_keys,
+  count(DISTINCT (datetime_utc, psr_type)) FILTER (WHERE step <> 0) AS n_changed_keys, count(*) FILTER (WHERE step <> 0) AS n_changes,
+  avg(abs(step)) FILTER (WHERE step <> 0) AS mean_abs_change, max(abs(step)) FILTER (WHERE step <> 0) AS max_abs_change,
+  max(loaded_at) FILTER (WHERE step <> 0) AS last_changed_at
+FROM steps GROUP BY 1, 2, 3 HAVING count(*) FILTER (WHERE step <> 0) > 0"""

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from ampgrid import schemas
 from ampgrid.functions import is_renewable, production_type_name, trim_code
-from ampgrid.operators import documents, files
+from ampgrid.operators import documents, fetches, files, history
 from ampgrid.operators.documents import series_counted
 from ampgrid.plans.context import MarketTables
 from ampgrid.plans.jobs import Lake, refresh_marts, report, silver_to_gold
@@ -265,6 +265,21 @@ def _counted_points(doc: F.Column, feed: F.Column) -> F.Column:
     )
 
 
+def file_verdicts(judged: DataFrame) -> DataFrame:
+    """One row per judged file: whether it has a bad document, the first error, and
+    how many documents and point rows it yields, counted in place."""
+    first_bad = F.col("first_bad_member")
+    good_docs = F.filter(
+        "docs", lambda d: d.getField("error").isNull() & (first_bad.isNull() | (d.getField("member_no") < first_bad))
+    )
+    return judged.select(
+        "path", first_bad.isNotNull().alias("_bad"), F.col("first_error").alias("_error"),
+        F.size("docs").alias("_n_docs"),
+        F.aggregate(good_docs, F.lit(0).cast("long"),
+                    lambda acc, d: acc + _counted_points(d.getField("doc"), F.col("feed"))).alias("_n_rows"),
+    )
+
+
 def validate_landed_files(market_files: DataFrame, quarantine_root: str | None = None) -> DataFrame:
     """Classify every landed file as ignored, empty, quarantined or parsed,
     with the documents and point rows it yields; copy quarantined files (and
@@ -275,17 +290,7 @@ def validate_landed_files(market_files: DataFrame, quarantine_root: str | None =
     quarantine, the verdicts are stored first: the listing and the copies read
     them instead of parsing all files again.
     """
-    judged = documents.judged_files(market_files)
-    first_bad = F.col("first_bad_member")
-    good_docs = F.filter(
-        "docs", lambda d: d.getField("error").isNull() & (first_bad.isNull() | (d.getField("member_no") < first_bad))
-    )
-    summary = judged.select(
-        "path", first_bad.isNotNull().alias("_bad"), F.col("first_error").alias("_error"),
-        F.size("docs").alias("_n_docs"),
-        F.aggregate(good_docs, F.lit(0).cast("long"),
-                    lambda acc, d: acc + _counted_points(d.getField("doc"), F.col("feed"))).alias("_n_rows"),
-    )
+    summary = file_verdicts(documents.judged_files(market_files))
     if quarantine_root:
         spark = market_files.sparkSession
         verdicts = new_run_folder(spark, "verdicts")
@@ -322,3 +327,44 @@ def run_validate_landed_files(spark: SparkSession, tables_dir: str, quarantine_r
     """Classify every landed file; copy quarantined ones with their error."""
     root = quarantine_root or new_run_folder(spark, "quarantine")
     return validate_landed_files(_files(spark, tables_dir), root)
+
+
+def run_reconcile_loaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file, its points against those loaded from it into the history."""
+    t = MarketTables.from_inputs(spark, tables_dir)
+    judged = documents.judged_documents(t.market_files)
+    point = ["country", "datetime_utc", "psr_type", "value"]
+
+    def of_feed(rows: DataFrame, feed: str, path: str) -> DataFrame:
+        value, code = ("price_eur_mwh", F.lit(None).cast("string")) if feed == "prices" else ("quantity_mw", trim_code("psr_type"))
+        return rows.select(F.lit(feed).alias("feed"), F.col(path).alias("path"), "country", "datetime_utc", code.alias("psr_type"), F.col(value).alias("value"))
+
+    held = [of_feed(parsed_points(judged, feed, carry=("path",)), feed, "path") for feed in ("prices", "generation")]
+    loaded = of_feed(t.price_points, "prices", "source_file").unionByName(of_feed(t.generation_points, "generation", "source_file"))
+    return history.reconciled_files(
+        held[0].unionByName(held[1]).select("feed", "path", *point), loaded, files.accepted_files(t.market_files), t.market_files
+    )
+
+
+def run_refetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed, zone and delivery days to request again, with the reason.
+
+    Fetched responses count as the files that landing them gives.
+    """
+    t = MarketTables.from_inputs(spark, tables_dir)
+    payloads = fetches.winning_payloads(t.fetch_log).select(
+        "path", F.col("attempted_at").alias("modification_time"), F.octet_length("content").cast("long").alias("length"), "content"
+    )
+    held = t.market_files.unionByName(payloads)
+    # An empty file has no documents to judge, but it is there.
+    of_path = lambda rows, *more: files.accepted_files(rows).select("feed", "country", F.col("dt").alias("day"), *more)
+    judged = of_path(file_verdicts(documents.judged_files(held)), (~F.col("_bad") & (F.col("_n_rows") > 0)).alias("usable"))
+    empty = of_path(held.where("length = 0"), F.lit(False).alias("usable"))
+
+    def loaded(points: DataFrame, feed: str) -> DataFrame:
+        rows = points.select("country", F.col("source_file").alias("path")).distinct()
+        return files.accepted_files(rows.withColumnRenamed("country", "zone")).where(F.col("feed") == feed).select("feed", F.col("zone").alias("country"), F.col("dt").alias("day"))
+
+    return fetches.refetch_plan(
+        loaded(t.price_points, "prices").unionByName(loaded(t.generation_points, "generation")), judged.unionByName(empty), t.fetch_log
+    )

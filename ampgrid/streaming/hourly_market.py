@@ -19,8 +19,10 @@ from pyspark.sql import types as T
 from ampgrid import schemas
 from ampgrid.functions import utc_date
 from ampgrid.operators import documents, gold
+from ampgrid.operators.files import late_landed_files
 from ampgrid.plans.bronze import parsed_points
 from ampgrid.session import new_run_folder, use_utc
+from ampgrid.sources.tables import market_files
 from ampgrid.streaming.common import read_or_empty, run_until_caught_up, table_stream, write_batch
 
 PARTS = ["country", "date"]
@@ -33,10 +35,10 @@ def stored_points(spark: SparkSession, work: str, feed: str) -> DataFrame:
     return read_or_empty(spark, f"{work}/points/{feed}", T.StructType([*schema, *_BATCH]))
 
 
-def update_batch(files: DataFrame, batch_id: int, work: str) -> None:
+def store_points(files: DataFrame, batch_id: int, work: str) -> DataFrame:
+    """Parse a batch of files into the point store; returns the zone-days they touch."""
     spark = files.sparkSession
     judged_files = documents.judged_files(files).persist(StorageLevel.MEMORY_AND_DISK)
-    touched = []
     try:
         errors = documents.file_parse_errors(judged_files).withColumn("batch_id", F.lit(batch_id))
         write_batch(errors, f"{work}/errors", ["batch_id"])
@@ -46,20 +48,39 @@ def update_batch(files: DataFrame, batch_id: int, work: str) -> None:
             write_batch(pts.withColumn("batch_id", F.lit(batch_id)), f"{work}/points/{feed}", [*PARTS, "batch_id"])
     finally:
         judged_files.unpersist()
-    for feed in ("prices", "generation"):
-        stored = stored_points(spark, work, feed).where(F.col("batch_id") == batch_id)
-        touched.append(stored.select(*PARTS).distinct())
-    affected = touched[0].union(touched[1]).distinct()
-    if not affected.take(1):
-        return
+    touched = [stored_points(spark, work, feed).where(F.col("batch_id") == batch_id).select(*PARTS) for feed in ("prices", "generation")]
+    return touched[0].union(touched[1]).distinct()
+
+
+def rebuild_days(days: DataFrame, work: str) -> None:
+    """Replace the gold rows of the given zone-days by those that follow from all
+    stored points. Days without any row now are emptied; other days keep their files."""
+    spark = days.sparkSession
 
     def points_of(feed: str) -> DataFrame:
-        return stored_points(spark, work, feed).join(affected, PARTS, "left_semi").drop("batch_id")
+        return stored_points(spark, work, feed).join(days, PARTS, "left_semi").drop("batch_id")
 
     prices = points_of("prices").select("country", "datetime_utc", "price_eur_mwh").distinct()
     generation = points_of("generation").drop("date").distinct()
     hourly = gold.hourly_market(prices, gold.generation_mix(generation)).withColumn("date", utc_date("datetime_utc"))
+    stored = gold_by_day(spark, work)
+    priced = stored_points(spark, work, "prices").select(*PARTS).distinct()
+    emptied = stored.select(*PARTS).distinct().join(days, PARTS, "left_semi").join(priced, PARTS, "left_anti").collect()
     write_batch(hourly, f"{work}/gold/hourly_market", PARTS)
+    for r in emptied:
+        nothing = spark.createDataFrame([], schemas.HOURLY_MARKET).drop("country")
+        nothing.write.mode("overwrite").parquet(f"{work}/gold/hourly_market/country={r.country}/date={r.date}")
+
+
+def gold_by_day(spark: SparkSession, work: str) -> DataFrame:
+    """The stored gold table with its ``date`` partitions."""
+    return read_or_empty(spark, f"{work}/gold/hourly_market", T.StructType([*schemas.HOURLY_MARKET, _BATCH[0]]))
+
+
+def update_batch(files: DataFrame, batch_id: int, work: str) -> None:
+    affected = store_points(files, batch_id, work)
+    if affected.take(1):
+        rebuild_days(affected, work)
 
 
 def streaming_hourly_market(files_stream: DataFrame, work: str) -> None:
@@ -86,3 +107,25 @@ def run_streaming_hourly_market(spark: SparkSession, tables_dir: str, work: str
                           files_per_batch)
     streaming_hourly_market(stream, work)
     return current_hourly_market(spark, work)
+
+
+def run_hourly_market_by_day(spark: SparkSession, tables_dir: str, zone_days: list | None = None,
+                             work: str | None = None) -> DataFrame:
+    """Build gold from the files that landed in time, then refresh chosen zone-days
+    from all files; returns the whole table with what was ``rebuilt``.
+
+    ``zone_days`` lists (zone, UTC date) pairs, by default all that late files touch.
+    """
+    use_utc(spark)
+    work = work or new_run_folder(spark, "hourly-by-day")
+    landed = market_files(spark, tables_dir)
+    late = late_landed_files(landed).select("path")
+    update_batch(landed.join(late, "path", "left_anti"), 0, work)
+    days = store_points(landed.join(late, "path", "left_semi"), 1, work)
+    if zone_days is not None:
+        days = spark.createDataFrame(zone_days, T.StructType([schemas.HOURLY_MARKET["country"], _BATCH[0]])).distinct()
+    if days.take(1):
+        rebuild_days(days, work)
+    rebuilt = gold_by_day(spark, work).join(days.withColumn("rebuilt", F.lit(True)), PARTS, "left")
+    first, *rest = schemas.HOURLY_MARKET.names
+    return rebuilt.select(first, "date", *rest, F.coalesce("rebuilt", F.lit(False)).alias("rebuilt"))

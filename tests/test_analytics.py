@@ -46,6 +46,8 @@ CASES = [
     ("point_value_conflicts", a.run_point_value_conflicts, sql.POINT_VALUE_CONFLICTS_SQL),
     ("load_latency_by_zone", a.run_load_latency_by_zone, sql.LOAD_LATENCY_BY_ZONE_SQL),
     ("data_freshness", a.run_data_freshness, sql.DATA_FRESHNESS_SQL),
+    ("day_ahead_price_features", a.run_day_ahead_price_features, sql.DAY_AHEAD_PRICE_FEATURES_SQL),
+    ("upsert_conflict_audit", a.run_upsert_conflict_audit, sql.UPSERT_CONFLICT_AUDIT_SQL),
 ]
 
 
