@@ -19,6 +19,11 @@ def _as_of_literal(as_of):
     return F.lit(as_of).cast("timestamp")
 
 
+def first_month(as_of=None, days_back: int = 14) -> F.Column:
+    """The month in which a selection that ends at ``as_of`` begins."""
+    return F.trunc(F.date_sub(F.to_date(_as_of_literal(as_of)), days_back), "month")
+
+
 def _countries_filter(countries) -> F.Column:
     codes = list(dict.fromkeys(countries or []))
     if not codes:

@@ -13,9 +13,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ampgrid import schemas
+from ampgrid.functions import month_start
 from ampgrid.operators import gold, marts, silver
 from ampgrid.session import use_utc
 from ampgrid.sources import tables
@@ -34,17 +37,24 @@ STORED = {
 }
 
 
+# Stored tables that are partitioned by month as well as by zone, with the column
+# that the month is taken from, so that recent days are read alone.
+BY_MONTH = {"hourly_market": "datetime_utc", "daily_summary": "date"}
+
+
 class MarketTables:
     """Input tables of ``tables_dir`` and the frames derived from them."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, lake_root: str | None = None,
-                 stored: frozenset[str] = frozenset(STORED)):
-        """``stored`` names the tables to read from the lake, if there is one."""
+                 stored: frozenset[str] = frozenset(STORED), first_month: Column | None = None):
+        """``stored`` names the tables to read from the lake, if there is one. Earlier
+        months than ``first_month`` of stored gold may be passed over."""
         self.spark = use_utc(spark)
         self.tables_dir = tables_dir.rstrip("/")
         lake_root = lake_root or spark.conf.get(STORED_ROOT_CONF, None)
         self.lake_root = lake_root.rstrip("/") if lake_root else None
         self.stored = stored if self.lake_root else frozenset()
+        self.first_month = first_month
 
     @classmethod
     def from_inputs(cls, spark: SparkSession, tables_dir: str) -> "MarketTables":
@@ -56,7 +66,15 @@ class MarketTables:
         if name not in self.stored:
             return derive()
         rel, schema = STORED[name]
-        return tables.read_table(self.spark, f"{self.lake_root}/{rel}", schema)
+        if name not in BY_MONTH or self.first_month is None:
+            return tables.read_table(self.spark, f"{self.lake_root}/{rel}", schema)
+        by_month = T.StructType([*schema, T.StructField("month", T.DateType())])
+        rows = tables.read_table(self.spark, f"{self.lake_root}/{rel}", by_month)
+        return rows.where(F.col("month") >= self.first_month).drop("month")
+
+    def since(self, first_month: Column) -> "MarketTables":
+        """The same tables for a reader of recent months only."""
+        return MarketTables(self.spark, self.tables_dir, self.lake_root, self.stored, first_month)
 
     # Inputs.
     @cached_property
@@ -112,13 +130,16 @@ class MarketTables:
 
     def store(self, lake_root: str) -> "MarketTables":
         """Write silver (whole-row and latest), then gold, under ``lake_root``,
-        each table replaced and partitioned by zone. Each table is derived from
+        each table replaced and partitioned by zone, gold by month as well. Each table is derived from
         the inputs and the tables stored before it in this run, never from
         those of an earlier run. Returns a view reading the stored tables."""
         root = lake_root.rstrip("/")
         view = self.from_inputs(self.spark, self.tables_dir)
         for name, (rel, _schema) in STORED.items():
-            tables.write_table(getattr(view, name), f"{root}/{rel}")
+            rows, parts = getattr(view, name), "country"
+            if name in BY_MONTH:
+                rows, parts = rows.withColumn("month", month_start(BY_MONTH[name])), ("country", "month")
+            tables.write_table(rows, f"{root}/{rel}", parts)
             view = MarketTables(self.spark, self.tables_dir, root, view.stored | {name})
         return view
 

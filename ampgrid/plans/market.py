@@ -231,12 +231,13 @@ def _latest_instant(t: MarketTables):
     return t.silver_prices.agg(F.max("datetime_utc")).collect()[0][0]
 
 
-def _selection(t: MarketTables, countries, as_of):
+def _selection(t: MarketTables, countries, days_back: int, as_of):
+    """Zones and reference time of a selection, and the tables from its first month on."""
     if countries is None:
         countries = _all_countries(t)
     if as_of is None:
         as_of = _latest_instant(t)
-    return countries, as_of
+    return countries, as_of, t.since(serving.first_month(as_of, days_back))
 
 
 def run_country_options(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,7 +249,7 @@ def run_hourly_slice(spark: SparkSession, tables_dir: str, countries=None, days_
                      as_of=None) -> DataFrame:
     """Recent hourly rows of the chosen zones (all zones and the latest instant by default)."""
     t = MarketTables(spark, tables_dir)
-    countries, as_of = _selection(t, countries, as_of)
+    countries, as_of, t = _selection(t, countries, days_back, as_of)
     return serving.hourly_slice(t.marts["fct_hourly_market"], countries, days_back, as_of)
 
 
@@ -256,7 +257,7 @@ def run_daily_slice(spark: SparkSession, tables_dir: str, countries=None, days_b
                     as_of=None) -> DataFrame:
     """Recent daily summary rows of the chosen zones."""
     t = MarketTables(spark, tables_dir)
-    countries, as_of = _selection(t, countries, as_of)
+    countries, as_of, t = _selection(t, countries, days_back, as_of)
     return serving.daily_slice(t.marts["fct_daily_summary"], countries, days_back, as_of)
 
 
@@ -264,7 +265,7 @@ def run_daily_report(spark: SparkSession, tables_dir: str, countries=None, days_
                      as_of=None) -> DataFrame:
     """The daily slice with display labels, in date then zone order."""
     t = MarketTables(spark, tables_dir)
-    countries, as_of = _selection(t, countries, as_of)
+    countries, as_of, t = _selection(t, countries, days_back, as_of)
     sel = serving.daily_slice(t.marts["fct_daily_summary"], countries, days_back, as_of)
     return serving.daily_report(sel.orderBy("date_day", "country"))
 
@@ -273,7 +274,7 @@ def run_market_kpis(spark: SparkSession, tables_dir: str, countries=None, days_b
                     as_of=None) -> DataFrame:
     """Headline price, share and volatility figures of the selection."""
     t = MarketTables(spark, tables_dir)
-    countries, as_of = _selection(t, countries, as_of)
+    countries, as_of, t = _selection(t, countries, days_back, as_of)
     return serving.market_kpis(
         serving.hourly_slice(t.marts["fct_hourly_market"], countries, days_back, as_of),
         serving.daily_slice(t.marts["fct_daily_summary"], countries, days_back, as_of),
@@ -284,7 +285,7 @@ def run_market_series(spark: SparkSession, tables_dir: str, countries=None, days
                       as_of=None, measure: str = "price") -> DataFrame:
     """Price or share series per zone for the chart of the selection."""
     t = MarketTables(spark, tables_dir)
-    countries, as_of = _selection(t, countries, as_of)
+    countries, as_of, t = _selection(t, countries, days_back, as_of)
     return serving.market_series(serving.hourly_slice(t.marts["fct_hourly_market"], countries, days_back, as_of),
                                  measure)
 

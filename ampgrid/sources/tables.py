@@ -47,8 +47,9 @@ def rebalance_enabled(spark: SparkSession) -> bool:
     return str(spark.conf.get("spark.sql.adaptive.enabled", "true")).lower() == "true"
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = "country", fmt: str = "parquet") -> None:
-    """Replace a whole table. Partitioned by zone unless ``partition_by`` is None.
+def write_table(df: DataFrame, path: str, partition_by: str | tuple[str, ...] | None = "country", fmt: str = "parquet") -> None:
+    """Replace a whole table. Partitioned by zone unless ``partition_by`` names
+    other columns or is None.
 
     A partitioned write is rebalanced first: rows are grouped by zone, and
     adaptive execution splits a large zone over several tasks and merges
@@ -57,11 +58,12 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = "country",
     repartition by zone would funnel a large zone through a single task, so
     without adaptive execution the rows are written where they are.)
     """
-    if partition_by and rebalance_enabled(df.sparkSession):
-        df = df.hint("rebalance", partition_by)
+    parts = (partition_by,) if isinstance(partition_by, str) else partition_by or ()
+    if parts and rebalance_enabled(df.sparkSession):
+        df = df.hint("rebalance", *parts)
     writer = df.write.mode("overwrite").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
+    if parts:
+        writer = writer.partitionBy(*parts)
     writer.save(path)
 
 

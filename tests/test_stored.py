@@ -35,3 +35,21 @@ def test_selection_prunes_zone_partitions_of_stored_tables(spark, sf001, scratch
     scans = [line for line in plan.split("\n") if "PartitionFilters" in line]
     assert scans and all("country" in line and "DE" in line for line in scans), scans
     assert rows and {r.country for r in rows} == {"DE"}
+
+
+def test_selection_reads_recent_months_only(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.1"
+    chosen = {"countries": ["DE", "EC"], "as_of": "2025-11-05 12:00:00"}
+    runs = (market.run_hourly_slice, market.run_daily_slice, market.run_market_series)
+    derived = [rows_of_spark(run(spark, tables, **chosen)) for run in runs]
+    market.run_store_silver_and_gold(spark, tables, scratch)
+    spark.conf.set(STORED_ROOT_CONF, scratch)
+    try:
+        for run, expected in zip(runs, derived):
+            got = run(spark, tables, **chosen)
+            scan = next(line for line in got._jdf.queryExecution().executedPlan().toString().split("\n") if "PartitionFilters" in line)
+            assert "month" in scan.split("PartitionFilters")[1].split("PushedFilters")[0]
+            assert expected
+            assert_same_rows(rows_of_spark(got), expected)
+    finally:
+        spark.conf.unset(STORED_ROOT_CONF)
