@@ -15,7 +15,7 @@ from re import _constants as op  # the parsed form of a pattern has no public mo
 from re import _parser
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ampgrid.llm.common import bound, whole_rows
@@ -34,7 +34,11 @@ RULES = {
     "assign": Rule(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     "access": Rule(r"AKIA[A-Z0-9]+", 0, 16),
     "hex": Rule(r"[0-9a-f]{32,}"),
-    "private_key": Rule(r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    # Up to the end line or, in a key cut short, to the end of its base64 lines.
+    "private_key": Rule(
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+        r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----|(?:\s*+[A-Za-z0-9+/=]{16,}+)*+)"
+    ),
     "code_host": Rule(r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     "chat": Rule(r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     "signed_token": Rule(r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
@@ -122,75 +126,90 @@ def candidates(index: DataFrame, rules: dict[str, Rule] = RULES) -> DataFrame:
 
 
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
+_MATCHES = "array<struct<rank:int,kind:string,nth:int,gap:int,length:int,long:boolean>>"
+#: Texts are cut in blocks of so many characters before secrets are taken out.
+_BLOCK = 1000
 
 
 def _matches(text: Column, name: str, rule: Rule, rank: int) -> Column:
-    """Leftmost non-overlapping matches of a rule as spans, in code points."""
-    pattern = F.lit(rule.pattern)
-    total = lambda parts, n: F.aggregate(F.slice(parts, 1, n), F.lit(0), lambda a, p: a + F.length(p))
-
-    def spans(found: Column) -> Column:
-        between = F.split(text, rule.pattern, -1)
-        return bound(F.struct(between.alias("gaps"), F.regexp_extract_all(text, pattern, F.lit(rule.value_group)).alias("values")), lambda x: F.filter(
-            F.transform(found, lambda m, i: F.when(F.length(F.get(x.values, i)) >= rule.min_length, bound(
-                total(x.gaps, i + 1) + total(found, i),
-                lambda start: F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(m)).alias("end"), F.lit(name).alias("kind")),
-            ))),
-            lambda s: s.isNotNull(),
-        ))
-
-    none = F.array().cast(_SPANS)
-    return bound(F.regexp_extract_all(text, pattern, F.lit(0)), lambda found: F.when(F.size(found) > 0, spans(found).cast(_SPANS)).otherwise(none))
-
-
-def secret_spans(docs: DataFrame, rules: dict[str, Rule] = RULES) -> DataFrame:
-    """Secrets of each document: ``doc_id`` and ``spans``, an array of
-    (start, rank, end, kind) in order; only documents that have any.
-
-    Positions are code points, the end exclusive. Null texts hold none. Rows
-    that repeat an id must repeat its text and are reported once.
+    """Leftmost non-overlapping matches of a rule: the length of each, that of the
+    text before it since the last one, and whether its value is long enough."""
+    gaps = F.split(text, rule.pattern, -1)
+    values = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.value_group))
+    listed = lambda found: bound(F.struct(gaps.alias("gaps"), values.alias("values")), lambda x: F.transform(found, lambda m, i: F.struct(
+        F.lit(rank).alias("rank"), F.lit(name).alias("kind"), i.alias("nth"), F.length(F.get(x.gaps, i)).alias("gap"), F.length(m).alias("length"),
+        (F.length(F.get(x.values, i)) >= rule.min_length).alias("long"),
+    )))
+    none = F.array().cast(_MATCHES)
+    return bound(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)), lambda found: F.when(F.size(found) > 0, listed(found).cast(_MATCHES)).otherwise(none))
+
+
+def _span_rows(docs: DataFrame, rules: dict[str, Rule]) -> DataFrame:
+    """Each secret as a row (``doc_id``, ``start``, ``rank``, ``end``, ``kind``).
+
+    Positions are running sums of lengths over the rows of a document's matches, so
+    the work grows in proportion to these, however many one text has.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     ranks = {name: i for i, name in enumerate(rules)}
     indexed = {n for n, r in rules.items() if required_strings(r.pattern)}
     whole = [_matches(F.col("text"), n, r, ranks[n]) for n, r in rules.items() if n not in indexed]
     some = [
-        F.when(F.array_contains("rules", n), _matches(F.col("text"), n, r, ranks[n])).otherwise(F.array().cast(_SPANS))
+        F.when(F.array_contains("rules", n), _matches(F.col("text"), n, r, ranks[n])).otherwise(F.array().cast(_MATCHES))
         for n, r in rules.items()
         if n in indexed
     ]
     # A text goes to its candidates by shuffle: the candidates grow with the corpus.
-    verified = docs.join(candidates(postings(docs, rules), rules).hint("merge"), "doc_id").select("doc_id", F.concat(*some).alias("spans"))
-    scanned = docs.select("doc_id", F.concat(F.array().cast(_SPANS), *whole).alias("spans"))
+    verified = docs.join(candidates(postings(docs, rules), rules).hint("merge"), "doc_id").select("doc_id", "row", F.explode(F.concat(*some)).alias("m"))
+    scanned = docs.select("doc_id", "row", F.explode(F.concat(F.array().cast(_MATCHES), *whole)).alias("m"))
+    so_far = Window.partitionBy("doc_id", "row", "rank").orderBy("nth")
+    rows = verified.unionByName(scanned).select("doc_id", "row", "m.*").repartition("doc_id")
     return (
-        verified.unionByName(scanned)
-        .where(F.size("spans") > 0)
-        .groupBy("doc_id")
-        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("spans")))).alias("spans"))
+        rows.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far).cast("int"))
+        .where("long")
+        .select("doc_id", (F.col("end") - F.col("length")).alias("start"), "rank", "end", "kind")
+        .distinct()
     )
 
 
+def secret_spans(docs: DataFrame, rules: dict[str, Rule] = RULES) -> DataFrame:
+    """Secrets of each document: ``doc_id`` and ``spans``, an array of
+    (start, rank, end, kind) in order; only documents that have any.
+
+    Positions are code points, the end exclusive. Null texts hold none. Rows
+    that repeat an id must repeat its text and are reported once.
+    """
+    return _span_rows(docs, rules).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "rank", "end", "kind"))).alias("spans"))
+
+
 def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """Replace every secret by ``mask``; overlapping secrets become one.
 
     All rows and columns stay; ``n_chars``, if there is one, follows the text.
     """
     text = F.col("doc.text")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    rows = whole_rows(docs)
+    # What stays before each secret: from the furthest end so far to its start.
+    earlier = Window.partitionBy("doc_id").orderBy("start", "end", "rank").rowsBetween(Window.unboundedPreceding, -1)
+    spans = _span_rows(rows.select("doc_id", "doc.text"), RULES).withColumn("from", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+    kept = spans.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.when(F.col("start") >= F.col("from"), F.struct("from", F.col("start").alias("to"))))).alias("kept"),
+        F.max("end").alias("last"),
+    )
 
-    def cut(state: Column, span: Column) -> Column:
-        before = F.substring(text, state.at + 1, span.start - state.at)
-        return F.when(span.end <= state.at, state).when(span.start < state.at, F.struct(span.end.alias("at"), state.text.alias("text"))).otherwise(
-            F.struct(span.end.alias("at"), F.concat(state.text, before, F.lit(mask)).alias("text"))
-        )
+    def part(blocks: Column, start: Column, end: Column) -> Column:
+        """The characters from ``start`` to ``end``, looked up in their blocks only."""
+        first = F.floor(start / _BLOCK).cast("int")
+        held = F.array_join(F.slice(blocks, first + 1, F.floor(end / _BLOCK).cast("int") - first + 1), "")
+        return held.substr(start - first * _BLOCK + 1, end - start)
 
-    rest = lambda s: F.concat(s.text, F.substring(text, s.at + 1, F.length(text)))
-    rows = whole_rows(docs)
-    found = rows.join(secret_spans(rows.select("doc_id", "doc.text")), "doc_id", "left")
-    found = found.withColumn("masked", F.when(F.col("spans").isNull(), text).otherwise(F.aggregate("spans", start, cut, rest)))
+    masked = bound(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), F.lit(0)), lambda blocks: F.concat(
+        F.array_join(F.transform("kept", lambda k: part(blocks, k["from"], k["to"])), mask), F.lit(mask), part(blocks, F.col("last"), F.length(text))
+    ))
+    found = rows.join(kept, "doc_id", "left").withColumn("masked", F.when(F.col("kept").isNull(), text).otherwise(masked))
     doc = F.col("doc").withField("text", F.col("masked"))
     if "n_chars" in docs.columns:
-        length = F.when(F.col("spans").isNull(), F.col("doc.n_chars")).otherwise(F.length("masked"))
+        length = F.when(F.col("kept").isNull(), F.col("doc.n_chars")).otherwise(F.length("masked"))
         doc = doc.withField("n_chars", length.cast(docs.schema["n_chars"].dataType))
     return found.select(doc.alias("doc")).select("doc.*")
 
