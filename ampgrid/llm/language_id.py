@@ -110,6 +110,12 @@ def _normal(weights: Column) -> Column:
     return F.transform(weights, lambda w: w / F.aggregate(weights, F.lit(0.0), lambda a, b: a + b))
 
 
+def _counts(grouped: DataFrame, *by: str) -> DataFrame:
+    """Documents of each language in a group, as ``counts`` in the languages' order."""
+    sums = grouped.groupBy(*by, "place").agg(F.sum("n").alias("n")).groupBy(*by)
+    return sums.agg(F.sort_array(F.collect_list(F.struct("place", "n"))).getField("n").alias("counts"))
+
+
 def identify_languages(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
     """The language of each document and how sure it is.
 
@@ -117,41 +123,42 @@ def identify_languages(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> D
     ``host``; all but the id may be null, which is no evidence. Returns
     ``doc_id``, ``language``, ``probability`` and ``accepted``: texts without
     letters are never accepted, others if one language is likelier than all
-    others together. Without any declared language nothing is identified.
+    others together; of equally likely ones the first by name is taken. Without any
+    declared language nothing is identified.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text", "declared", "host")
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.translate("declared", "\x1f", " ").alias("declared"), "host")
     names, table = trigram_model(docs, training_rows)
     if not names:
         return docs.select("doc_id", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("probability"), F.lit(False).alias("accepted"))
     scored = stored(docs.mapInArrow(_scorer(table), "doc_id long, declared string, host string, letters long, likelihood array<double>"), "languages")
     scored = scored.withColumn("suffix", F.regexp_extract(F.coalesce("host", F.lit("")), r"\.([A-Za-z]+)$", 1))
-    shares = F.transform("likelihood", F.exp)
-    weighed = scored.where("letters > 0").withColumn("share", shares).withColumn("share", _normal(F.col("share")))
-    sums = [F.sum(F.col("share")[i]).alias(f"n{i}") for i in range(len(names))]
-    grouped = stored(weighed.groupBy("host", "suffix", "declared").agg(*sums), "languages")
-    again = [F.sum(f"n{i}").alias(f"n{i}") for i in range(len(names))]
-    counts = F.array(*(f"n{i}" for i in range(len(names))))
-    whole = np.array(list(grouped.agg(*again).first()), float) if grouped.take(1) else np.ones(len(names))
-    overall = (whole + 1) / (whole + 1).sum()
+    # Sums are taken by rows of one language each, so the plan has one size for any number of them.
+    shares = _normal(F.transform("likelihood", F.exp))
+    weighed = scored.where("letters > 0").select("host", "suffix", "declared", F.posexplode(shares).alias("place", "n"))
+    grouped = stored(weighed.groupBy("host", "suffix", "declared", "place").agg(F.sum("n").alias("n")), "languages")
+    whole = np.zeros(len(names))
+    for place, n in grouped.groupBy("place").agg(F.sum("n")).collect():  # one row a language
+        whole[place] = n
+    if not whole.any():
+        whole += 1
+    overall = F.lit((whole + 1) / (whole + 1).sum())
     shrunk = lambda n, prior: _normal(F.zip_with(n, prior, lambda a, p: a + _PRIOR * p))
-    by_suffix = grouped.groupBy("suffix").agg(*again).select("suffix", shrunk(counts, F.array(*map(F.lit, overall.tolist()))).alias("suffix_prior"))
-    by_host = grouped.groupBy("host", "suffix").agg(*again).join(by_suffix, "suffix").select(F.col("host").alias("_host"), shrunk(counts, F.col("suffix_prior")).alias("prior"))
+    by_suffix = _counts(grouped, "suffix").select("suffix", shrunk(F.col("counts"), overall).alias("suffix_prior"))
+    by_host = _counts(grouped, "host", "suffix").join(by_suffix, "suffix").select(F.col("host").alias("_host"), shrunk(F.col("counts"), F.col("suffix_prior")).alias("prior"))
     # How often documents of each language declare this one, smoothed.
-    of_language = F.array(*map(F.lit, (whole + _PRIOR).tolist()))
-    by_declared = grouped.where("declared is not null").groupBy("declared").agg(*again).select(
-        F.col("declared").alias("_declared"), F.zip_with(counts, of_language, lambda a, n: (a + 0.5) / n).alias("declares")
+    by_declared = _counts(grouped.where("declared is not null"), "declared").select(
+        F.col("declared").alias("_declared"), F.zip_with("counts", F.lit(whole + _PRIOR), lambda a, n: (a + 0.5) / n).alias("declares")
     )
-    flat = F.array(*[F.lit(1.0)] * len(names))
     fused = (
         scored.join(by_host, F.col("host").eqNullSafe(F.col("_host")), "left")
         .join(by_declared, F.col("declared") == F.col("_declared"), "left")
-        .withColumn("weight", F.zip_with(F.coalesce("prior", F.array(*map(F.lit, overall.tolist()))), F.coalesce("declares", flat), lambda a, b: a * b))
+        .withColumn("weight", F.zip_with(F.coalesce("prior", overall), F.coalesce("declares", F.lit(np.ones(len(names)))), lambda a, b: a * b))
         .withColumn("weight", F.zip_with("weight", "likelihood", lambda w, x: F.log(w) + x))
         .withColumn("weight", F.transform("weight", lambda w: F.exp(w - F.array_max("weight"))))
         .withColumn("weight", _normal(F.col("weight")))
     )
     best = F.array_max("weight")
-    named = F.array(*map(F.lit, names))
+    named = F.split(F.lit("\x1f".join(names)), "\x1f")
     return fused.select(
         "doc_id", F.get(named, F.array_position("weight", best).cast("int") - 1).alias("language"), best.alias("probability"),
         ((F.col("letters") > 0) & (best > 0.5)).alias("accepted"),

@@ -44,6 +44,16 @@ def test_rare_languages_are_told_beside_a_common_one(spark):
     assert got == {i: name for i, _, name, _ in rows}
 
 
+def test_plan_has_one_size_for_any_number_of_languages(spark):
+    def plan(n):
+        rows = [(i, f"the weather {chr(97 + i % 26)}{chr(97 + i // 26 % 26)}o", f"v{i}", "h") for i in range(n)]
+        found = language_id.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, declared string, host string"))
+        assert found.count() == n
+        return len(found._jdf.queryExecution().analyzed().treeString().splitlines())
+
+    assert plan(5) == plan(600)
+
+
 def test_pages_give_text_declared_language_and_host(spark):
     # Made-up pages.
     page = '<!DOCTYPE html><HTML class="a" lang="de-AT"><script>if (a < b) { run("</p>") }</script><p title="x">Gr&uuml;&szlig;e<!-- <b>no</b> --> 1 < 2</p><style>p {'
