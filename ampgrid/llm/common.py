@@ -22,6 +22,24 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Keys with more than this share of all rows count as heavy. There can be no more of
+#: them than its inverse, so they fit a broadcast.
+HEAVY_SHARE = 1e-4
+
+
+def with_values(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """Join each row to its key's value, whatever share of the rows one key has.
+
+    ``values`` has one row for each key of ``rows`` and the number ``n`` of its rows.
+    Heavy keys are joined where their rows are, the others by shuffle.
+    """
+    total = values.agg(F.sum("n")).first()[0] or 0
+    heavy = F.col("n") > total * HEAVY_SHARE
+    few = F.broadcast(values.where(heavy).drop("n"))
+    rest = rows.join(few.select(key), key, "left_anti").join(values.where(~heavy).drop("n"), key)
+    return rows.join(few, key).unionByName(rest)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -36,6 +36,7 @@ from ampgrid.llm.common import (
     shuffle_width,
     stored,
     whole_rows,
+    with_values,
 )
 from ampgrid.llm.shingles import mixed, shingle_sets
 
@@ -98,10 +99,13 @@ def near_copy_groups(
         .mapInArrow(_verifier(width, percent), "a long, b long")
     )
     groups = connected_components(links).withColumnRenamed("id", "key").withColumnRenamed("component", "root")
-    rooted = profiles.join(groups, "key", "left").withColumn("root", F.coalesce("root", "key"))
-    rooted = stored(rooted.select("doc_id", "n_shingles", "root"), "rooted")
-    lowest = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return rooted.join(lowest, "root", "left").select(
+    # Each text's group first, then each row's text: both may be shared by very many.
+    texts = profiles.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("lowest"), F.count(F.lit(1)).alias("copies"))
+    texts = stored(texts.join(groups, "key", "left").withColumn("root", F.coalesce("root", "key")), "texts")
+    lowest = texts.groupBy("root").agg(F.min("lowest").alias("component_id"), F.count(F.lit(1)).alias("n"))
+    named = stored(with_values(texts, lowest, "root").select("key", "component_id", F.col("copies").alias("n")), "groups")
+    found = with_values(profiles.where("key is not null"), named, "key")
+    return found.unionByName(profiles.where("key is null"), allowMissingColumns=True).select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
