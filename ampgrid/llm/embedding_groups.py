@@ -5,7 +5,8 @@ variance. Vectors whose leading coordinates lie too far apart can't be similar,
 so only tiles of neighbouring cells meet. Within a pair of tiles the products
 of leading dimensions are summed first; what the remaining dimensions can add
 is at most the product of the two suffix norms, and vectors that can't reach the
-threshold with anything are dropped before the next dimensions.
+threshold with anything are dropped before the next dimensions. Those left are
+judged by the products of the vectors as given, not as rotated.
 
 Each length of vectors has axes and tiles of its own.
 """
@@ -13,6 +14,7 @@ Each length of vectors has axes and tiles of its own.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -35,40 +37,37 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     ``n_links`` (other vectors linked directly), ``component_id`` (smallest id
     reachable) and ``kept`` (whether it is that one). Vectors link only with
     others of their length; those that are null, empty, zero, or that hold null
-    or non-finite components link with nothing. Equal vectors are compared once.
+    or non-finite components, and those without an id, link with nothing. Equal
+    vectors are compared once. Repeated rows come back as often as they occur and
+    are links of each other; different vectors under one id share its links.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"))
-    fine = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x)) & F.exists("embedding", lambda x: x != 0)
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
+    fine = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False)) & F.col("vec_id").isNotNull()
     valid = vectors.where(fine).withColumn("key", F.xxhash64("embedding"))
     members = stored(valid.select("vec_id", "key"), "vector-keys")
     distinct = stored(
         valid.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.first("key").alias("key"), F.count(F.lit(1)).alias("copies")),
         "vectors",
     )
-    lengths = distinct.groupBy(F.size("embedding").alias("length")).count()
-    # Vectors that fit into one tile need no axes of their own.
-    axes = {r[0]: _principal_axes(distinct.where(F.size("embedding") == r[0]), r[0]) for r in lengths.where(F.col("count") > _TILE).collect()}
-    cells = distinct.select("embedding").mapInArrow(_cells(axes, threshold), "cell long").groupBy("cell").count()
-    # Two leading coordinates within [-1, 1] give each length a fixed number of cells.
-    chunks = {r[0]: -(-r[1] // _TILE) for r in cells.collect()}
+    axes = _principal_axes(distinct)
+    # The leading coordinates of unit vectors give each length a fixed number of cells.
+    cells = distinct.select("embedding").mapInArrow(_cells(axes, threshold), "cell long").groupBy("cell").count().toArrow()
+    tiles = _tiles(cells["cell"].to_numpy(), cells["count"].to_numpy())
     met = stored(
-        distinct.mapInArrow(_dealer(axes, threshold, chunks), "one long, other long, tile long, id long, copies long, point binary")
+        distinct.mapInArrow(_dealer(axes, threshold, tiles), "one long, other long, tile long, id long, copies long, point binary")
         .repartition(shuffle_width(vectors.sparkSession), "one", "other")
         .sortWithinPartitions("one", "other")
-        .mapInArrow(_comparer(threshold), "id long, n long, root long"),
+        .mapInArrow(_comparer(axes, threshold), "id long, n long, root long"),
         "vector-links",
     )
     links = met.groupBy("id").agg(F.sum("n").alias("n"))
     groups = connected_components(met.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("component", "low")
     known = distinct.select("id", "key", "copies").join(links, "id", "left").join(groups, "id", "left")
     known = known.select("key", F.coalesce("low", "id").alias("low"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    found = members.join(known, "key").select("vec_id", "n_links", "low")
-    return vectors.select("vec_id").join(found, "vec_id", "left").select(
-        "vec_id",
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("low", "vec_id").alias("component_id"),
-        F.coalesce(F.col("low") == F.col("vec_id"), F.lit(True)).alias("kept"),
-    )
+    found = members.join(known, "key").select("vec_id", "n_links", F.col("low").alias("component_id"))
+    alone = vectors.where(~fine).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    return found.unionByName(alone).withColumn("kept", F.col("component_id").eqNullSafe(F.col("vec_id")))
 
 
 def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -79,75 +78,119 @@ def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Reco
             yield length, batch.take(pa.array(np.flatnonzero(lengths == length)))
 
 
-def _points(batch: pa.RecordBatch, axes: np.ndarray | None) -> np.ndarray:
-    """Unit vectors, rotated if there are axes."""
+def _units(batch: pa.RecordBatch) -> np.ndarray:
     points = batch["embedding"].flatten().to_numpy().reshape(batch.num_rows, -1)
     points = points / np.abs(points).max(axis=1, keepdims=True)
-    points /= np.linalg.norm(points, axis=1, keepdims=True)
-    return points if axes is None else points @ axes
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
-def _principal_axes(vectors: DataFrame, size: int) -> np.ndarray:
-    """Orthonormal axes by falling variance, from sums over all vectors."""
+def _principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """Orthonormal axes by falling variance for each length, from sums over all vectors."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
-        for _, batch in _by_length(batches):
-            points = _points(batch, None)
-            total += points.T @ points
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size * size)), pa.array(total.ravel())], ["place", "value"])
-
-    sums = vectors.select("embedding").mapInArrow(run, "place long, value double").groupBy("place").sum("value").collect()
-    total = np.zeros(size * size)
-    for place, value in sums:
-        total[place] = value
-    return np.linalg.eigh(total.reshape(size, size))[1][:, ::-1].copy()
-
-
+        totals: dict[int, np.ndarray] = {}
+        for length, batch in _by_length(batches):
+            points = _units(batch)
+            totals[length] = totals.get(length, 0) + points.T @ points
+        for length, total in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(total.size, length)), pa.array(np.arange(total.size)), pa.array(total.ravel())], ["length", "place", "value"])
+
+    sums = vectors.select("embedding").mapInArrow(run, "length long, place long, value double").groupBy("length", "place").agg(F.sum("value").alias("value")).toArrow()
+    lengths, places, values = (sums[c].to_numpy() for c in ("length", "place", "value"))
+    axes = {}
+    for length in np.unique(lengths).tolist():
+        total = np.zeros(length * length)
+        total[places[lengths == length]] = values[lengths == length]
+        axes[length] = np.linalg.eigh(total.reshape(length, length))[1][:, ::-1].copy()
+    return axes
+
+
+#: Leading coordinates that cells may divide.
+_LEAD = 4
 #: More than the cells along one coordinate, and than the tiles of one cell.
-_SIDE = 1 << 8
+_SIDE = 1 << 5
 _CHUNKS = 1 << 24
+_STEPS = _SIDE ** np.arange(_LEAD)[::-1]
 
 
-def _grid(points: np.ndarray, threshold: float) -> np.ndarray:
-    """Cells as wide as similar vectors can lie apart in one coordinate, numbered
-    apart for each length of vectors."""
-    width = np.sqrt(max(2 - 2 * threshold, 1e-4)) + _SLACK
-    lead = np.zeros((len(points), 2))
-    lead[:, : points.shape[1]] = points[:, :2]
-    cell = np.floor((lead + 1) / width).astype(np.int64) + 1
-    return (points.shape[1] * _SIDE + cell[:, 0]) * _SIDE + cell[:, 1]
+def _grid(points: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Cell of each rotated vector, numbered apart for each length, and its place
+    within the cell from 0 to 1. Cells are at least as wide as similar vectors
+    can lie apart in one coordinate."""
+    width = max(np.sqrt(max(2 - 2 * threshold, 0)), 0.125) + _SLACK
+    lead = np.zeros((len(points), _LEAD))
+    lead[:, : points.shape[1]] = points[:, :_LEAD]
+    place = (lead + 1) / width + 1
+    cell = np.floor(place)
+    return points.shape[1] * _SIDE**_LEAD + cell.astype(np.int64) @ _STEPS, place - cell
 
 
 def _cells(axes: dict[int, np.ndarray], threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for length, batch in _by_length(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(_grid(_points(batch, axes.get(length)), threshold))], ["cell"])
+            yield pa.RecordBatch.from_arrays([pa.array(_grid(_units(batch) @ axes[length], threshold)[0])], ["cell"])
 
     return run
 
 
-def _dealer(axes: dict[int, np.ndarray], threshold: float, chunks: dict[int, int]):
+def _moves(lead: int) -> np.ndarray:
+    """Steps to a cell itself and to its neighbours along ``lead`` coordinates."""
+    steps = np.array(list(product((-1, 0, 1), repeat=lead)))
+    return np.pad(steps, ((0, 0), (0, _LEAD - lead)))
+
+
+def _tiles_at(cells: np.ndarray, known: np.ndarray, tiles: np.ndarray) -> np.ndarray:
+    """Number of tiles of each cell, 0 where there is no such cell."""
+    at = np.minimum(np.searchsorted(known, cells), len(known) - 1)
+    return np.where(known[at] == cells, tiles[at], 0)
+
+
+def _tiles(cells: np.ndarray, counts: np.ndarray) -> dict[int, tuple[int, np.ndarray, np.ndarray]]:
+    """For each length of vectors: how many leading coordinates divide its cells,
+    those cells, and the number of tiles of each.
+
+    More coordinates keep more vectors apart, but give each cell more neighbours;
+    the number is taken that sends the fewest copies of vectors.
+    """
+    found = {}
+    lengths = cells // _SIDE**_LEAD
+    for length in np.unique(lengths).tolist():
+        own, n = cells[lengths == length], counts[lengths == length]
+        layouts = []
+        for lead in range(1, _LEAD + 1):
+            merged = _SIDE ** (_LEAD - lead)
+            known, place = np.unique(own // merged * merged, return_inverse=True)
+            size = np.bincount(place, n)
+            tiles = np.ceil(size / _TILE).astype(np.int64)
+            sent = sum(size @ _tiles_at(known + move @ _STEPS, known, tiles) for move in _moves(lead))
+            layouts.append((sent, lead, known, tiles))
+        found[length] = min(layouts, key=lambda x: x[:2])[1:]
+    return found
+
+
+def _dealer(axes: dict[int, np.ndarray], threshold: float, tiles: dict[int, tuple[int, np.ndarray, np.ndarray]]):
     """Send each vector to every pair of tiles it takes part in."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for length, batch in _by_length(b.slice(i, 1024) for b in batches for i in range(0, b.num_rows, 1024)):
-            points = _points(batch, axes.get(length))
-            cell = _grid(points, threshold)
-            ids, copies = batch["id"].to_numpy(), batch["copies"].to_numpy()
-            point = pa.array([p.tobytes() for p in points], pa.binary())
-            for own in np.unique(cell):
-                rows = np.flatnonzero(cell == own)
-                # Ids are spread over a cell's tiles by a fixed odd multiplier.
-                mixed = (ids[rows].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)
-                mine = own * _CHUNKS + (mixed % np.uint64(chunks[own])).astype(np.int64)
-                for near in (own + a * _SIDE + b for a in (-1, 0, 1) for b in (-1, 0, 1)):
-                    for chunk in range(chunks.get(int(near), 0)):
-                        tile = near * _CHUNKS + chunk
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.minimum(mine, tile)), pa.array(np.maximum(mine, tile)), pa.array(mine), pa.array(ids[rows]), pa.array(copies[rows]), point.take(pa.array(rows))],
-                            ["one", "other", "tile", "id", "copies", "point"],
-                        )
+            units = _units(batch)
+            lead, known, count = tiles[length]
+            cell, place = _grid(units @ axes[length], threshold)
+            cell = cell // _SIDE ** (_LEAD - lead) * _SIDE ** (_LEAD - lead)
+            # Ids are spread over a cell's tiles by a fixed odd multiplier.
+            mixed = (batch["id"].to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)
+            mine = cell * _CHUNKS + mixed.astype(np.int64) % _tiles_at(cell, known, count)
+            sent = pa.RecordBatch.from_arrays([pa.array(mine), batch["id"], batch["copies"], pa.array([u.tobytes() for u in units], pa.binary())], ["tile", "id", "copies", "point"])
+            for move in _moves(lead):
+                # Similar vectors lie within a cell's width of each other, so of each other's cells.
+                gap = np.where(move > 0, 1 - place, np.where(move < 0, place, 0))
+                near = cell + move @ _STEPS
+                there = np.where((gap**2).sum(axis=1) <= 1 + _SLACK, _tiles_at(near, known, count), 0)
+                for chunk in range(there.max()):
+                    rows = np.flatnonzero(there > chunk)
+                    tile = near[rows] * _CHUNKS + chunk
+                    pair = [pa.array(np.minimum(mine[rows], tile)), pa.array(np.maximum(mine[rows], tile))]
+                    yield pa.RecordBatch.from_arrays([*pair, *sent.take(pa.array(rows)).columns], ["one", "other", *sent.schema.names])
 
     return run
 
@@ -170,12 +213,13 @@ def reachable(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np
     return rows, columns
 
 
-def _comparer(threshold: float):
+def _comparer(axes: dict[int, np.ndarray], threshold: float):
     def compare(part: pa.Table, same: bool, own: np.ndarray) -> pa.RecordBatch | None:
         ids, copies = part["id"].to_numpy(), part["copies"].to_numpy()
         points = np.frombuffer(b"".join(part["point"].to_pylist())).reshape(len(ids), -1)
         sides = (np.arange(len(ids)),) * 2 if same else (np.flatnonzero(own), np.flatnonzero(~own))
-        rows, columns = reachable(points[sides[0]], points[sides[1]], threshold)
+        rotated = points @ axes[points.shape[1]]
+        rows, columns = reachable(rotated[sides[0]], rotated[sides[1]], threshold)
         rows, columns = sides[0][rows], sides[1][columns]
         linked = points[rows] @ points[columns].T >= threshold
         if same:

@@ -46,5 +46,19 @@ def test_each_length_is_compared_within_itself(spark, monkeypatch):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == expected
 
 
+def test_repeated_rows_and_missing_ids(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 0.01]), (None, [1.0, 0.0]), (None, None), (3, None), (3, None)]
+    got = embedding_groups.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    expected = [(1, 2, 1, True)] * 2 + [(2, 2, 1, False), (3, 0, 3, True), (3, 0, 3, True), (None, 0, None, True), (None, 0, None, True)]
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
+
+
+def test_pairs_at_the_threshold(spark):
+    # The cosine of both is 0.6 exactly as the vectors are given.
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [3.0, 4.0, 0.0])]
+    got = embedding_groups.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 3.0 / 5.0).collect()
+    assert {r.n_links for r in got} == {1}
+
+
 def test_no_vectors(spark):
     assert embedding_groups.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
