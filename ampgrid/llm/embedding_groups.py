@@ -14,7 +14,7 @@ Each length of vectors has axes and tiles of its own.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import product
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 
 from ampgrid.llm.common import complete_groups, connected_components, group_starts, local_roots, shuffle_width, stored
 
-_TILE = 4096
+#: Bytes of vectors in a tile. Two tiles meet in one task, block by block.
+_TILE_BYTES = 16 << 20
+_ROWS = 4096
 _BLOCK = 16
 #: Allowance for rounding in bounds; the decision itself uses whole products.
 _SLACK = 1e-9
@@ -139,18 +141,18 @@ def _moves(lead: int) -> np.ndarray:
     return np.pad(steps, ((0, 0), (0, _LEAD - lead)))
 
 
-def _tiles_at(cells: np.ndarray, known: np.ndarray, tiles: np.ndarray) -> np.ndarray:
-    """Number of tiles of each cell, 0 where there is no such cell."""
+def _at(cells: np.ndarray, known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Value of each cell, 0 where there is no such cell."""
     at = np.minimum(np.searchsorted(known, cells), len(known) - 1)
-    return np.where(known[at] == cells, tiles[at], 0)
+    return np.where(known[at] == cells, values[at], 0)
 
 
 def _tiles(cells: np.ndarray, counts: np.ndarray) -> dict[int, tuple[int, np.ndarray, np.ndarray]]:
     """For each length of vectors: how many leading coordinates divide its cells,
     those cells, and the number of tiles of each.
 
-    More coordinates keep more vectors apart, but give each cell more neighbours;
-    the number is taken that sends the fewest copies of vectors.
+    More coordinates keep more vectors apart, but give each cell more neighbours to
+    send copies to. Comparing a thousand pairs takes about as long as sending a copy.
     """
     found = {}
     lengths = cells // _SIDE**_LEAD
@@ -161,9 +163,10 @@ def _tiles(cells: np.ndarray, counts: np.ndarray) -> dict[int, tuple[int, np.nda
             merged = _SIDE ** (_LEAD - lead)
             known, place = np.unique(own // merged * merged, return_inverse=True)
             size = np.bincount(place, n)
-            tiles = np.ceil(size / _TILE).astype(np.int64)
-            sent = sum(size @ _tiles_at(known + move @ _STEPS, known, tiles) for move in _moves(lead))
-            layouts.append((sent, lead, known, tiles))
+            tiles = np.ceil(size * length * 8 / _TILE_BYTES).astype(np.int64)
+            near = [known + move @ _STEPS for move in _moves(lead)]
+            cost = sum(size @ (_at(cells, known, tiles) + _at(cells, known, size) / 2000) for cells in near)
+            layouts.append((cost, lead, known, tiles))
         found[length] = min(layouts, key=lambda x: x[:2])[1:]
     return found
 
@@ -179,13 +182,13 @@ def _dealer(axes: dict[int, np.ndarray], threshold: float, tiles: dict[int, tupl
             cell = cell // _SIDE ** (_LEAD - lead) * _SIDE ** (_LEAD - lead)
             # Ids are spread over a cell's tiles by a fixed odd multiplier.
             mixed = (batch["id"].to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)
-            mine = cell * _CHUNKS + mixed.astype(np.int64) % _tiles_at(cell, known, count)
+            mine = cell * _CHUNKS + mixed.astype(np.int64) % _at(cell, known, count)
             sent = pa.RecordBatch.from_arrays([pa.array(mine), batch["id"], batch["copies"], pa.array([u.tobytes() for u in units], pa.binary())], ["tile", "id", "copies", "point"])
             for move in _moves(lead):
                 # Similar vectors lie within a cell's width of each other, so of each other's cells.
                 gap = np.where(move > 0, 1 - place, np.where(move < 0, place, 0))
                 near = cell + move @ _STEPS
-                there = np.where((gap**2).sum(axis=1) <= 1 + _SLACK, _tiles_at(near, known, count), 0)
+                there = np.where((gap**2).sum(axis=1) <= 1 + _SLACK, _at(near, known, count), 0)
                 for chunk in range(there.max()):
                     rows = np.flatnonzero(there > chunk)
                     tile = near[rows] * _CHUNKS + chunk
@@ -214,29 +217,27 @@ def reachable(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np
 
 
 def _comparer(axes: dict[int, np.ndarray], threshold: float):
-    def compare(part: pa.Table, same: bool, own: np.ndarray) -> pa.RecordBatch | None:
-        ids, copies = part["id"].to_numpy(), part["copies"].to_numpy()
-        points = np.frombuffer(b"".join(part["point"].to_pylist())).reshape(len(ids), -1)
-        sides = (np.arange(len(ids)),) * 2 if same else (np.flatnonzero(own), np.flatnonzero(~own))
-        rotated = points @ axes[points.shape[1]]
-        rows, columns = reachable(rotated[sides[0]], rotated[sides[1]], threshold)
-        rows, columns = sides[0][rows], sides[1][columns]
+    def compare(ids: np.ndarray, copies: np.ndarray, points: np.ndarray, rotated: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch | None:
+        """Links between two blocks of rows, or within one if both are the same."""
+        rows, columns = reachable(rotated[left], rotated[right], threshold)
+        rows, columns = left[rows], right[columns]
         linked = points[rows] @ points[columns].T >= threshold
+        same = left[0] == right[0]
         if same:
             linked &= rows[:, None] != columns[None, :]
+        a, b = np.nonzero(linked)
+        if not len(a):
+            return None
         count = np.zeros(len(ids), np.int64)
         count[rows] += linked @ copies[columns]
         if not same:
             count[columns] += copies[rows] @ linked
-        a, b = np.nonzero(linked)
-        if not len(a):
-            return None
-        order = np.argsort(ids)
-        place = np.empty(len(ids), np.int64)
-        place[order] = np.arange(len(ids))
-        root = ids[order][local_roots(len(ids), place[rows[a]], place[columns[b]])][place]
         hit = np.flatnonzero(count)
-        return pa.RecordBatch.from_arrays([pa.array(ids[hit]), pa.array(count[hit]), pa.array(root[hit])], ["id", "n", "root"])
+        hit = hit[np.argsort(ids[hit], kind="stable")]
+        place = np.empty(len(ids), np.int64)
+        place[hit] = np.arange(len(hit))
+        root = ids[hit][local_roots(len(hit), place[rows[a]], place[columns[b]])]
+        return pa.RecordBatch.from_arrays([pa.array(ids[hit]), pa.array(count[hit]), pa.array(root)], ["id", "n", "root"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in complete_groups(batches, ["one", "other"]):
@@ -244,9 +245,15 @@ def _comparer(axes: dict[int, np.ndarray], threshold: float):
             starts = group_starts([one, other])
             for start, end in zip(starts, [*starts[1:], len(one)], strict=True):
                 part = table.slice(start, end - start)
-                found = compare(part, one[start] == other[start], part["tile"].to_numpy() == one[start])
-                if found:
-                    yield found
+                ids, copies, first = part["id"].to_numpy(), part["copies"].to_numpy(), part["tile"].to_numpy() == one[start]
+                points = np.frombuffer(b"".join(part["point"].to_pylist())).reshape(len(ids), -1)
+                rotated = points @ axes[points.shape[1]]
+                blocks = [[side[i : i + _ROWS] for i in range(0, len(side), _ROWS)] for side in (np.flatnonzero(first), np.flatnonzero(~first))]
+                within = one[start] == other[start]
+                for left, right in combinations_with_replacement(blocks[0], 2) if within else product(*blocks):
+                    found = compare(ids, copies, points, rotated, left, right)
+                    if found:
+                        yield found
 
     return run
 

@@ -6,7 +6,8 @@ from ampgrid.llm import embedding_groups
 
 
 def test_links_equal_all_cosines(spark, monkeypatch):
-    monkeypatch.setattr(embedding_groups, "_TILE", 50)
+    monkeypatch.setattr(embedding_groups, "_TILE_BYTES", 50 * 40 * 8)
+    monkeypatch.setattr(embedding_groups, "_ROWS", 20)
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(12, 40)) * np.linspace(3, 0.2, 40)
     points = [c + rng.normal(size=40) * s for c in centres for s in (0, 0, 0.1, 0.2, 0.3, 0.3, 0.4, 0.6) for _ in range(3)]
@@ -28,7 +29,7 @@ def test_links_equal_all_cosines(spark, monkeypatch):
 
 
 def test_each_length_is_compared_within_itself(spark, monkeypatch):
-    monkeypatch.setattr(embedding_groups, "_TILE", 5)
+    monkeypatch.setattr(embedding_groups, "_TILE_BYTES", 100)
     rng = np.random.default_rng(5)
     rows, expected = [(0, [1.0] * 50 + [None])], {0: (0, 0)}
     # Eight vectors of each length, every one of them three times.
