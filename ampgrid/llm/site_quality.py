@@ -1,7 +1,7 @@
 """Document quality from text evidence and from the sites documents come from.
 
-A classifier over the rule ledger's measurements gives each document its own
-odds. Hosts and the paths below them get posterior means of these odds, each
+A classifier over a text's words, pairs of neighbouring words and the rule
+ledger's measurements gives each document its own odds. Hosts and the paths below them get posterior means of these odds, each
 level shrunk towards the one above: the fewer documents a site has and the more
 sites vary within, the closer it stays to its prior. Both are then combined.
 """
@@ -9,12 +9,12 @@ sites vary within, the closer it stays to its prior. Both are then combined.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ampgrid.llm.common import stored
+from ampgrid.llm.common import bound, stored, words_of
 from ampgrid.llm.rule_ledger import ledger
 
 #: Labelled documents that the classifier is fitted on, at most.
@@ -27,6 +27,8 @@ _FEATURES = {
     "repeated_lines": "n_dup_lines / greatest(n_lines, 1)",
     "word_length": "least(word_chars / greatest(n_words, 1), 30)",
 }
+#: Places of the hashed words and pairs of words.
+_TERMS = 1 << 13
 _EDGE = 1e-4
 
 
@@ -35,24 +37,36 @@ def _odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
+def _features(docs: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns of documents, and ``features`` of their texts."""
+    row = F.struct(*keep, "text")
+    measured = ledger(docs.select(row.alias("row"), "text"), id_col="row")
+    pairs = lambda w: F.transform(F.slice(w, 2, F.greatest(F.size(w), F.lit(1))), lambda x, i: F.concat_ws(" ", F.get(w, i), x))
+    terms = bound(words_of(F.lower("doc_id.text")), lambda w: F.concat(w, pairs(w)))
+    rows = measured.select(*(f"doc_id.{c}" for c in keep), terms.alias("terms"), *(F.expr(e).cast("double").alias(f"_{f}") for f, e in _FEATURES.items()))
+    rows = HashingTF(inputCol="terms", outputCol="places", numFeatures=_TERMS, binary=True).transform(rows)
+    rows = Normalizer(inputCol="places", outputCol="words").transform(rows)
+    return VectorAssembler(inputCols=[*(f"_{f}" for f in _FEATURES), "words"], outputCol="features").transform(rows).select(*keep, "features")
+
+
 def text_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
     """Add ``evidence`` to ``doc_id``, ``host`` and ``path``: the probability,
     from its text alone, that a document is good.
 
-    ``labels`` has ``doc_id`` and ``quality`` (0 or 1). Without labels of both
-    kinds nothing can be learned and all evidence is 0.5.
+    ``labels`` has ``doc_id`` and ``quality`` (0 or 1; the higher one counts where
+    they differ). Without labels of both kinds nothing can be learned and all
+    evidence is 0.5. Repeated rows and rows without an id are judged like others.
     """
-    measured = ledger(docs).join(docs.select("doc_id", "host", "path").hint("merge"), "doc_id")
-    measured = stored(measured.select("doc_id", "host", "path", *(F.expr(e).cast("double").alias(f) for f, e in _FEATURES.items())), "quality")
-    known = measured.join(labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("double").alias("label")), "doc_id")
-    known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
-    vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-    known = stored(vectors.transform(known).select("features", "label"), "quality")
+    docs = docs.select("doc_id", "text", "host", "path")
+    labels = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
+    chosen = labels.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
+    known = docs.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    known = stored(_features(known, "label"), "quality")
     if known.select("label").distinct().count() < 2:
-        return measured.select("doc_id", "host", "path", F.lit(0.5).alias("evidence"))
-    model = LogisticRegression(regParam=0.001, maxIter=50).fit(known)
-    scored = model.transform(vectors.transform(measured))
-    return scored.select("doc_id", "host", "path", vector_to_array("probability")[1].alias("evidence"))
+        return docs.select("doc_id", "host", "path", F.lit(0.5).alias("evidence"))
+    model = LogisticRegression(regParam=1e-4, maxIter=50, standardization=False).fit(known)
+    scored = model.transform(_features(docs, "doc_id", "host", "path"))
+    return stored(scored.select("doc_id", "host", "path", vector_to_array("probability")[1].alias("evidence")), "quality")
 
 
 def _strength(groups: DataFrame, cap: float = 1000.0) -> float:

@@ -1,6 +1,10 @@
-"""Held-out accuracy, and shrinkage of sparse sites."""
+"""Held-out accuracy, and shrinkage of sites against a plain version."""
 
+import math
 import os
+import random
+from collections import defaultdict
+from statistics import mean
 
 from pyspark.sql import functions as F
 
@@ -19,6 +23,58 @@ def test_held_out_labels(spark, data_root):
     assert right > 0.97
 
 
+def test_words_tell_texts_of_one_shape_apart(spark):
+    # Made-up texts: all words are equally long and each text has twelve.
+    rng = random.Random(3)
+    words = {1: ["river", "stone", "maple", "cloud", "field"], 0: ["click", "offer", "bonus", "deals", "prize"]}
+    shared = ["about", "there", "which", "their", "would"]
+    rows = [(i, " ".join(rng.choices(words[i % 2], k=3) + rng.choices(shared, k=9)), None, None) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, host string, path string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    found = {r.doc_id: r.evidence for r in site_quality.text_quality(docs, labels).collect()}
+    assert sum((found[i] > 0.5) == (i % 2 == 1) for i in range(200, 400)) > 190
+
+
+def test_as_many_rows_out_as_in(spark):
+    text = "some plain words of a text that is long enough to pass"
+    rows = [(1, text, "h", "p"), (1, text, "h", "p"), (2, "# # #", "h", None), (None, text, None, None), (None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, host string, path string")
+    labels = spark.createDataFrame([(1, 1), (1, 1), (2, 0), (9, 1), (None, 1)], "doc_id long, quality int")
+    found = site_quality.site_quality(site_quality.text_quality(docs, labels)).collect()
+    assert sorted(map(str, (r.doc_id for r in found))) == ["1", "1", "2", "None", "None"]
+    assert all(0 < r.quality < 1 for r in found)
+
+
+def test_site_priors_equal_a_plain_version(spark):
+    rng = random.Random(8)
+    rows = [(i, rng.choice(["a", "b", "c", None]), rng.choice(["x", "y", None]), rng.random()) for i in range(300)]
+    got = {r.doc_id: r for r in site_quality.site_quality(spark.createDataFrame(rows, "doc_id long, host string, path string, evidence double")).collect()}
+
+    def groups(key):
+        found = defaultdict(list)
+        for row in rows:
+            found[key(row)].append(row[3])
+        return found
+
+    def strength(found):
+        n, sizes = len(rows), sum(len(v) ** 2 for v in found.values())
+        within = sum((x - mean(v)) ** 2 for v in found.values() for x in v) / (n - len(found))
+        between = sum(len(v) * (mean(v) - whole) ** 2 for v in found.values())
+        spread = (between - (len(found) - 1) * within) / (n - sizes / n)
+        return min(1000.0, max(1.0, within / spread)) if spread > 0 else 1000.0
+
+    whole = mean(r[3] for r in rows)
+    hosts, paths = groups(lambda r: r[1]), groups(lambda r: r[1:3])
+    of_host, of_path = strength(hosts), strength(paths)
+    odds = lambda p: math.log(p / (1 - p))
+    for i, host, path, own in rows:
+        prior = (sum(hosts[host]) + of_host * whole) / (len(hosts[host]) + of_host)
+        prior = (sum(paths[host, path]) - own + of_path * prior) / (len(paths[host, path]) - 1 + of_path)
+        assert math.isclose(got[i].site_prior, prior, rel_tol=1e-6)
+        own = min(max(own, 1e-4), 1 - 1e-4)
+        assert math.isclose(odds(got[i].quality), odds(own) + odds(prior) - odds(whole), rel_tol=1e-6, abs_tol=1e-6)
+
+
 def test_sparse_sites_stay_near_their_prior(spark):
     rows = [(i, "good", "a", 0.9) for i in range(200)] + [(i, "bad", "a", 0.1) for i in range(200, 400)]
     rows += [(i, f"site{i}", None, 0.5) for i in range(400, 440)] + [(500, "good", "new", 0.5), (501, "bad", "new", 0.5), (502, None, None, 0.5)]
