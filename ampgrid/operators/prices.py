@@ -371,6 +371,33 @@ def storage_revenue(hourly_avg: DataFrame, capacity: int = 4) -> DataFrame:
     return hours.select("country", "month", "n_hours", F.aggregate("_hours", start, after)[0].alias("max_revenue"))
 
 
+def compute_placement(hourly_avg: DataFrame, move_cost: float = 10.0) -> DataFrame:
+    """The least a movable load of 1 MW could have paid per UTC month.
+
+    It runs in every priced hour, each time in one zone that has a price, and pays
+    ``move_cost`` for each change of zone. Going through a month's hours in order, the
+    least cost so far is kept for each zone the load may be in: it stayed there, or came
+    from the cheapest place. A month has at most 744 hours, with one price for each zone.
+    """
+    hours = hourly_avg.groupBy("hour_start").agg(
+        F.collect_list(F.struct("country", "avg_price")).alias("zones"), F.min("avg_price").alias("_least"), F.avg("avg_price").alias("_mean")
+    )
+    months = hours.groupBy(month_start("hour_start").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_hours"), F.sort_array(F.collect_list(F.struct("hour_start", "zones"))).alias("_hours"),
+        F.sum("_least").alias("free_move_cost"), F.sum("_mean").alias("mean_cost"),
+    )
+    cheapest = lambda costs: F.array_min(F.map_values(costs))
+
+    def after(costs: Column, hour: Column) -> Column:
+        before = lambda zone: F.coalesce(F.least(F.try_element_at(costs, zone), cheapest(costs) + F.lit(float(move_cost))), F.lit(0.0))
+        return F.map_from_entries(F.transform(
+            hour["zones"], lambda z: F.struct(z["country"].alias("zone"), (z["avg_price"] + before(z["country"])).alias("cost"))
+        ))
+
+    nowhere = F.create_map().cast("map<string,double>")
+    return months.select("month", "n_hours", cheapest(F.aggregate("_hours", nowhere, after)).alias("min_cost"), "free_move_cost", "mean_cost")
+
+
 def day_ahead_features(hourly_avg: DataFrame, latest_generation: DataFrame) -> DataFrame:
     """Each zone-hour's price beside what was known before its UTC day began.
 

@@ -220,6 +220,11 @@ def run_storage_revenue_backtest(spark: SparkSession, tables_dir: str, capacity:
     return prices.storage_revenue(prices.zone_hourly_averages(_t(spark, tables_dir).latest_prices), capacity)
 
 
+def run_compute_placement_backtest(spark: SparkSession, tables_dir: str, move_cost: float = 10.0) -> DataFrame:
+    """The least that batch compute could have paid per month, moved to wherever power is cheap."""
+    return prices.compute_placement(prices.zone_hourly_averages(_t(spark, tables_dir).latest_prices), move_cost)
+
+
 def run_day_ahead_price_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature table for day-ahead price models, from earlier days only."""
     t = _t(spark, tables_dir)

@@ -99,6 +99,23 @@ def test_storage_revenue_equals_exhaustive_search(spark):
         assert_same_rows(rows_of_spark(prices.storage_revenue(hours, capacity)), expected)
 
 
+def test_compute_placement_equals_exhaustive_search(spark):
+    rng = random.Random(7)
+    months = {m: [{z: rng.choice([-15.0, 4.0, 20.0, 45.5, 80.0]) for z in rng.sample(["AA", "BB", "CC"], rng.randint(1, 3))} for _ in range(7)] for m in (1, 2, 3)}
+    rows = [(z, dt.datetime(2025, m, 2 + 3 * i, i), p) for m, found in months.items() for i, hour in enumerate(found) for z, p in hour.items()]
+    hours = spark.createDataFrame(rng.sample(rows, len(rows)), "country string, hour_start timestamp, avg_price double")
+
+    def least(found, cost):
+        paths = itertools.product(*(sorted(hour) for hour in found))
+        return min(sum(hour[z] for hour, z in zip(found, path)) + cost * sum(a != b for a, b in itertools.pairwise(path)) for path in paths)
+
+    for cost in (0, 10, 1000):
+        expected = [
+            (dt.date(2025, m, 1), 7, least(found, cost), least(found, 0), sum(sum(h.values()) / len(h) for h in found)) for m, found in months.items()
+        ]
+        assert_same_rows(rows_of_spark(prices.compute_placement(hours, cost)), expected)
+
+
 def test_rebuilt_days_equal_the_stream(spark, tables, tmp_path):
     every = rows_of_spark(hourly_market.run_streaming_hourly_market(spark, tables, str(tmp_path / "all")))
     got = hourly_market.run_hourly_market_by_day(spark, tables, work=str(tmp_path / "days"))
