@@ -1,20 +1,26 @@
 """Document quality from text evidence and from the sites documents come from.
 
 A classifier over a text's words, pairs of neighbouring words and the rule
-ledger's measurements gives each document its own odds. Hosts and the paths below them get posterior means of these odds, each
-level shrunk towards the one above: the fewer documents a site has and the more
-sites vary within, the closer it stays to its prior. Both are then combined.
+ledger's measurements gives each document its own odds. Hosts and the paths
+below them get posterior means of these odds, each level shrunk towards the one
+above: the fewer documents a site has and the more sites vary within, the closer
+it stays to its prior. Both are then combined.
 """
 
 from __future__ import annotations
 
+from zlib import crc32
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
-from ampgrid.llm.common import bound, stored, words_of
+from ampgrid.llm.common import stored
 from ampgrid.llm.rule_ledger import ledger
 
 #: Labelled documents that the classifier is fitted on, at most.
@@ -29,6 +35,8 @@ _FEATURES = {
 }
 #: Places of the hashed words and pairs of words.
 _TERMS = 1 << 13
+#: Tasks that the classifier is fitted in: its rows are bounded, and so are their features.
+_FITTING_TASKS = 8
 _EDGE = 1e-4
 
 
@@ -37,13 +45,24 @@ def _odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
+@F.pandas_udf(ArrayType(IntegerType()))
+def _terms(texts: pd.Series) -> pd.Series:
+    """Hashes of the different lower-case words and pairs of neighbouring words."""
+
+    def hashes(text: str | None) -> np.ndarray:
+        words = (text or "").lower().encode().split()
+        single = np.fromiter(map(crc32, words), np.uint32, len(words))
+        pairs = single[:-1] * np.uint32(31) + single[1:]
+        return np.unique(np.concatenate([single, pairs])).view(np.int32)
+
+    return texts.map(hashes)
+
+
 def _features(docs: DataFrame, *keep: str) -> DataFrame:
     """The ``keep`` columns of documents, and ``features`` of their texts."""
     row = F.struct(*keep, "text")
     measured = ledger(docs.select(row.alias("row"), "text"), id_col="row")
-    pairs = lambda w: F.transform(F.slice(w, 2, F.greatest(F.size(w), F.lit(1))), lambda x, i: F.concat_ws(" ", F.get(w, i), x))
-    terms = bound(words_of(F.lower("doc_id.text")), lambda w: F.concat(w, pairs(w)))
-    rows = measured.select(*(f"doc_id.{c}" for c in keep), terms.alias("terms"), *(F.expr(e).cast("double").alias(f"_{f}") for f, e in _FEATURES.items()))
+    rows = measured.select(*(f"doc_id.{c}" for c in keep), _terms("doc_id.text").alias("terms"), *(F.expr(e).cast("double").alias(f"_{f}") for f, e in _FEATURES.items()))
     rows = HashingTF(inputCol="terms", outputCol="places", numFeatures=_TERMS, binary=True).transform(rows)
     rows = Normalizer(inputCol="places", outputCol="words").transform(rows)
     return VectorAssembler(inputCols=[*(f"_{f}" for f in _FEATURES), "words"], outputCol="features").transform(rows).select(*keep, "features")
@@ -64,7 +83,7 @@ def text_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINI
     known = stored(_features(known, "label"), "quality")
     if known.select("label").distinct().count() < 2:
         return docs.select("doc_id", "host", "path", F.lit(0.5).alias("evidence"))
-    model = LogisticRegression(regParam=1e-4, maxIter=50, standardization=False).fit(known)
+    model = LogisticRegression(regParam=1e-4, maxIter=50, standardization=False).fit(known.coalesce(_FITTING_TASKS))
     scored = model.transform(_features(docs, "doc_id", "host", "path"))
     return stored(scored.select("doc_id", "host", "path", vector_to_array("probability")[1].alias("evidence")), "quality")
 
