@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 from ampgrid.codes import PRODUCTION_TYPE_NAMES
 from ampgrid.functions import is_renewable, month_start, production_type_name, trim_code, utc_date
+from ampgrid.operators.gold import generation_mix
 from ampgrid.operators.prices import runs_of
+from ampgrid.operators.sequence import with_previous, with_running_totals
+from ampgrid.operators.silver import latest_generation
+from ampgrid.session import new_run_folder
 
 QTY_COL = "quantity_mw"
 # Hours per point of each series resolution, for energy from average MW.
@@ -224,3 +228,60 @@ def price_response_by_type(latest_prices: DataFrame, latest_gen: DataFrame) -> D
         F.regr_intercept(y, x).alias("intercept"),
         F.regr_r2(y, x).alias("r2"),
     )
+
+
+def complete_generation_mix(generation_points: DataFrame, max_hours: float = 3) -> DataFrame:
+    """The generation mix with short holes of single production types filled.
+
+    A missing type distorts the renewable share. A type has a hole at an instant
+    of its zone if it has rows before and after, but none there. Holes between
+    rows at most ``max_hours`` apart get the value on the straight line between
+    them (``n_filled``), others stay open (``n_open``). Codes count in upper case.
+
+    Each zone's instants are numbered, so a hole shows as a jump between the
+    numbers of a type's neighbouring rows, and only holes are joined to instants.
+    """
+    spark = generation_points.sparkSession
+    latest = latest_generation(generation_points.withColumn("psr_type", F.upper("psr_type")))
+    path = new_run_folder(spark, "latest-generation")
+    latest = latest.select("country", "datetime_utc", "psr_type", QTY_COL)
+    latest.write.parquet(path)
+    latest = spark.read.schema(latest.schema).parquet(path)
+
+    # Types whose rows begin and end at each instant tell how many should have one there.
+    ends = latest.groupBy("country", "psr_type").agg(F.min("datetime_utc").alias("first"), F.max("datetime_utc").alias("last"))
+    event = lambda rows, time, *counts: rows.select(
+        "country", F.col(time).alias("datetime_utc"), *(F.lit(n).alias(c) for c, n in zip(("present", "begun", "ended"), counts))
+    )
+    instants = (
+        event(latest, "datetime_utc", 1, 0, 0)
+        .unionByName(event(ends, "first", 0, 1, 0))
+        .unionByName(event(ends, "last", 0, 0, 1))
+        .groupBy("country", "datetime_utc")
+        .agg(*(F.sum(c).alias(c) for c in ("present", "begun", "ended")))
+    )
+    totals = {"place": F.lit(1), "all_begun": F.col("begun"), "all_ended": F.col("ended")}
+    instants = with_running_totals(instants, ["country"], "datetime_utc", totals).select(
+        "country", "datetime_utc", "place", (F.col("all_begun") - F.col("all_ended") + F.col("ended") - F.col("present")).alias("n_holes")
+    )
+
+    placed = latest.join(instants.drop("n_holes"), ["country", "datetime_utc"])
+    steps = with_previous(placed, ["country", "psr_type"], "datetime_utc", [QTY_COL, "place"])
+    micros = lambda t: F.unix_micros(F.col(t))
+    short = micros("datetime_utc") - micros("prev_datetime_utc") <= int(max_hours * 3_600_000_000)
+    holes = steps.where((F.col("place") - F.col("prev_place") > 1) & short).select(
+        "country", "psr_type", "prev_datetime_utc", "prev_quantity_mw", F.col("datetime_utc").alias("next_datetime_utc"),
+        F.col(QTY_COL).alias("next_quantity_mw"), F.explode(F.sequence(F.col("prev_place") + 1, F.col("place") - 1)).alias("place"),
+    )
+    part = (micros("datetime_utc") - micros("prev_datetime_utc")) / (micros("next_datetime_utc") - micros("prev_datetime_utc"))
+    filled = holes.join(instants.drop("n_holes"), ["country", "place"]).select(
+        "country", "datetime_utc", "psr_type", (F.col("prev_quantity_mw") + part * (F.col("next_quantity_mw") - F.col("prev_quantity_mw"))).alias(QTY_COL)
+    )
+    n_filled = filled.groupBy("country", "datetime_utc").agg(F.count(F.lit(1)).alias("n_filled"))
+    mix = generation_mix(latest.unionByName(filled).withColumn("is_renewable", is_renewable("psr_type")))
+    found = F.coalesce("n_filled", F.lit(0))
+    return (
+        mix.join(instants, ["country", "datetime_utc"])
+        .join(n_filled, ["country", "datetime_utc"], "left")
+        .select(*mix.columns, found.alias("n_filled"), (F.col("n_holes") - found).alias("n_open"))
+    )

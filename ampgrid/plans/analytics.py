@@ -139,6 +139,11 @@ def run_generation_mix_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return generation.generation_mix_pivot(_t(spark, tables_dir).latest_generation)
 
 
+def run_complete_generation_mix(spark: SparkSession, tables_dir: str, max_hours: float = 3) -> DataFrame:
+    """The generation mix with short holes of single production types filled."""
+    return generation.complete_generation_mix(_t(spark, tables_dir).generation_points, max_hours)
+
+
 def run_unknown_production_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Production-type codes outside the standard twenty."""
     return generation.unknown_production_codes(_t(spark, tables_dir).generation_points)

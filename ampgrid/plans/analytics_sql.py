@@ -379,3 +379,33 @@ SELECT feed, country, {DATE} AS date, count(DISTINCT (datetime_utc, psr_type)) A
   avg(abs(step)) FILTER (WHERE step <> 0) AS mean_abs_change, max(abs(step)) FILTER (WHERE step <> 0) AS max_abs_change,
   max(loaded_at) FILTER (WHERE step <> 0) AS last_changed_at
 FROM steps GROUP BY 1, 2, 3 HAVING count(*) FILTER (WHERE step <> 0) > 0"""
+
+COMPLETE_GENERATION_MIX_SQL = """
+WITH latest AS (
+  SELECT country, datetime_utc, upper(regexp_replace(psr_type, '^\\s+|\\s+$', '', 'g')) AS code, quantity_mw
+  FROM generation_points WHERE datetime_utc IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY country, datetime_utc, code ORDER BY loaded_at DESC, quantity_mw DESC) = 1
+), steps AS (
+  SELECT *, lead(datetime_utc) OVER w AS next_time, lead(quantity_mw) OVER w AS next_mw
+  FROM latest WINDOW w AS (PARTITION BY country, code ORDER BY datetime_utc)
+), instants AS (SELECT DISTINCT country, datetime_utc FROM latest),
+holes AS (
+  SELECT i.country, i.datetime_utc, s.code, epoch(s.next_time) - epoch(s.datetime_utc) <= 3 * 3600 AS short,
+    s.quantity_mw + (s.next_mw - s.quantity_mw) * (epoch(i.datetime_utc) - epoch(s.datetime_utc))
+      / (epoch(s.next_time) - epoch(s.datetime_utc)) AS quantity_mw
+  FROM steps s JOIN instants i ON i.country = s.country AND i.datetime_utc > s.datetime_utc AND i.datetime_utc < s.next_time
+), points AS (
+  SELECT country, datetime_utc, code, quantity_mw, 0 AS filled, 0 AS open FROM latest
+  UNION ALL
+  SELECT country, datetime_utc, code, CASE WHEN short THEN quantity_mw ELSE 0 END, short::INT, (NOT short)::INT FROM holes
+), mix AS (
+  SELECT country, datetime_utc, sum(quantity_mw) AS total_generation_mw,
+    sum(CASE WHEN code IN ('B01','B09','B10','B11','B12','B13','B15','B16','B18','B19') THEN quantity_mw ELSE 0.0 END)
+      AS renewable_generation_mw,
+    CAST(sum(filled) AS BIGINT) AS n_filled, CAST(sum(open) AS BIGINT) AS n_open
+  FROM points GROUP BY country, datetime_utc
+)
+SELECT country, datetime_utc, total_generation_mw, renewable_generation_mw,
+  CASE WHEN total_generation_mw > 0 THEN round(renewable_generation_mw / total_generation_mw * 100, 1) END AS renewable_share_pct,
+  n_filled, n_open
+FROM mix"""

@@ -2,9 +2,11 @@
 and the approximate ones against exact answers within their error bounds."""
 
 import math
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from ampgrid.operators.generation import complete_generation_mix
 from ampgrid.plans import analytics as a
 from ampgrid.plans import analytics_sql as sql
 from tests.compare import assert_matches_sql, duck
@@ -35,6 +37,7 @@ CASES = [
     ("daily_energy_by_type", a.run_daily_energy_by_type, sql.DAILY_ENERGY_BY_TYPE_SQL),
     ("generation_type_share_monthly", a.run_generation_type_share_monthly, sql.GENERATION_TYPE_SHARE_MONTHLY_SQL),
     ("generation_mix_pivot", a.run_generation_mix_pivot, sql.GENERATION_MIX_PIVOT_SQL),
+    ("complete_generation_mix", a.run_complete_generation_mix, sql.COMPLETE_GENERATION_MIX_SQL),
     ("unknown_production_codes", a.run_unknown_production_codes, sql.UNKNOWN_PRODUCTION_CODES_SQL),
     ("daily_weighted_renewable_share", a.run_daily_weighted_renewable_share, sql.DAILY_WEIGHTED_RENEWABLE_SHARE_SQL),
     ("renewable_surplus_streaks", a.run_renewable_surplus_streaks, sql.RENEWABLE_SURPLUS_STREAKS_SQL),
@@ -89,3 +92,16 @@ def test_approx_distinct_instants_within_bound(spark, sf001):
             assert row.approx_instants == n_distinct
         else:
             assert abs(row.approx_instants - n_distinct) <= 0.05 * n_distinct
+
+
+def test_short_holes_of_a_type_are_filled(spark):
+    # Made-up output: solar (b16) lacks 01:00 and 04:00 to 06:00 and ends at 07:00; gas has every hour.
+    at = lambda h: datetime(2024, 1, 31, 20, tzinfo=timezone.utc) + timedelta(hours=h)
+    rows = [("NL", at(h), "B04", 100.0, at(0)) for h in range(10)]
+    rows += [("NL", at(h), code, 10.0 * h, at(0)) for h, code in ((0, "B16"), (2, " b16"), (3, "B16"), (7, "b16"))]
+    points = spark.createDataFrame(rows, "country string, datetime_utc timestamp, psr_type string, quantity_mw double, loaded_at timestamp")
+    got = sorted(complete_generation_mix(points).collect(), key=lambda r: r.datetime_utc)
+    assert [r.renewable_generation_mw for r in got] == [0, 10, 20, 30, 0, 0, 0, 70, 0, 0]
+    assert [(r.n_filled, r.n_open) for r in got] == [(0, 0), (1, 0), (0, 0), (0, 0), (0, 1), (0, 1), (0, 1), (0, 0), (0, 0), (0, 0)]
+    assert {r.n_open for r in complete_generation_mix(points, max_hours=4).collect()} == {0}
+    assert complete_generation_mix(points.limit(0)).count() == 0
