@@ -372,3 +372,57 @@ def document_points(judged: DataFrame, keep_all_series: bool = True, carry: tupl
         F.when(~_bad_number(value_text), value_text.try_cast("double")).alias("value"),
         *carry,
     )
+
+
+#: Errors of documents in which no points can be told apart.
+UNREADABLE = ("unreadable zip archive", "document is not valid UTF-8", "document is not well-formed XML")
+
+
+def landed_point_accounting(judged: DataFrame) -> DataFrame:
+    """Where the points of landed documents end: per feed and zone, how many
+    reach silver and why the others don't.
+
+    Each point counts once, under the first reason that applies. Points that
+    give equal silver rows are one kept row and otherwise repeats. Documents are
+    parsed once; points without a silver row are counted before the shuffle.
+    """
+    feed, s, p, pt = (F.col(c) for c in ("feed", "s", "p", "pt"))
+    unreadable = F.coalesce(F.col("error").isin(*UNREADABLE), F.lit(False))
+    series = judged.select(
+        "feed", "country", "contributes", unreadable.alias("unreadable"), F.explode_outer(F.when(~unreadable, F.col("doc.TimeSeries"))).alias("s")
+    )
+    periods = series.select(
+        "feed", "country", "contributes", "unreadable", series_counted(feed, s).alias("counted"),
+        F.when(feed == "generation", trim_code(F.col("s.MktPSRType.psrType"))).alias("psr_code"), F.explode_outer("s.Period").alias("p"),
+    )
+    points = periods.select(
+        "feed", "country", "contributes", "unreadable", "counted", "psr_code", p.getField("resolution").alias("resolution"),
+        parse_instant(F.col("p.timeInterval.start")).alias("start"), F.posexplode_outer("p.Point").alias("point_no", "pt"),
+    )
+    value = _value_field(feed, pt)
+    fate = (
+        F.when(F.col("unreadable"), "unreadable")
+        .when(F.col("point_no").isNull(), "none")
+        .when(~F.col("contributes"), "bad_file")
+        .when(~F.col("counted"), "skipped_series")
+        .when(~known_resolution(F.col("resolution")), "unknown_resolution")
+        .when(value.isNull(), "no_value")
+        .otherwise("silver")
+    )
+    instant = _instant_micros(F.col("start"), F.col("resolution"), pt.getField("position").try_cast("int"))
+    silver = lambda c: F.when(F.col("fate") == "silver", c)
+    rows = (
+        points.withColumn("fate", fate)
+        .groupBy("feed", "country", "fate", silver(F.col("psr_code")).alias("code"), silver(instant).alias("instant"),
+                 silver(value.try_cast("double")).alias("value"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    total = lambda which, n=F.col("n"): F.coalesce(F.sum(F.when(which, n)), F.lit(0))
+    is_ = lambda name: F.col("fate") == name
+    return rows.groupBy("feed", "country").agg(
+        total(is_("unreadable")).alias("n_unreadable_documents"),
+        total(~F.col("fate").isin("unreadable", "none")).alias("n_points"),
+        *(total(is_(f)).alias(f"n_{f}") for f in ("bad_file", "skipped_series", "unknown_resolution", "no_value")),
+        F.count_if(is_("silver")).alias("n_kept"),
+        total(is_("silver"), F.col("n") - 1).alias("n_repeated"),
+    )

@@ -62,6 +62,11 @@ def run_market_document_points(spark: SparkSession, tables_dir: str) -> DataFram
     return documents.document_points(documents.judged_documents(_files(spark, tables_dir)))
 
 
+def run_landed_point_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and zone, how many landed points reach silver, and why others don't."""
+    return documents.landed_point_accounting(documents.judged_documents(_files(spark, tables_dir)))
+
+
 def run_generation_series_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every series of good generation documents, and whether the parse keeps it."""
     judged = documents.judged_documents(_files(spark, tables_dir))

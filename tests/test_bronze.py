@@ -1,11 +1,13 @@
 """Decoding jobs against the plain-Python statement of the document rules."""
 
 import os
+from collections import Counter, defaultdict
 
 import duckdb
 import pytest
 
 from ampgrid.plans import bronze
+from tests import brute_parser as plain
 from tests.brute_parser import parse_files
 from tests.compare import assert_same_rows, rows_of_spark
 
@@ -165,3 +167,48 @@ def test_validate_landed_files_by_brute_force(spark, tables, scratch):
             want.append((path, status, n_docs.get(path, 0), n_rows.get(path, 0)))
     got = rows_of_spark(bronze.run_validate_landed_files(spark, d, scratch))
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_landed_points_are_accounted_for(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    counts, silver = defaultdict(Counter), defaultdict(Counter)
+    for path, content in duckdb.sql(f"SELECT path, content FROM read_parquet('{d}/market_files.parquet')").fetchall():
+        m = plain.ACCEPTED.search(path)
+        if not m:
+            continue
+        feed, _, country, _ = m.groups()
+        found, bad = counts[feed, country], False
+        for _, _, ok, text in plain.documents(path, bytes(content)):
+            try:
+                root = plain.ET.fromstring(text) if ok else None
+            except plain.ET.ParseError:
+                root = None
+            if root is None:
+                found["unreadable"] += 1
+                bad = True
+                continue
+            try:
+                plain.judge(feed, text)
+            except ValueError:
+                bad = True
+            for s in plain.children(root, "TimeSeries"):
+                for p in plain.children(s, "Period"):
+                    for pt in plain.children(p, "Point"):
+                        found["points"] += 1
+                        if bad:
+                            found["bad_file"] += 1
+                        elif not plain.counted(feed, s):
+                            found["skipped"] += 1
+                        elif plain.text_of(plain.child(p, "resolution")) not in plain.STEPS:
+                            found["resolution"] += 1
+                        elif plain.child(pt, plain.value_tag(feed)) is None:
+                            found["no_value"] += 1
+    for p in parse_files(duckdb.sql(f"SELECT path, content FROM read_parquet('{d}/market_files.parquet')").fetchall())["points"]:
+        if p[4] == "prices" or (not p[7] and p[6] is not None):
+            silver[p[4], p[5]][p[6], p[10], p[11]] += 1
+    names = ("unreadable", "points", "bad_file", "skipped", "resolution", "no_value")
+    want = [(*k, *(c[n] for n in names), len(silver[k]), silver[k].total() - len(silver[k])) for k, c in counts.items()]
+    got = rows_of_spark(bronze.run_landed_point_accounting(spark, d))
+    assert_same_rows(got, want)
+    assert all(r[3] == sum(r[4:]) for r in want)
