@@ -12,15 +12,14 @@ from ampgrid.sources.tables import rebalance_enabled
 
 
 def table_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A stream over the Parquet files appearing at ``path``: a folder, or a
-    single ``<folder>/<name>.parquet`` file (then only that name is read)."""
+    """A stream over the Parquet files appearing at ``path``: a folder, whatever its
+    name, or a single ``<folder>/<name>.parquet`` file (then only that name is read)."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = path.rstrip("/")
     if path.endswith(".parquet"):
-        folder, name = path.rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
+        path = f"{path[:-1]}[{path[-1]}]"  # a stream takes a single file only by a pattern; this one fits folders too
     return reader.parquet(path)
 
 

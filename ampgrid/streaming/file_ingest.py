@@ -116,7 +116,7 @@ def incremental_file_ingest(files_stream: DataFrame, work: str) -> None:
 
 
 def run_incremental_file_ingest(spark: SparkSession, tables_dir: str, work: str | None = None,
-                                files_per_batch: int = 1) -> DataFrame:
+                                files_per_batch: int | None = None) -> DataFrame:
     """Stream landed files into keyed latest-wins silver; returns the merged state."""
     use_utc(spark)
     work = work or new_run_folder(spark, "file-ingest")

@@ -99,7 +99,7 @@ def current_hourly_market(spark: SparkSession, work: str) -> DataFrame:
 
 
 def run_streaming_hourly_market(spark: SparkSession, tables_dir: str, work: str | None = None,
-                                files_per_batch: int = 1) -> DataFrame:
+                                files_per_batch: int | None = None) -> DataFrame:
     """Stream landed files into a continuously updated gold hourly market."""
     use_utc(spark)
     work = work or new_run_folder(spark, "streaming-hourly")

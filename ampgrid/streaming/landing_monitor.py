@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ampgrid import schemas
 from ampgrid.operators.fetches import fetch_attempt_summary
 from ampgrid.session import new_run_folder, use_utc
-from ampgrid.streaming.common import run_until_caught_up, table_stream
+from ampgrid.streaming.common import read_or_empty, run_until_caught_up, table_stream
 
 
 def landing_monitor(attempts: DataFrame, checkpoint: str, output: str) -> None:
@@ -33,6 +33,6 @@ def run_streaming_landing_monitor(spark: SparkSession, tables_dir: str, work: st
     """Stream fetch attempts into per feed, zone and day summaries."""
     use_utc(spark)
     work = work or new_run_folder(spark, "landing-monitor")
-    stream = table_stream(spark, f"{tables_dir.rstrip('/')}/fetch_log.parquet", schemas.FETCH_LOG, 1)
+    stream = table_stream(spark, f"{tables_dir.rstrip('/')}/fetch_log.parquet", schemas.FETCH_LOG)
     landing_monitor(stream, f"{work}/checkpoint", f"{work}/summary")
-    return spark.read.parquet(f"{work}/summary")
+    return read_or_empty(spark, f"{work}/summary", fetch_attempt_summary(stream).schema)

@@ -169,3 +169,20 @@ def test_compaction_keeps_the_merged_state(spark, sf0001, scratch):
     assert_same_rows(rows_of_spark(got), rows_of_spark(want))
     assert file_ingest.compact(spark, work) == 3 and file_ingest._compacted_upto(spark, work) == 3
     assert_same_rows(rows_of_spark(file_ingest.merged_silver(spark, work)), rows_of_spark(want))
+
+
+def _dealt_tables(spark, tables_dir, folder, names, n_files=3):
+    """Copies of tables stored as folders of several files, rows dealt over them."""
+    for name in names:
+        rows = spark.read.parquet(f"{tables_dir}/{name}.parquet")
+        rows.repartition(n_files, rows.columns[0], rows.columns[1]).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001, scratch):
+    dealt = _dealt_tables(spark, sf0001, os.path.join(scratch, "dealt"), ["fetch_log", "market_files"])
+    for run in (landing_monitor.run_streaming_landing_monitor, file_ingest.run_incremental_file_ingest,
+                hourly_market.run_streaming_hourly_market):
+        got = rows_of_spark(run(spark, dealt))
+        assert got
+        assert_same_rows(got, rows_of_spark(run(spark, sf0001)))
