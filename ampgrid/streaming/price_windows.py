@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ampgrid import schemas
 from ampgrid.session import new_run_folder, use_utc
-from ampgrid.streaming.common import run_until_caught_up, table_stream
+from ampgrid.streaming.common import read_or_empty, run_until_caught_up, table_stream
 
 
 def price_window_stats(prices: DataFrame, lateness: str = "2 hours", window: str = "1 hour") -> DataFrame:
@@ -33,14 +33,18 @@ def price_window_stats(prices: DataFrame, lateness: str = "2 hours", window: str
 
 def run_streaming_price_window_stats(spark: SparkSession, tables_dir: str, work: str | None = None,
                                      lateness: str = "2 hours") -> DataFrame:
-    """Closed hourly windows after streaming the whole price history once."""
+    """Closed hourly windows after streaming the whole price history once.
+
+    The files of a stored history are in no order of time, so they are read as one
+    batch: read one by one, the latest would make the others' rows late."""
     use_utc(spark)
     work = work or new_run_folder(spark, "price-windows")
-    stream = table_stream(spark, f"{tables_dir.rstrip('/')}/price_points.parquet", schemas.PRICE_POINTS, 1)
+    stream = table_stream(spark, f"{tables_dir.rstrip('/')}/price_points.parquet", schemas.PRICE_POINTS)
+    stats = price_window_stats(stream, lateness)
     query = (
-        price_window_stats(stream, lateness).writeStream.outputMode("append").format("parquet")
+        stats.writeStream.outputMode("append").format("parquet")
         .option("path", f"{work}/windows").option("checkpointLocation", f"{work}/checkpoint")
         .trigger(availableNow=True).start()
     )
     run_until_caught_up(query)
-    return spark.read.parquet(f"{work}/windows")
+    return read_or_empty(spark, f"{work}/windows", stats.schema)

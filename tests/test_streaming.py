@@ -186,3 +186,14 @@ def test_streams_read_tables_stored_as_folders(spark, sf0001, scratch):
         got = rows_of_spark(run(spark, dealt))
         assert got
         assert_same_rows(got, rows_of_spark(run(spark, sf0001)))
+
+
+def test_price_windows_lose_no_rows_of_a_table_in_several_files(spark, sf0001, scratch):
+    prices = spark.read.parquet(f"{sf0001}/price_points.parquet")
+    newest_first = prices.repartitionByRange(3, F.col("datetime_utc").desc())
+    newest_first.write.parquet(os.path.join(scratch, "dealt", "price_points.parquet"))
+    columns = ["country", "window_start", "window_end", "n_points", "min_price", "max_price"]
+    got = price_windows.run_streaming_price_window_stats(spark, os.path.join(scratch, "dealt")).select(*columns)
+    want = price_windows.run_streaming_price_window_stats(spark, sf0001).select(*columns)
+    assert got.count() > 0
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want))
