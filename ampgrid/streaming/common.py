@@ -30,10 +30,16 @@ def run_until_caught_up(query) -> None:
         raise query.exception()
 
 
-def write_batch(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def write_batch(df: DataFrame, path: str, partition_by: list[str], many_parts: bool = False) -> None:
     """Replace only the partitions present in ``df`` (a re-run of a batch
-    rewrites the same partitions with the same rows)."""
-    if rebalance_enabled(df.sparkSession):
+    rewrites the same partitions with the same rows).
+
+    With ``many_parts``, each of them small, the time goes into files, not bytes:
+    partitions are dealt over all tasks instead of filling few tasks to a size.
+    """
+    if many_parts:
+        df = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *partition_by)
+    elif rebalance_enabled(df.sparkSession):
         df = df.hint("rebalance", *partition_by)
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 

@@ -45,7 +45,7 @@ def store_points(files: DataFrame, batch_id: int, work: str) -> DataFrame:
         judged = documents.explode_judged(judged_files)
         for feed in ("prices", "generation"):
             pts = parsed_points(judged, feed).withColumn("date", utc_date("datetime_utc"))
-            write_batch(pts.withColumn("batch_id", F.lit(batch_id)), f"{work}/points/{feed}", [*PARTS, "batch_id"])
+            write_batch(pts.withColumn("batch_id", F.lit(batch_id)), f"{work}/points/{feed}", [*PARTS, "batch_id"], many_parts=True)
     finally:
         judged_files.unpersist()
     touched = [stored_points(spark, work, feed).where(F.col("batch_id") == batch_id).select(*PARTS) for feed in ("prices", "generation")]
@@ -66,7 +66,7 @@ def rebuild_days(days: DataFrame, work: str) -> None:
     stored = gold_by_day(spark, work)
     priced = stored_points(spark, work, "prices").select(*PARTS).distinct()
     emptied = stored.select(*PARTS).distinct().join(days, PARTS, "left_semi").join(priced, PARTS, "left_anti").collect()
-    write_batch(hourly, f"{work}/gold/hourly_market", PARTS)
+    write_batch(hourly, f"{work}/gold/hourly_market", PARTS, many_parts=True)
     for r in emptied:
         nothing = spark.createDataFrame([], schemas.HOURLY_MARKET).drop("country")
         nothing.write.mode("overwrite").parquet(f"{work}/gold/hourly_market/country={r.country}/date={r.date}")
