@@ -59,7 +59,7 @@ def merge_deliveries(lake: Snapshots, feed: str, rows: DataFrame) -> list[str]:
     merged = silver.merged_with_changes(lake.read(feed, SILVER[feed], touched), rows, keys, value)
     if feed == "generation":
         merged = silver.label_production_types(merged)
-    lake.write_months(feed, merged.withColumn("month", month_start("datetime_utc")).select(*SILVER[feed].names))
+    lake.write_months(feed, merged.select(*SILVER[feed].names), partitioned=True)
     return touched if known else lake.changed(feed)
 
 

@@ -4,9 +4,29 @@ import os
 
 from pyspark.sql import functions as F
 
+from ampgrid.functions import month_start
+from ampgrid.operators import documents, silver
+from ampgrid.sources import tables
 from ampgrid.streaming.common import write_batch
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_files_are_parsed_by_all_tasks(spark, sf0001):
+    judged = documents.judged_files(tables.market_files(spark, sf0001))
+    tasks = judged.select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks > 2
+
+
+def test_merge_shuffles_rows_once_for_merging_and_storing(spark, sf0001):
+    rows = tables.price_points(spark, sf0001)
+    merged = silver.merged_with_changes(rows.limit(0), rows, silver.PRICE_KEY, "price_eur_mwh")
+    assert _plan(merged).count("Exchange hashpartitioning") == 1
+    assert merged.where(~F.col("month").eqNullSafe(month_start("datetime_utc"))).count() == 0
+
+
 def test_small_partitions_are_written_by_several_tasks(spark, scratch):
     rows = spark.range(400).select(F.col("id"), (F.col("id") % 40).alias("part"))
     write_batch(rows, f"{scratch}/parts", ["part"], many_parts=True)
