@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from ampgrid.llm.common import stored
+from ampgrid.llm.common import batches_of, stored
 from ampgrid.llm.rule_ledger import ledger
 
 #: Labelled documents that the classifier is fitted on, at most.
@@ -37,6 +37,8 @@ _FEATURES = {
 _TERMS = 1 << 13
 #: Tasks that the classifier is fitted in: its rows are bounded, and so are their features.
 _FITTING_TASKS = 8
+#: Texts that are hashed at a time. A text's hashes take more room than the text.
+_BATCH_ROWS = 500
 _EDGE = 1e-4
 
 
@@ -80,12 +82,14 @@ def text_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINI
     labels = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
     chosen = labels.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
     known = docs.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
-    known = stored(_features(known, "label"), "quality")
+    with batches_of(docs.sparkSession, _BATCH_ROWS):
+        known = stored(_features(known, "label"), "quality")
     if known.select("label").distinct().count() < 2:
         return docs.select("doc_id", "host", "path", F.lit(0.5).alias("evidence"))
     model = LogisticRegression(regParam=1e-4, maxIter=50, standardization=False).fit(known.coalesce(_FITTING_TASKS))
     scored = model.transform(_features(docs, "doc_id", "host", "path"))
-    return stored(scored.select("doc_id", "host", "path", vector_to_array("probability")[1].alias("evidence")), "quality")
+    with batches_of(docs.sparkSession, _BATCH_ROWS):
+        return stored(scored.select("doc_id", "host", "path", vector_to_array("probability")[1].alias("evidence")), "quality")
 
 
 def _strength(groups: DataFrame, cap: float = 1000.0) -> float:

@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 from statistics import mean
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from ampgrid.llm import site_quality
@@ -92,3 +93,21 @@ def test_without_labels(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert {r.evidence for r in site_quality.site_quality(site_quality.text_quality(docs, labels)).collect()} == {0.5}
     assert site_quality.site_quality(site_quality.text_quality(docs.limit(0), labels)).count() == 0
+
+
+def test_texts_are_hashed_in_small_batches(spark, monkeypatch):
+    """What a task holds follows the batch: long texts must not come by the ten thousand."""
+    hashed, most = site_quality._terms.func, site_quality._BATCH_ROWS
+
+    @F.pandas_udf("array<int>")
+    def checked(texts: pd.Series) -> pd.Series:
+        if len(texts) > most:
+            raise ValueError(f"{len(texts)} texts at a time")
+        return hashed(texts)
+
+    monkeypatch.setattr(site_quality, "_terms", checked)
+    docs = spark.range(0, 3000, 1, 1).selectExpr("id as doc_id", "concat('some words of text ', id % 7) as text", "'h' as host", "'p' as path")
+    labels = spark.range(1500).selectExpr("id as doc_id", "int(id % 2) as quality")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert site_quality.text_quality(docs, labels).count() == 3000
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
