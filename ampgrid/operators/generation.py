@@ -3,16 +3,20 @@ joins of generation with prices."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ampgrid.codes import PRODUCTION_TYPE_NAMES
+from ampgrid.codes import PRODUCTION_TYPE_NAMES, RENEWABLE_CODES
 from ampgrid.functions import is_renewable, month_start, production_type_name, trim_code, utc_date
-from ampgrid.operators.gold import generation_mix
+from ampgrid.operators.gold import renewable_share
 from ampgrid.operators.prices import runs_of
-from ampgrid.operators.sequence import with_previous, with_running_totals
-from ampgrid.operators.silver import latest_generation
-from ampgrid.session import new_run_folder
+from ampgrid.session import ship_by_value
+
+ship_by_value(__name__)
 
 QTY_COL = "quantity_mw"
 # Hours per point of each series resolution, for energy from average MW.
@@ -230,6 +234,69 @@ def price_response_by_type(latest_prices: DataFrame, latest_gen: DataFrame) -> D
     )
 
 
+#: Least length of the stretches of time that holes are filled in, in microseconds: four weeks.
+_STRETCH = 28 * 24 * 3_600_000_000
+
+
+def _filled_stretch(span: int, width: int, renewable: tuple[str, ...]) -> Callable[[tuple, pa.Table], pa.Table]:
+    """Fill the holes of one zone in one stretch of time, and add up its instants.
+
+    ``rows`` has the deliveries of the stretch and up to ``span`` around it, and for
+    each production type a row with its first time (``at``) and its last (``until``).
+    """
+
+    def run(key: tuple, rows: pa.Table) -> pa.Table:
+        country, stretch = (k.as_py() for k in key)
+        codes = rows["psr_type"].combine_chunks().dictionary_encode(null_encoding="encode")
+        names = codes.dictionary.to_pylist()
+        code, at = codes.indices.to_numpy(), rows["at"].to_numpy()
+        ends = rows["until"].is_valid().to_numpy()
+        begun, ended = np.sort(at[ends]), np.sort(rows["until"].drop_null().to_numpy())
+        known = rows["quantity_mw"].is_valid().to_numpy()
+        mw = rows["quantity_mw"].fill_null(0.0).to_numpy()
+
+        # The latest delivery of each type and instant, then its greatest quantity.
+        loaded = rows["loaded"].fill_null(np.iinfo(np.int64).min).to_numpy()
+        order = np.lexsort((mw, known, loaded, at, code))
+        order = order[~ends[order]]
+        last = np.ones(len(order), bool)
+        last[:-1] = (code[order[1:]] != code[order[:-1]]) | (at[order[1:]] != at[order[:-1]])
+        code, at, mw, known = (c[order[last]] for c in (code, at, mw, known))
+        instants, place = np.unique(at, return_inverse=True)
+
+        # Instants that lie between two neighbouring rows of a type are its holes.
+        named = np.array([n is not None for n in names], bool)
+        short = (code[1:] == code[:-1]) & (at[1:] - at[:-1] <= span) & named[code[1:]]
+        n_between = np.where(short, place[1:] - place[:-1] - 1, 0)
+        before = np.repeat(np.arange(len(n_between)), n_between)
+        hole = place[before] + 1 + np.arange(len(before)) - np.repeat(np.cumsum(n_between) - n_between, n_between)
+        part = (instants[hole] - at[before]) / (at[before + 1] - at[before])
+        between = mw[before] + part * (mw[before + 1] - mw[before])
+
+        n = len(instants)
+        present, n_filled = np.bincount(place, minlength=n), np.bincount(hole, minlength=n)
+        place, code = np.concatenate([place, hole]), np.concatenate([code, code[before]])
+        known = np.concatenate([known, known[before] & known[before + 1]])
+        mw = np.where(known, np.concatenate([mw, between]), 0.0)
+        green = np.array([name in renewable for name in names], bool)[code]
+        total = np.bincount(place, mw, n)
+        green_total = np.bincount(place, np.where(green, mw, 0.0), n)
+        without = np.bincount(place, known, n) == 0
+        green_without = np.bincount(place, known | ~green, n) == 0
+        running = np.searchsorted(begun, instants, "right") - np.searchsorted(ended, instants, "left")
+        own = instants - instants % width == stretch
+        return pa.table({
+            "country": pa.array([country] * int(own.sum()), pa.string()),
+            "at": instants[own],
+            "total_generation_mw": pa.array(total[own], pa.float64(), mask=without[own]),
+            "renewable_generation_mw": pa.array(green_total[own], pa.float64(), mask=green_without[own]),
+            "n_filled": n_filled[own].astype(np.int64),
+            "n_open": (running - present - n_filled)[own].astype(np.int64),
+        })
+
+    return run
+
+
 def complete_generation_mix(generation_points: DataFrame, max_hours: float = 3) -> DataFrame:
     """The generation mix with short holes of single production types filled.
 
@@ -238,50 +305,32 @@ def complete_generation_mix(generation_points: DataFrame, max_hours: float = 3)
     rows at most ``max_hours`` apart get the value on the straight line between
     them (``n_filled``), others stay open (``n_open``). Codes count in upper case.
 
-    Each zone's instants are numbered, so a hole shows as a jump between the
-    numbers of a type's neighbouring rows, and only holes are joined to instants.
+    Rows are dealt out once, by zone and stretch of time; those within ``max_hours``
+    of a neighbouring stretch go there too, as its holes may lie between them. So a
+    task holds one stretch of one zone at a time, however long the history is.
     """
-    spark = generation_points.sparkSession
-    latest = latest_generation(generation_points.withColumn("psr_type", F.upper("psr_type")))
-    path = new_run_folder(spark, "latest-generation")
-    latest = latest.select("country", "datetime_utc", "psr_type", QTY_COL)
-    latest.write.parquet(path)
-    latest = spark.read.schema(latest.schema).parquet(path)
-
-    # Types whose rows begin and end at each instant tell how many should have one there.
-    ends = latest.groupBy("country", "psr_type").agg(F.min("datetime_utc").alias("first"), F.max("datetime_utc").alias("last"))
-    event = lambda rows, time, *counts: rows.select(
-        "country", F.col(time).alias("datetime_utc"), *(F.lit(n).alias(c) for c, n in zip(("present", "begun", "ended"), counts))
-    )
-    instants = (
-        event(latest, "datetime_utc", 1, 0, 0)
-        .unionByName(event(ends, "first", 0, 1, 0))
-        .unionByName(event(ends, "last", 0, 0, 1))
-        .groupBy("country", "datetime_utc")
-        .agg(*(F.sum(c).alias(c) for c in ("present", "begun", "ended")))
-    )
-    totals = {"place": F.lit(1), "all_begun": F.col("begun"), "all_ended": F.col("ended")}
-    instants = with_running_totals(instants, ["country"], "datetime_utc", totals).select(
-        "country", "datetime_utc", "place", (F.col("all_begun") - F.col("all_ended") + F.col("ended") - F.col("present")).alias("n_holes")
-    )
-
-    placed = latest.join(instants.drop("n_holes"), ["country", "datetime_utc"])
-    steps = with_previous(placed, ["country", "psr_type"], "datetime_utc", [QTY_COL, "place"])
-    micros = lambda t: F.unix_micros(F.col(t))
-    short = micros("datetime_utc") - micros("prev_datetime_utc") <= int(max_hours * 3_600_000_000)
-    holes = steps.where((F.col("place") - F.col("prev_place") > 1) & short).select(
-        "country", "psr_type", "prev_datetime_utc", "prev_quantity_mw", F.col("datetime_utc").alias("next_datetime_utc"),
-        F.col(QTY_COL).alias("next_quantity_mw"), F.explode(F.sequence(F.col("prev_place") + 1, F.col("place") - 1)).alias("place"),
+    span = int(max_hours * 3_600_000_000)
+    width = max(_STRETCH, 4 * span)
+    clean = trim_code(F.upper("psr_type")).alias("psr_type")
+    points = generation_points.where(F.col("datetime_utc").isNotNull() & F.col("country").isNotNull())
+    start = lambda at: at - F.pmod(at, F.lit(width))
+    in_stretches = lambda first, last: F.explode(F.sequence(start(first), start(last), F.lit(width))).alias("stretch")
+
+    at = F.unix_micros("datetime_utc")
+    rows = points.select(
+        "country", clean, at.alias("at"), F.lit(None).cast("long").alias("until"), F.unix_micros("loaded_at").alias("loaded"), QTY_COL,
+        in_stretches(at - span, at + span),
     )
-    part = (micros("datetime_utc") - micros("prev_datetime_utc")) / (micros("next_datetime_utc") - micros("prev_datetime_utc"))
-    filled = holes.join(instants.drop("n_holes"), ["country", "place"]).select(
-        "country", "datetime_utc", "psr_type", (F.col("prev_quantity_mw") + part * (F.col("next_quantity_mw") - F.col("prev_quantity_mw"))).alias(QTY_COL)
+    # Raw codes are few, so they are cleaned after the first count.
+    ends = points.groupBy("country", "psr_type").agg(F.min(at).alias("at"), F.max(at).alias("until"))
+    ends = ends.groupBy("country", clean).agg(F.min("at").alias("at"), F.max("until").alias("until"))
+    ends = ends.select("*", F.lit(None).cast("long").alias("loaded"), F.lit(None).cast("double").alias(QTY_COL), in_stretches(F.col("at"), F.col("until")))
+    mix = rows.unionByName(ends).groupBy("country", "stretch").applyInArrow(
+        _filled_stretch(span, width, RENEWABLE_CODES),
+        "country string, at long, total_generation_mw double, renewable_generation_mw double, n_filled long, n_open long",
     )
-    n_filled = filled.groupBy("country", "datetime_utc").agg(F.count(F.lit(1)).alias("n_filled"))
-    mix = generation_mix(latest.unionByName(filled).withColumn("is_renewable", is_renewable("psr_type")))
-    found = F.coalesce("n_filled", F.lit(0))
-    return (
-        mix.join(instants, ["country", "datetime_utc"])
-        .join(n_filled, ["country", "datetime_utc"], "left")
-        .select(*mix.columns, found.alias("n_filled"), (F.col("n_holes") - found).alias("n_open"))
+    total, renewable = F.col("total_generation_mw"), F.col("renewable_generation_mw")
+    return mix.select(
+        "country", F.timestamp_micros("at").alias("datetime_utc"), total, renewable,
+        renewable_share(total, renewable).alias("renewable_share_pct"), "n_filled", "n_open",
     )

@@ -105,3 +105,17 @@ def test_short_holes_of_a_type_are_filled(spark):
     assert [(r.n_filled, r.n_open) for r in got] == [(0, 0), (1, 0), (0, 0), (0, 0), (0, 1), (0, 1), (0, 1), (0, 0), (0, 0), (0, 0)]
     assert {r.n_open for r in complete_generation_mix(points, max_hours=4).collect()} == {0}
     assert complete_generation_mix(points.limit(0)).count() == 0
+
+
+def test_holes_are_filled_without_joining_the_history(spark):
+    # Made-up output around the end of a four-week stretch: wind lacks the last and the first hour.
+    edge = datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(weeks=4 * 700)
+    at = lambda h: edge + timedelta(hours=h)
+    rows = [("NL", at(h), "B04", 50.0, at(0)) for h in range(-3, 4)]
+    rows += [("NL", at(-2), "B19", 10.0, at(0)), ("NL", at(1), "B19", 40.0, at(0)), ("NL", at(1), "B19", 99.0, at(-1)), ("NL", at(2), "B19", None, at(0))]
+    points = spark.createDataFrame(rows, "country string, datetime_utc timestamp, psr_type string, quantity_mw double, loaded_at timestamp")
+    mix = complete_generation_mix(points)
+    assert "Join" not in mix._jdf.queryExecution().executedPlan().toString()
+    got = sorted(mix.collect(), key=lambda r: r.datetime_utc)
+    assert [r.renewable_generation_mw for r in got] == pytest.approx([0, 10, 20, 30, 40, 0, 0])
+    assert [(r.n_filled, r.n_open) for r in got] == [(0, 0), (0, 0), (1, 0), (1, 0), (0, 0), (0, 0), (0, 0)]
