@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ampgrid.functions import month_start
 from ampgrid.operators import documents, silver
+from ampgrid.plans.context import MarketTables
 from ampgrid.sources import tables
 from ampgrid.streaming.common import write_batch
 
@@ -33,3 +34,18 @@ def test_small_partitions_are_written_by_several_tasks(spark, scratch):
     files = [f for _, _, names in os.walk(f"{scratch}/parts") for f in names if f.endswith(".parquet")]
     assert len(files) == 40 and len({f[:10] for f in files}) > 1
     assert spark.read.parquet(f"{scratch}/parts").count() == 400
+
+
+def test_stored_silver_takes_one_shuffle_by_month(spark, sf0001, scratch, monkeypatch):
+    written = {}
+    monkeypatch.setattr(tables, "write_table", lambda rows, path, *a, _write=tables.write_table, **k: (written.update({path.removeprefix(scratch): (rows, k)}), _write(rows, path, *a, **k)))
+    MarketTables(spark, sf0001).store(scratch)
+    for name, derive, points in (
+        ("/silver/prices", silver.silver_prices, tables.price_points), ("/silver/prices_latest", silver.latest_prices, tables.price_points),
+        ("/silver/generation", silver.silver_generation, tables.generation_points), ("/silver/generation_latest", silver.latest_generation, tables.generation_points),
+    ):
+        rows, how = written[name]
+        assert how == {"dealt": True} and _plan(rows).count("Exchange") == 1
+        expected = derive(points(spark, sf0001))
+        assert rows.columns == expected.columns
+        assert rows.exceptAll(expected).count() == expected.exceptAll(rows).count() == 0
