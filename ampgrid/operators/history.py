@@ -113,16 +113,23 @@ def upsert_conflict_audit(price_points: DataFrame, generation_points: DataFrame)
     return _feeds(price_points, generation_points, build)
 
 
+#: Tasks that points are compared in: the most that Spark deals rows out to as it reads
+#: them, without gathering them in memory first.
+_TASKS = 200
+
+
 def reconciled_files(file_points: DataFrame, loaded_points: DataFrame, accepted: DataFrame, paths: DataFrame) -> DataFrame:
     """Per feed and file, the distinct points that it holds against those loaded from it.
 
     Both sides have ``feed``, ``path`` and the columns of a point. ``accepted`` lists
     the files to report even if neither side has a point of them, ``paths`` all files
-    that still exist. Points of both sides are counted by one grouping on the whole
-    point, so a file that was loaded over and over is reduced before any shuffle.
+    that still exist. Points are dealt out by file and time into many small tasks
+    before they are grouped: one task may read far more points than it can hold, as
+    they take little room in the stored table.
     """
     point = [c for c in file_points.columns if c not in ("feed", "path")]
     both = file_points.withColumn("_loaded", F.lit(0)).unionByName(loaded_points.withColumn("_loaded", F.lit(1)))
+    both = both.repartition(_TASKS, "feed", "path", "datetime_utc")
     sides = both.groupBy("feed", "path", *point).agg(F.min("_loaded").alias("_least"), F.max("_loaded").alias("_most"))
     counts = sides.groupBy("feed", "path").agg(
         F.count_if(F.col("_least") == 0).alias("n_file"), F.count_if(F.col("_most") == 1).alias("n_loaded"),

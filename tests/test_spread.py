@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from ampgrid.functions import month_start
-from ampgrid.operators import documents, silver
+from ampgrid.operators import documents, history, silver
 from ampgrid.plans.context import MarketTables
 from ampgrid.sources import tables
 from ampgrid.streaming.common import write_batch
@@ -49,3 +49,14 @@ def test_stored_silver_takes_one_shuffle_by_month(spark, sf0001, scratch, monkey
         expected = derive(points(spark, sf0001))
         assert rows.columns == expected.columns
         assert rows.exceptAll(expected).count() == expected.exceptAll(rows).count() == 0
+
+
+def test_points_are_dealt_out_before_files_are_compared(spark):
+    # Made-up points of one file, of which one was loaded with another value.
+    held = spark.range(100).selectExpr("'prices' feed", "'a' path", "'NL' country", "timestamp_seconds(id) datetime_utc", "string(null) psr_type", "double(id) value")
+    loaded = held.withColumn("value", F.when(F.col("value") == 7, -1.0).otherwise(F.col("value")))
+    accepted = spark.createDataFrame([("prices", "a")], "feed string, path string")
+    got = history.reconciled_files(held, loaded.unionByName(loaded), accepted, accepted)
+    deepest = [line for line in _plan(got).split("\n") if "Exchange" in line and "REPARTITION_BY_NUM" in line]
+    assert len(deepest) == 1 and "datetime_utc" in deepest[0]
+    assert [(r.n_file, r.n_loaded, r.n_equal, r.status) for r in got.collect()] == [(100, 100, 99, "differs")]
