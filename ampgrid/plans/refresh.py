@@ -2,8 +2,9 @@
 
 Silver keeps the latest value of each key, partitioned by zone and month. New
 deliveries are merged into the months they touch; all other months keep their files.
-Gold and marts follow for the same months. See ``ampgrid.sources.snapshots`` for how
-readers see a whole refresh or none of it.
+Gold and facts are far smaller, so they are partitioned by month alone and follow for
+whole months: their folders don't multiply with the zones. See
+``ampgrid.sources.snapshots`` for how readers see a whole refresh or none of it.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from ampgrid.plans.context import MarketTables
 from ampgrid.plans.ingest import land_fetched_payloads
 from ampgrid.plans.jobs import report, report_count
 from ampgrid.session import new_run_folder
-from ampgrid.sources.snapshots import Snapshots, zone_months
+from ampgrid.sources.snapshots import MONTH, Snapshots, partitions
 
 FEEDS = {"prices": (PRICE_KEY, "price_eur_mwh"), "generation": (GENERATION_KEY, "quantity_mw")}
 _MONTH = T.StructField("month", T.DateType())
@@ -53,7 +54,7 @@ def merge_deliveries(lake: Snapshots, feed: str, rows: DataFrame) -> list[str]:
         rows = rows.withColumn("psr_type", trim_code("psr_type"))
     rows = rows.where(F.col("datetime_utc").isNotNull())
     known = bool(lake.folders.get(feed))
-    touched = zone_months(rows.select("country", month_start("datetime_utc").alias("month"))) if known else []
+    touched = partitions(rows.select("country", month_start("datetime_utc").alias("month"))) if known else []
     if known and not touched:
         return []
     merged = silver.merged_with_changes(lake.read(feed, SILVER[feed], touched), rows, keys, value)
@@ -95,8 +96,12 @@ def merge_files(lake: Snapshots, landed: DataFrame) -> dict[str, DataFrame]:
         lake.append("file_errors", documents.file_parse_errors(judged))
         for feed in FEEDS:
             rows = parsed_points(documents.explode_judged(judged), feed, carry=("modification_time",))
-            rows = rows.withColumnRenamed("modification_time", "loaded_at")
-            touched[feed] = lake.read(feed, SILVER[feed], merge_deliveries(lake, feed, rows))
+            # Read twice: for the months touched, then to merge them.
+            rows = rows.select(*FEEDS[feed][0], FEEDS[feed][1], F.col("modification_time").alias("loaded_at")).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                touched[feed] = lake.read(feed, SILVER[feed], merge_deliveries(lake, feed, rows))
+            finally:
+                rows.unpersist()
     finally:
         judged.unpersist()
     return touched
@@ -128,17 +133,26 @@ def run_merge_landed_files(spark: SparkSession, tables_dir: str, lake_root: str
 
 
 def refresh_gold(lake: Snapshots, parts: list[str]) -> None:
-    """Rebuild gold and facts of the given zone-months from silver, and the
-    dimensions from all of gold."""
-    def replace(name: str, rows: DataFrame, time: str) -> DataFrame:
-        lake.write_months(name, rows.withColumn("month", month_start(time)).select(*GOLD[name].names), parts)
-        return lake.read(name, GOLD[name], parts)
-
-    mix = gold.generation_mix(lake.read("generation", SILVER["generation"], parts))
-    hourly = replace("hourly_market", gold.hourly_market(lake.read("prices", SILVER["prices"], parts), mix), "datetime_utc")
+    """Rebuild gold and facts of the months of the given zone-months from silver, all
+    zones of a month together, and the dimensions from all of gold."""
+    held = {feed: {part for _, part in lake.folders.get(feed, ())} for feed in FEEDS}
+    before = {part for name in GOLD for _, part in lake.folders.get(name, ())}
+    if any("/" in part for part in before):  # gold stored by zone as well, by an earlier release
+        parts = [*parts, *before, *held["prices"]]
+        for name in GOLD:
+            lake.folders.pop(name, None)
+    months = {part.split("/")[-1] for part in parts}
+    of_months = lambda feed: lake.read(feed, SILVER[feed], {part for part in held[feed] if part.split("/")[-1] in months})
+
+    def replace(name: str, rows: DataFrame, time: str, partitioned: bool = False) -> DataFrame:
+        lake.write_months(name, rows.withColumn("month", month_start(time)).select(*GOLD[name].names), months, MONTH, partitioned)
+        return lake.read(name, GOLD[name], months)
+
+    hourly = replace("hourly_market", gold.hourly_market(of_months("prices"), gold.generation_mix(of_months("generation"))), "datetime_utc")
     daily = replace("daily_summary", gold.daily_summary(hourly), "date")
-    replace("fct_hourly_market", marts.fct_hourly_market(marts.stg_hourly_market(hourly)), "date_day")
-    replace("fct_daily_summary", marts.fct_daily_summary(marts.stg_daily_summary(daily)), "date_day")
+    # Facts have the rows of gold, whose files hold one month each.
+    replace("fct_hourly_market", marts.fct_hourly_market(marts.stg_hourly_market(hourly)), "date_day", partitioned=True)
+    replace("fct_daily_summary", marts.fct_daily_summary(marts.stg_daily_summary(daily)), "date_day", partitioned=True)
     all_hourly, all_daily = (lake.read(name, GOLD[name]) for name in ("hourly_market", "daily_summary"))
     stg_hourly, stg_daily = marts.stg_hourly_market(all_hourly), marts.stg_daily_summary(all_daily)
     lake.write("dim_country", marts.dim_country(stg_hourly))

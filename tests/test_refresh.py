@@ -111,3 +111,43 @@ def test_nightly_refresh_shows_all_or_nothing(spark, sf0001, tmp_path, monkeypat
     assert_same_rows(rows_of_spark(refresh.run_nightly_refresh(spark, sf0001, root)), expected)
     lake = Snapshots(spark, root)
     assert lake.read("fct_daily_summary", refresh.GOLD["fct_daily_summary"]).count() == len(expected)
+
+
+def test_gold_folders_do_not_grow_with_zones(spark, tmp_path):
+    """Gold is stored by month; a month's rows of all zones stay when one zone changes."""
+    row = lambda zone, at, price: (zone, dt.datetime.fromisoformat(at + "+00:00"), price, dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc))
+    merge = lambda lake, rows: refresh.merge_deliveries(lake, "prices", spark.createDataFrame(
+        rows, "country string, datetime_utc timestamp, price_eur_mwh double, loaded_at timestamp"))
+    lake = Snapshots(spark, str(tmp_path))
+    zones = ["AA", "BB", "CC"]
+    merge(lake, [row(zone, f"2025-{month}-03T10:00:00", 5.0) for zone in zones for month in ("01", "02")])
+    refresh.refresh_gold(lake, lake.changed("prices"))
+    for table in refresh.GOLD:
+        assert sorted(part for _, part in lake.folders[table]) == ["month=2025-01-01", "month=2025-02-01"], table
+    lake.publish()
+
+    lake = Snapshots(spark, str(tmp_path))
+    before = {table: folders(lake, table) for table in refresh.GOLD}
+    merge(lake, [row("BB", "2025-02-03T11:00:00", 7.0)])
+    refresh.refresh_gold(lake, lake.changed("prices"))
+    for table in refresh.GOLD:
+        assert folders(lake, table)["month=2025-01-01"] == before[table]["month=2025-01-01"], table
+    daily = lake.read("daily_summary", refresh.GOLD["daily_summary"]).select("country", "month", "avg_price_eur_mwh").collect()
+    assert sorted(tuple(r) for r in daily) == [
+        (zone, dt.date(2025, month, 1), 6.0 if (zone, month) == ("BB", 2) else 5.0) for zone in zones for month in (1, 2)]
+
+
+def test_gold_stored_by_zone_is_stored_anew(spark, tmp_path):
+    """A lake whose gold has a folder for each zone and month goes on with one for each month."""
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    lake = Snapshots(spark, str(tmp_path))
+    rows = [(zone, dt.datetime(2025, month, 3, tzinfo=dt.timezone.utc), 5.0, at) for zone in ("AA", "BB") for month in (1, 2)]
+    refresh.merge_deliveries(lake, "prices", spark.createDataFrame(
+        rows, "country string, datetime_utc timestamp, price_eur_mwh double, loaded_at timestamp"))
+    refresh.refresh_gold(lake, lake.changed("prices"))
+    for table, schema in refresh.GOLD.items():
+        lake.write_months(table, lake.read(table, schema), [part for _, part in lake.folders[table]])
+    refresh.refresh_gold(lake, ["country=AA/month=2025-02-01"])
+    for table, schema in refresh.GOLD.items():
+        assert sorted(part for _, part in lake.folders[table]) == ["month=2025-01-01", "month=2025-02-01"], table
+        assert lake.read(table, schema).count() == 4
